@@ -7,4 +7,19 @@ monitoring, error and chat logs are scored and summarised, in batch and as
 Structured Streaming jobs.
 """
 
+import sys
+
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Python code of this package that runs in executors (pandas UDFs, stateful
+    stream functions) travels with the task, so executors need no install."""
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

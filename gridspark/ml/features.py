@@ -63,33 +63,42 @@ def numeric(df: DataFrame, cols=FEATURES) -> DataFrame:
 def median_impute(rows: DataFrame, cols=("temperature", "price")) -> DataFrame:
     """Fill nulls with the train-split median of each column; ``imputed`` lists the filled columns."""
     medians = rows.filter(F.col("split") == "train").agg(
-        *[F.median(c).alias(c) for c in cols])
-    fills = {c: F.coalesce(F.col(c), medians.select(c).scalar()) for c in cols}
+        *[F.median(c).alias(c) for c in cols]).first()
+    fills = {c: F.coalesce(F.col(c), F.lit(medians[c]).cast("double")) for c in cols}
     imputed = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in cols]),
                        lambda x: x.isNotNull())
     return rows.withColumn("imputed", imputed).withColumns(fills)
 
 
+def _moments(df: DataFrame, cols, rows=None) -> dict:
+    """Mean and population std of each column: one aggregate row, like a fitted scaler."""
+    src = df if rows is None else df.filter(rows)
+    r = src.agg(*[F.avg(c).alias(f"m_{c}") for c in cols],
+                *[F.stddev_pop(c).alias(f"s_{c}") for c in cols]).first()
+    return {c: {"m": r[f"m_{c}"], "s": r[f"s_{c}"]} for c in cols}
+
+
+def _z(value, m, s):
+    if m is None or s is None:
+        return F.lit(None).cast("double")
+    if s == 0:
+        return F.lit(0.0)
+    return (value - F.lit(float(m))) / F.lit(float(s))
+
+
 def scale_long(df: DataFrame, cols=FEATURES) -> DataFrame:
     """(subsystem, h, feature, split, value, scaled) with train-only mean and population std."""
     num = numeric(df, cols)
-    stats = num.filter(F.col("split") == "train").agg(
-        *[F.struct(F.avg(c).alias("m"), F.stddev_pop(c).alias("s")).alias(c) for c in cols])
+    stats = _moments(num, cols, F.col("split") == "train")
     long = num.select("subsystem", "h", "split", F.explode(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.col(c).alias("value"),
-                 stats.select(F.col(c).m).scalar().alias("m"),
-                 stats.select(F.col(c).s).scalar().alias("s")) for c in cols])).alias("f"))
-    scaled = F.when(F.col("f.s") == 0, F.lit(0.0)).otherwise((F.col("f.value") - F.col("f.m")) / F.col("f.s"))
+                 _z(F.col(c), stats[c]["m"], stats[c]["s"]).alias("scaled")) for c in cols])).alias("f"))
     return long.select("subsystem", "h", F.col("f.feature").alias("feature"), "split",
-                       F.col("f.value").alias("value"), scaled.alias("scaled"))
+                       F.col("f.value").alias("value"), F.col("f.scaled").alias("scaled"))
 
 
 def standardise_columns(df: DataFrame, cols=CLUSTER_FEATURES, suffix: str = "_z") -> DataFrame:
     """Add (x - mean) / population std of each column over all rows (0 when std is 0)."""
     num = numeric(df, cols)
-    stats = num.agg(*[F.struct(F.avg(c).alias("m"), F.stddev_pop(c).alias("s")).alias(c) for c in cols])
-    out = num
-    for c in cols:
-        m, s = stats.select(F.col(c).m).scalar(), stats.select(F.col(c).s).scalar()
-        out = out.withColumn(c + suffix, F.when(s == 0, F.lit(0.0)).otherwise((F.col(c) - m) / s))
-    return out
+    stats = _moments(num, cols)
+    return num.withColumns({c + suffix: _z(F.col(c), stats[c]["m"], stats[c]["s"]) for c in cols})

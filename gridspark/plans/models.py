@@ -183,3 +183,88 @@ def learning_curve(spark: SparkSession, base_dir: str) -> DataFrame:
         out.append((frac, m, float(tr), float(te)))
     train.unpersist()
     return spark.createDataFrame(out, "fraction double, train_n bigint, train_mae double, test_mae double")
+
+
+def _clustered(spark: SparkSession, base_dir: str):
+    """k-means labels of the model table, fitted once per input and stored."""
+    from gridspark.ml import cluster as MC
+    store = table_path(spark, "load_clusters", base_dir, MODEL_STORE_VERSION)
+    if not path_exists(spark, f"{store}/profile"):
+        data = MC.prepared(training_set(spark, base_dir)).cache()
+        model = MC.best_kmeans(data)
+        model.write().overwrite().save(f"{store}/model")
+        labelled = model.transform(data).select("subsystem", "h", "load", *MC.Z_COLUMNS, "cluster")
+        labelled.write.mode("overwrite").parquet(f"{store}/labels")
+        MC.profile(spark.read.parquet(f"{store}/labels"), model.summary.trainingCost) \
+            .write.mode("overwrite").parquet(f"{store}/profile")
+        data.unpersist()
+    return store
+
+
+def load_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    store = _clustered(spark, base_dir)
+    return spark.read.parquet(f"{store}/profile").select("cluster", "size", "mean_load", "inertia")
+
+
+def cluster_silhouette(spark: SparkSession, base_dir: str) -> DataFrame:
+    from pyspark.ml.feature import VectorAssembler
+
+    from gridspark.ml import cluster as MC
+    store = _clustered(spark, base_dir)
+    labels = spark.read.parquet(f"{store}/labels")
+    labelled = VectorAssembler(inputCols=MC.Z_COLUMNS, outputCol="features").transform(labels)
+    return MC.silhouette(labelled)
+
+
+def isolation_forest_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    from gridspark.ml import cluster as MC
+    from gridspark.ml.isolation import isolation_forest
+    rows = MC.prepared(training_set(spark, base_dir)).drop("features")
+    return isolation_forest(rows, MC.Z_COLUMNS, ["subsystem", "h"])
+
+
+def anomaly_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    flags = isolation_forest_anomalies(spark, base_dir)
+    j = flags.join(training_set(spark, base_dir).select("subsystem", "h", "load"), ["subsystem", "h"])
+    per = j.groupBy("anomaly").agg(F.count("*").alias("rows"), F.avg("load").alias("mean_load"),
+                                   F.max("load").alias("max_load"))
+    total = j.agg(F.count("*")).scalar()
+    return per.select("anomaly", "rows", (F.col("rows") / total).alias("share"), "mean_load", "max_load")
+
+
+def _shap_table(spark: SparkSession, base_dir: str) -> str:
+    """Per-row, per-feature attributions of the forest on all test rows (stored once)."""
+    import glob as _glob
+
+    from pyspark.ml import PipelineModel
+
+    from gridspark.ml import shap as MS
+    store = trained(spark, base_dir)
+    out = f"{store}/shap"
+    if path_exists(spark, out):
+        return out
+    forest = PipelineModel.load(f"{store}/models/forest")
+    model_dir = f"{store}/models/forest/stages"
+    stage = forest.stages[-1]
+    stage_path = f"{model_dir}/{len(forest.stages) - 1}_{stage.uid}"
+    if not path_exists(spark, f"{stage_path}/data"):
+        stage_path = [p for p in _glob.glob(f"{model_dir}/*") if "RandomForest" in p][0]
+    nodes = MS.node_table(spark, stage_path)
+    test = spark.read.parquet(f"{store}/features").filter(F.col("split") == "test")
+    prepared = PipelineModel(stages=forest.stages[:-1]).transform(MM.numeric(test))
+    attr = MS.attributions(prepared, nodes, "features", ["subsystem", "h"], MF.FEATURES)
+    pred = MM.predict(forest, test).select("subsystem", "h", "prediction")
+    attr.join(pred, ["subsystem", "h"]).write.mode("overwrite").parquet(out)
+    return out
+
+
+def shap_attributions(spark: SparkSession, base_dir: str) -> DataFrame:
+    attr = spark.read.parquet(_shap_table(spark, base_dir))
+    per = attr.groupBy("feature").agg(F.avg(F.abs("shap")).alias("mean_abs"))
+    from pyspark.sql import Window
+    order = Window.orderBy(F.desc("mean_abs"), "feature")  # one row per model feature
+    total = per.agg(F.sum("mean_abs")).scalar()
+    r = per.withColumn("rank", F.row_number().over(order).cast("int"))
+    top3 = r.filter(F.col("rank") <= 3).agg(F.sum("mean_abs")).scalar()
+    return (r.filter(F.col("rank") <= 10)
+            .select("rank", "feature", "mean_abs", (top3 / total).alias("top3_share")))
