@@ -70,6 +70,11 @@ def health(evaluated: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == "error").alias("errors"),
         F.count_if(F.col("status") == "warning").alias("warnings"),
         F.count_if(F.col("severity") == "critical").alias("criticals"))
+    return score_runs(runs)
+
+
+def score_runs(runs: DataFrame) -> DataFrame:
+    """Health score, status and band from per-run counts of checks, errors, warnings, criticals."""
     score = F.greatest(F.lit(0), F.lit(100) - 10 * F.col("errors") - 5 * F.col("warnings")
                        - 20 * F.col("criticals")).cast("int")
     runs = runs.withColumn("score", score)
