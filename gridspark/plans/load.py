@@ -23,13 +23,128 @@ clean AS (
   FROM latest WHERE r.v > 0),
 sl AS (
   SELECT subsystem, din_instante AS h, sum(load_mw) AS load FROM clean GROUP BY 1, 2)
-SELECT CAST(h AT TIME ZONE 'UTC' AS DATE) AS day, subsystem,
+SELECT CAST(h AS DATE) AS day, subsystem,
        avg(load) AS avg_load, max(load) AS max_load, min(load) AS min_load,
        stddev_samp(load) AS std_load, count(load) AS hours
 FROM sl GROUP BY 1, 2
 """
 
 
+# Clean load and the subsystem series SL, shared by the statements below.
+CLEAN_LOAD_CTE = """
+latest AS (
+  SELECT cod_areacarga, din_instante,
+         arg_max(struct_pack(d := dat_ingestao, v := val_cargaenergiamwmed, t := val_temperatura,
+                             s := id_subsistema),
+                 struct_pack(d := dat_ingestao, hv := val_cargaenergiamwmed IS NOT NULL,
+                             v := val_cargaenergiamwmed)) AS r
+  FROM carga_horaria GROUP BY 1, 2),
+clean AS (
+  SELECT cod_areacarga, din_instante, upper(regexp_replace(r.s, '\\s', '', 'g')) AS subsystem,
+         r.v AS load_mw, r.t AS temperature, r.d AS dat_ingestao
+  FROM latest WHERE r.v > 0),
+sl AS (
+  SELECT subsystem, din_instante AS h, sum(load_mw) AS load, avg(temperature) AS temperature
+  FROM clean GROUP BY 1, 2)"""
+
+STANDARDISE_LOAD_SQL = "WITH" + CLEAN_LOAD_CTE + """
+SELECT cod_areacarga, din_instante, subsystem, load_mw, temperature,
+       year(din_instante) AS year, month(din_instante) AS month, day(din_instante) AS day,
+       hour(din_instante) AS hour, isodow(din_instante) - 1 AS weekday,
+       isodow(din_instante) >= 6 AS is_weekend,
+       CASE WHEN hour(din_instante) <= 7 THEN 'madrugada' WHEN hour(din_instante) <= 18 THEN 'dia'
+            WHEN hour(din_instante) <= 21 THEN 'ponta' ELSE 'noite' END AS load_level,
+       dat_ingestao
+FROM clean
+"""
+
+HOUR_PROFILE_SQL = "WITH" + CLEAN_LOAD_CTE + """,
+n AS (SELECT subsystem FROM sl GROUP BY 1 HAVING count(*) > 24),
+m AS (SELECT subsystem, hour(h) AS hour, avg(load) AS m FROM sl WHERE subsystem IN (SELECT subsystem FROM n)
+      GROUP BY 1, 2),
+r AS (SELECT subsystem,
+             arg_max(hour, struct_pack(m := m, nh := -hour)) AS peak_hour,
+             arg_min(hour, struct_pack(m := m, h := hour)) AS valley_hour,
+             max(m) AS peak_mean, min(m) AS valley_mean
+      FROM m GROUP BY 1)
+SELECT subsystem, peak_hour, valley_hour, peak_mean, valley_mean, peak_mean / valley_mean AS ratio FROM r
+"""
+
+TREND_AND_STATS_SQL = "WITH" + CLEAN_LOAD_CTE + """,
+s AS (SELECT *, row_number() OVER (PARTITION BY subsystem ORDER BY h) - 1 AS i FROM sl)
+SELECT subsystem, count(load) AS n, avg(load) AS avg, max(load) AS max, min(load) AS min,
+       stddev_samp(load) AS std, 100 * stddev_samp(load) / avg(load) AS cv_pct,
+       CASE WHEN count(*) >= 2 THEN regr_slope(load, i) END AS slope,
+       CASE WHEN count(*) >= 2 THEN regr_intercept(load, i) END AS intercept,
+       CASE WHEN regr_slope(load, i) > 0 AND count(*) >= 2 THEN 'up' ELSE 'down' END AS direction,
+       least(count(load) / 100.0, 1.0) AS confidence
+FROM s GROUP BY 1
+"""
+
+ZSCORE_ANOMALIES_SQL = "WITH" + CLEAN_LOAD_CTE + """,
+st AS (SELECT subsystem, avg(load) AS mu, stddev_pop(load) AS sd FROM sl GROUP BY 1)
+SELECT sl.subsystem, h, load, (load - mu) / sd AS z
+FROM sl JOIN st USING (subsystem) WHERE sd > 0 AND abs((load - mu) / sd) > 3
+"""
+
+LOCAL_ANOMALIES_SQL = "WITH" + CLEAN_LOAD_CTE + """,
+e AS (SELECT subsystem, h, load,
+             avg(load) OVER (PARTITION BY subsystem ORDER BY h
+                             RANGE BETWEEN INTERVAL 48 HOURS PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
+               AS expected
+      FROM sl)
+SELECT subsystem, h, load, expected, 100 * (load - expected) / expected AS deviation_pct
+FROM e WHERE abs(100 * (load - expected) / expected) > 20
+"""
+
+LAG_ROLLING_FEATURES_SQL = "WITH" + CLEAN_LOAD_CTE + """
+SELECT subsystem, h, load,
+       lag(load, 1) OVER w AS lag_1, lag(load, 24) OVER w AS lag_24, lag(load, 168) OVER w AS lag_168,
+       avg(load) OVER (w ROWS 23 PRECEDING) AS mean_24, stddev_samp(load) OVER (w ROWS 23 PRECEDING) AS std_24,
+       avg(load) OVER (w ROWS 167 PRECEDING) AS mean_168, stddev_samp(load) OVER (w ROWS 167 PRECEDING) AS std_168
+FROM sl WINDOW w AS (PARTITION BY subsystem ORDER BY h)
+"""
+
+FORECAST_BASELINE_BACKTEST_SQL = "WITH" + CLEAN_LOAD_CTE + """,
+p AS (SELECT subsystem, load,
+             avg(load) OVER (PARTITION BY subsystem ORDER BY h ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING) AS pred,
+             row_number() OVER (PARTITION BY subsystem ORDER BY h) - 1 AS i
+      FROM sl),
+q AS (SELECT * FROM p WHERE i >= 24)
+SELECT subsystem, count(*) AS n, sqrt(avg((load - pred) ^ 2)) AS rmse, avg(abs(load - pred)) AS mae,
+       1 - sum((load - pred) ^ 2) / (count(*) * var_pop(load)) AS r2
+FROM q GROUP BY 1
+UNION ALL
+SELECT 'ALL', count(*), sqrt(avg((load - pred) ^ 2)), avg(abs(load - pred)),
+       1 - sum((load - pred) ^ 2) / (count(*) * var_pop(load))
+FROM q
+"""
+
+REGION_CORRELATION_SQL = "WITH" + CLEAN_LOAD_CTE + """,
+p AS (SELECT a.subsystem AS subsystem_a, b.subsystem AS subsystem_b, a.load AS x, b.load AS y
+      FROM sl a JOIN sl b ON a.h = b.h AND a.subsystem < b.subsystem),
+g AS (SELECT subsystem_a, subsystem_b, count(*) AS n, corr(x, y) AS r0, var_pop(x) AS vx, var_pop(y) AS vy
+      FROM p GROUP BY 1, 2)
+SELECT subsystem_a, subsystem_b, n, CASE WHEN n >= 2 AND vx > 0 AND vy > 0 THEN r0 END AS r,
+       CASE WHEN n >= 2 AND vx > 0 AND vy > 0 THEN abs(r0) > 0.8 END AS strong
+FROM g
+"""
+
+WEEKEND_EFFECT_SQL = "WITH" + CLEAN_LOAD_CTE + """,
+m AS (SELECT subsystem, avg(load) FILTER (WHERE isodow(h) <= 5) AS weekday_mean,
+             avg(load) FILTER (WHERE isodow(h) >= 6) AS weekend_mean FROM sl GROUP BY 1)
+SELECT subsystem, weekday_mean, weekend_mean, 100 * (weekend_mean - weekday_mean) / weekday_mean AS change_pct
+FROM m
+"""
+
+MOVING_AVERAGE_DAILY_SQL = "WITH" + CLEAN_LOAD_CTE + """,
+d AS (SELECT subsystem, CAST(h AS DATE) AS day, avg(load) AS daily_load FROM sl GROUP BY 1, 2)
+SELECT subsystem, day, daily_load,
+       avg(daily_load) OVER (PARTITION BY subsystem ORDER BY day ROWS 6 PRECEDING) AS moving_average
+FROM d
+"""
+
+
 def clean_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return load.standardise_load(read_table(spark, base_dir, "carga_horaria"))
 
@@ -46,6 +161,11 @@ def hourly_prices(spark: SparkSession, base_dir: str) -> DataFrame:
                       F.col("din_instante").alias("h"), F.col("val_cmo").alias("price"))
 
 
+def clean_load_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The clean area-hour rows (what ``standardise_load`` stores), without writing."""
+    return clean_load(spark, base_dir).select(*load.CLEAN_LOAD_COLUMNS)
+
+
 def standardise_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean area-hour load, written as a table partitioned by year and month."""
     clean = clean_load(spark, base_dir)
