@@ -29,6 +29,52 @@ FROM f GROUP BY user_id, sid
 """
 
 
+CHAT_QUESTION_TAGS_SQL = """
+WITH q AS (SELECT message_id, session_id, lower(content) AS t FROM chat_mensagens WHERE role = 'user')
+SELECT message_id, session_id,
+  CASE WHEN t LIKE '%carga%' OR t LIKE '%consumo%' OR t LIKE '%demanda%' OR t LIKE '%mw%' OR t LIKE '%energia%'
+         THEN 'carga'
+       WHEN t LIKE '%cmo%' OR t LIKE '%pld%' OR t LIKE '%preço%' OR t LIKE '%custo%' OR t LIKE '%marginal%'
+         THEN 'cmo'
+       WHEN t LIKE '%bandeira%' OR t LIKE '%tarifária%' OR t LIKE '%tarifa%' OR t LIKE '%adicional%'
+         THEN 'bandeira'
+       WHEN t LIKE '%geração%' OR t LIKE '%produção%' OR t LIKE '%usina%' OR t LIKE '%solar%'
+         OR t LIKE '%eólica%' OR t LIKE '%hidrelétrica%' THEN 'geracao'
+       WHEN t LIKE '%reservatório%' OR t LIKE '%água%' OR t LIKE '%nível%' OR t LIKE '%armazenamento%'
+         THEN 'reservatorio'
+       WHEN t LIKE '%intercâmbio%' OR t LIKE '%transferência%' OR t LIKE '%fluxo%' OR t LIKE '%troca%'
+         THEN 'intercambio' END AS intent,
+  CASE WHEN t LIKE '%hoje%' THEN 'today' WHEN t LIKE '%ontem%' THEN 'yesterday'
+       WHEN t LIKE '%semana%' THEN 'week' WHEN t LIKE '%mês%' THEN 'month' WHEN t LIKE '%ano%' THEN 'year'
+       WHEN t LIKE '%última%' OR t LIKE '%últimos%' THEN 'last' END AS period,
+  list_filter([CASE WHEN t LIKE '%sudeste%' THEN 'Sudeste/CO' END,
+               CASE WHEN t LIKE '%se/co%' THEN 'Sudeste/CO' END,
+               CASE WHEN t LIKE '%sul%' THEN 'Sul' END,
+               CASE WHEN t LIKE '%nordeste%' THEN 'Nordeste' END,
+               CASE WHEN t LIKE '%ne%' THEN 'Nordeste' END,
+               CASE WHEN t LIKE '%norte%' THEN 'Norte' END], lambda x: x IS NOT NULL) AS regions
+FROM q
+"""
+
+CHAT_SANITISE_SQL = """
+WITH q AS (SELECT message_id, content FROM chat_mensagens WHERE role = 'user'),
+c AS (SELECT message_id, content,
+             substr(regexp_replace(regexp_replace(content, '[<>"''%;()&+]', '', 'g'),
+                                   '^\\s+|\\s+$', '', 'g'), 1, 5000) AS clean FROM q)
+SELECT message_id, clean, CAST(length(content) AS INTEGER) AS length_before,
+       CAST(length(clean) AS INTEGER) AS length_after, clean <> content AS changed
+FROM c
+"""
+
+CHAT_COST_ROLLUP_SQL = """
+SELECT model_used, session_id, count(*) AS replies, sum(tokens_used) AS tokens,
+       sum(tokens_used) / 1000.0 * CASE model_used WHEN 'modelo-a' THEN 0.03 WHEN 'modelo-b' THEN 0.015
+                                                   WHEN 'modelo-c' THEN 0.0015 ELSE 0 END AS cost
+FROM chat_mensagens WHERE role = 'assistant' AND tokens_used IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
 def messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "chat_mensagens")
 

@@ -28,6 +28,150 @@ FROM intercambio WHERE subsistema_origem <> subsistema_destino GROUP BY 1, 2
 """
 
 
+STANDARDISE_TARIFF_SQL = """
+WITH l AS (
+  SELECT dat_competencia,
+         arg_max(struct_pack(f := nom_bandeira_acionada, v := vlr_adicional_bandeira,
+                             p := dat_geracao_conjunto_dados), dat_geracao_conjunto_dados) AS r
+  FROM bandeiras GROUP BY 1)
+SELECT dat_competencia AS month, r.f AS flag,
+       CASE lower(regexp_replace(r.f, '\\s', '', 'g')) WHEN 'verde' THEN 0 WHEN 'amarela' THEN 1
+            WHEN 'vermelhapatamar1' THEN 2 WHEN 'vermelhapatamar2' THEN 3 END AS level,
+       r.v AS surcharge, r.p AS published
+FROM l
+"""
+
+TARIFF_SUMMARY_SQL = "WITH t AS (" + STANDARDISE_TARIFF_SQL + """)
+SELECT level, count(*) AS months, 100.0 * count(*) / (SELECT count(*) FROM t) AS share_pct,
+       avg(surcharge) AS mean_surcharge, sum(surcharge) AS total_surcharge,
+       min(month) AS first_month, max(month) AS last_month
+FROM t GROUP BY level
+"""
+
+_GENERATION = """
+WITH g AS (
+  SELECT DISTINCT * FROM geracao_usina),
+s AS (
+  SELECT *, coalesce(translate(lower(trim(fonte_geracao)), 'áàâãäéèêëíìîïóòôõöúùûüç',
+                               'aaaaaeeeeiiiiooooouuuuc'), 'unknown') AS source
+  FROM g)"""
+
+GENERATION_MIX_SQL = _GENERATION + """,
+t AS (SELECT source, sum(coalesce(geracao_mw, 0)) AS total_mwh FROM s GROUP BY 1)
+SELECT source, total_mwh, 100 * total_mwh / sum(total_mwh) OVER () AS share_pct,
+       source IN ('hidraulica', 'eolica', 'solar') AS renewable
+FROM t
+"""
+
+CAPACITY_FACTOR_BY_PLANT_SQL = _GENERATION + """
+SELECT codigo_usina, sum(geracao_mw) AS energy, sum(capacidade_instalada) AS capacity_hours,
+       100 * sum(geracao_mw) / sum(capacidade_instalada) AS capacity_factor_pct,
+       count(DISTINCT cod_unidade) AS units, count(*) AS hours
+FROM s WHERE geracao_mw IS NOT NULL GROUP BY 1
+"""
+
+TOP_PLANTS_SQL = _GENERATION + """,
+t AS (SELECT codigo_usina, any_value(nom_usina) AS nom_usina, sum(geracao_mw) AS total_mwh FROM s GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY total_mwh DESC, codigo_usina) AS INTEGER) AS rank,
+       codigo_usina, nom_usina, total_mwh
+FROM t ORDER BY total_mwh DESC, codigo_usina LIMIT 5
+"""
+
+EXCHANGE_BALANCE_SQL = """
+WITH f AS (SELECT * FROM intercambio WHERE subsistema_origem <> subsistema_destino AND valor_mw IS NOT NULL),
+s AS (SELECT subsistema_origem AS subsystem, valor_mw AS o, 0.0 AS i FROM f
+      UNION ALL SELECT subsistema_destino, 0.0, valor_mw FROM f),
+t AS (SELECT subsystem, sum(o) AS exported, sum(i) AS imported FROM s GROUP BY 1)
+SELECT subsystem, exported, imported, exported - imported AS net,
+       CASE WHEN exported - imported > 0 THEN 'exporter' WHEN exported - imported < 0 THEN 'importer'
+            ELSE 'balanced' END AS role
+FROM t
+"""
+
+RESERVOIR_STATUS_SQL = """
+WITH lv AS (
+  SELECT codigo_reservatorio, data_medicao, avg(volume_util_pct) AS level, any_value(subsistema) AS subsistema
+  FROM reservatorios WHERE volume_util_pct BETWEEN 0 AND 100 GROUP BY 1, 2),
+last AS (SELECT codigo_reservatorio, max(data_medicao) AS latest_date FROM lv GROUP BY 1)
+SELECT l.codigo_reservatorio, c.subsistema, l.latest_date, c.level,
+       c.level - w.level AS change_7d, c.level - m.level AS change_30d, c.level - y.level AS change_365d,
+       CASE WHEN c.level > 50 THEN 'normal' WHEN c.level >= 20 THEN 'low' ELSE 'critical' END AS status
+FROM last l
+JOIN lv c ON c.codigo_reservatorio = l.codigo_reservatorio AND c.data_medicao = l.latest_date
+LEFT JOIN lv w ON w.codigo_reservatorio = l.codigo_reservatorio AND w.data_medicao = l.latest_date - 7
+LEFT JOIN lv m ON m.codigo_reservatorio = l.codigo_reservatorio AND m.data_medicao = l.latest_date - 30
+LEFT JOIN lv y ON y.codigo_reservatorio = l.codigo_reservatorio AND y.data_medicao = l.latest_date - 365
+"""
+
+QUALITY_SPLIT_LOAD_SQL = """
+WITH r AS (
+  SELECT *, list_filter([
+      CASE WHEN val_cargaenergiamwmed IS NULL OR isnan(val_cargaenergiamwmed)
+                OR isinf(val_cargaenergiamwmed) THEN 'value_null' END,
+      CASE WHEN val_cargaenergiamwmed < 0 OR val_cargaenergiamwmed > 100000 THEN 'load_range' END,
+      CASE WHEN id_subsistema IS NULL OR id_subsistema NOT IN ('SE', 'S', 'NE', 'N') THEN 'subsystem_enum' END,
+      CASE WHEN din_instante IS NULL THEN 'time_null' END], lambda x: x IS NOT NULL) AS broken
+  FROM carga_horaria)
+SELECT cod_areacarga, id_subsistema, din_instante, val_cargaenergiamwmed, dat_ingestao,
+       len(broken) = 0 AS passed, broken
+FROM r
+"""
+
+QUALITY_ENUM_VALUES_SQL = """
+SELECT 'carga_horaria.id_subsistema' AS column_name, coalesce(id_subsistema, 'null') AS bad_value, count(*) AS rows
+FROM carga_horaria WHERE id_subsistema IS NULL OR id_subsistema NOT IN ('SE', 'S', 'NE', 'N') GROUP BY 1, 2
+UNION ALL SELECT 'chat_mensagens.role', coalesce(role, 'null'), count(*) FROM chat_mensagens
+WHERE role IS NULL OR role NOT IN ('user', 'assistant', 'system') GROUP BY 1, 2
+UNION ALL SELECT 'alertas.status', coalesce(status, 'null'), count(*) FROM alertas
+WHERE status IS NULL OR status NOT IN ('active', 'acknowledged', 'resolved') GROUP BY 1, 2
+UNION ALL SELECT 'alertas.severity', coalesce(severity, 'null'), count(*) FROM alertas
+WHERE severity IS NULL OR severity NOT IN ('critical', 'high', 'medium', 'low') GROUP BY 1, 2
+UNION ALL SELECT 'logs_erro.severity', coalesce(severity, 'null'), count(*) FROM logs_erro
+WHERE severity IS NULL OR severity NOT IN ('critical', 'error', 'warning', 'info') GROUP BY 1, 2
+UNION ALL SELECT 'catalogo.status', coalesce(status, 'null'), count(*) FROM catalogo
+WHERE status IS NULL OR status NOT IN ('active', 'inactive', 'maintenance', 'error') GROUP BY 1, 2
+UNION ALL SELECT 'catalogo.source_type', coalesce(source_type, 'null'), count(*) FROM catalogo
+WHERE source_type IS NULL OR source_type NOT IN ('ons', 'aneel', 'api', 'manual') GROUP BY 1, 2
+UNION ALL SELECT 'bandeiras.nom_bandeira_acionada', coalesce(nom_bandeira_acionada, 'null'), count(*) FROM bandeiras
+WHERE nom_bandeira_acionada IS NULL
+   OR nom_bandeira_acionada NOT IN ('Verde', 'Amarela', 'Vermelha Patamar 1', 'Vermelha Patamar 2') GROUP BY 1, 2
+"""
+
+QUALITY_DUPLICATE_KEYS_SQL = """
+SELECT 'carga_horaria' AS table_name,
+       cod_areacarga || '|' || strftime(din_instante, '%Y-%m-%d %H:%M:%S') AS key_value,
+       count(*) AS rows, count(DISTINCT carga_horaria) AS distinct_rows
+FROM carga_horaria GROUP BY cod_areacarga, din_instante HAVING count(*) > 1
+UNION ALL
+SELECT 'reservatorios', codigo_reservatorio || '|' || strftime(data_medicao, '%Y-%m-%d'),
+       count(*), count(DISTINCT reservatorios)
+FROM reservatorios GROUP BY codigo_reservatorio, data_medicao HAVING count(*) > 1
+UNION ALL
+SELECT 'cmo_horario', id_subsistema || '|' || strftime(din_instante, '%Y-%m-%d %H:%M:%S'),
+       count(*), count(DISTINCT cmo_horario)
+FROM cmo_horario GROUP BY id_subsistema, din_instante HAVING count(*) > 1
+UNION ALL
+SELECT 'bandeiras', strftime(dat_competencia, '%Y-%m-%d'), count(*), count(DISTINCT bandeiras)
+FROM bandeiras GROUP BY dat_competencia HAVING count(*) > 1
+"""
+
+IMPORT_FIRST_NUMERIC_SQL = """
+WITH r AS (
+  SELECT codigo_reservatorio, data_medicao, coalesce(subsistema, 'BR') AS region,
+         CASE WHEN nivel_m IS NOT NULL THEN 'nivel_m' WHEN volume_util_pct IS NOT NULL THEN 'volume_util_pct'
+              WHEN vazao_afluente IS NOT NULL THEN 'vazao_afluente'
+              WHEN vazao_defluente IS NOT NULL THEN 'vazao_defluente'
+              WHEN vazao_turbinada IS NOT NULL THEN 'vazao_turbinada'
+              WHEN vazao_vertida IS NOT NULL THEN 'vazao_vertida'
+              WHEN energia_armazenada IS NOT NULL THEN 'energia_armazenada'
+              WHEN energia_armazenada_percentual IS NOT NULL THEN 'energia_armazenada_percentual' END AS metric_name,
+         coalesce(nivel_m, volume_util_pct, vazao_afluente, vazao_defluente, vazao_turbinada, vazao_vertida,
+                  energia_armazenada, energia_armazenada_percentual) AS value
+  FROM reservatorios)
+SELECT * FROM r WHERE metric_name IS NOT NULL
+"""
+
+
 def prices(spark, base_dir):
     return read_table(spark, base_dir, "cmo_horario")
 

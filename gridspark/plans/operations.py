@@ -45,6 +45,79 @@ GROUP BY 1, 2
 """
 
 
+_EVALUATED = "WITH ev AS (" + EVALUATE_CHECKS_SQL.replace(
+    "FROM metricas_sistema", ", is_critical_check, received_at, details FROM metricas_sistema") + ")"
+
+HEALTH_REPORT_SQL = _EVALUATED + """,
+r AS (
+  SELECT to_timestamp(floor(epoch(recorded_at) / 300) * 300) AS run, count(*) AS checks,
+         count(*) FILTER (WHERE status = 'error') AS errors,
+         count(*) FILTER (WHERE status = 'warning') AS warnings,
+         count(*) FILTER (WHERE severity = 'critical') AS criticals
+  FROM ev GROUP BY 1),
+s AS (SELECT *, CAST(greatest(0, 100 - 10 * errors - 5 * warnings - 20 * criticals) AS INTEGER) AS score FROM r)
+SELECT run, checks, errors, warnings, criticals, score,
+       CASE WHEN score < 50 OR criticals > 0 THEN 'critical'
+            WHEN score < 75 OR errors > 0 THEN 'degraded'
+            WHEN score < 90 OR warnings > 0 THEN 'warning' ELSE 'healthy' END AS status,
+       CASE WHEN score >= 80 THEN 'operational' WHEN score >= 50 THEN 'degraded' ELSE 'critical' END AS band
+FROM s
+"""
+
+STATUS_CHANGES_SQL = _EVALUATED + """,
+p AS (SELECT *, lag(status) OVER (PARTITION BY metric_name, source ORDER BY recorded_at, metric_id) AS prev
+      FROM ev)
+SELECT metric_id, metric_name, source, recorded_at, prev AS previous_status, status,
+       CASE WHEN prev = 'ok' AND status <> 'ok' THEN 'degraded' ELSE 'recovered' END AS change
+FROM p WHERE (prev = 'ok' AND status <> 'ok') OR (prev <> 'ok' AND status = 'ok')
+"""
+
+ALERT_GROUPS_SQL = _EVALUATED + """,
+f AS (SELECT *, to_timestamp(floor(epoch(recorded_at) / 300) * 300) AS run FROM ev WHERE status <> 'ok'),
+g AS (SELECT run, severity, count(*) AS alerts,
+             list_sort(list_distinct(list(metric_name || '@' || source))) AS checks
+      FROM f GROUP BY 1, 2),
+w AS (SELECT run, CASE min(CASE severity WHEN 'critical' THEN 0 WHEN 'high' THEN 1
+                                         WHEN 'medium' THEN 2 ELSE 3 END)
+                  WHEN 0 THEN 'critical' WHEN 1 THEN 'high' WHEN 2 THEN 'medium' ELSE 'low' END AS worst
+      FROM f GROUP BY 1)
+SELECT g.run, severity, alerts, checks, worst FROM g JOIN w USING (run)
+"""
+
+MINUTE_METRICS_SQL = _EVALUATED + """
+SELECT date_trunc('minute', recorded_at) AS minute,
+       avg(value) FILTER (WHERE metric_name = 'api_response_time') AS api_ms,
+       avg(value) FILTER (WHERE metric_name = 'chat_request') AS chat_ms,
+       count(*) FILTER (WHERE status = 'error') AS errors, count(*) AS readings
+FROM ev GROUP BY 1
+"""
+
+MONITORING_DASHBOARD_SQL = """
+WITH latest AS (
+  SELECT metric_name, source, arg_max(struct_pack(id := metric_id, v := value, t := recorded_at), metric_id) AS r
+  FROM metricas_sistema GROUP BY 1, 2),
+a AS (SELECT metric_id, count(*) AS n FROM alertas WHERE status = 'active' GROUP BY 1),
+t AS (SELECT max(recorded_at) AS as_of FROM metricas_sistema)
+SELECT metric_name, source, r.id AS metric_id, r.v AS value, r.t AS recorded_at,
+       CASE WHEN epoch(as_of) - epoch(r.t) <= 300 THEN 'fresh'
+            WHEN epoch(as_of) - epoch(r.t) <= 3600 THEN 'recent' ELSE 'stale' END AS freshness,
+       coalesce(a.n, 0) AS active_alerts
+FROM latest CROSS JOIN t LEFT JOIN a ON a.metric_id = r.id
+"""
+
+ERROR_RATE_SLIDING_SQL = """
+WITH e AS (SELECT created_at, lower(trim(severity)) AS sev FROM logs_erro),
+s AS (SELECT created_at, sev,
+             unnest(generate_series(date_trunc('hour', created_at) - INTERVAL 23 HOUR,
+                                    date_trunc('hour', created_at), INTERVAL 1 HOUR)) AS window_start
+      FROM e)
+SELECT window_start, window_start + INTERVAL 24 HOUR AS window_end, count(*) AS errors,
+       count(*) FILTER (WHERE sev = 'critical') AS critical,
+       count(*) FILTER (WHERE created_at >= window_start + INTERVAL 23 HOUR) AS last_hour
+FROM s GROUP BY 1
+"""
+
+
 def readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "metricas_sistema")
 

@@ -18,6 +18,98 @@ from gridspark.sources.tables import read_table
 EXPORT_VERSION = "1.0"
 
 
+_PARSED_SQL = """
+WITH f AS (
+  SELECT record_id, batch_id, dataset_id, fetched_at, payload,
+         CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END AS ok,
+         CASE WHEN json_valid(payload) THEN payload END AS j
+  FROM registros_fonte),
+x AS (
+  SELECT *,
+    CASE WHEN dataset_id = 'bandeiras_tarifarias' THEN j->>'DatCompetencia' ELSE j->>'din_instante' END AS tt,
+    CASE dataset_id
+      WHEN 'carga_energia' THEN j->>'val_cargaenergiamwmed'
+      WHEN 'cmo_pld' THEN CASE WHEN TRY_CAST(replace(trim(j->>'val_cmomediasemanal'), ',', '.') AS DOUBLE) <> 0
+                                 AND regexp_full_match(trim(j->>'val_cmomediasemanal'),
+                                     '[+-]?([0-9]+([.,][0-9]*)?|[.,][0-9]+)([eE][+-]?[0-9]+)?')
+                               THEN j->>'val_cmomediasemanal' ELSE j->>'val_cmo' END
+      WHEN 'bandeiras_tarifarias' THEN j->>'VlrAdicionalBandeira' END AS vt
+  FROM f),
+y AS (
+  SELECT *, coalesce(try_strptime(tt, '%Y-%m-%dT%H:%M:%S'), try_strptime(tt, '%Y-%m-%d'),
+                     try_strptime(tt, '%d/%m/%Y %H:%M')) AS ps,
+         CASE WHEN regexp_full_match(trim(vt), '[+-]?([0-9]+([.,][0-9]*)?|[.,][0-9]+)([eE][+-]?[0-9]+)?')
+              THEN CAST(replace(trim(vt), ',', '.') AS DOUBLE) END AS v
+  FROM x),
+p AS (
+  SELECT *,
+    CASE WHEN NOT ok THEN 'bad_json'
+         WHEN dataset_id NOT IN ('carga_energia', 'cmo_pld', 'bandeiras_tarifarias') THEN 'unmapped_dataset'
+         WHEN ps IS NULL THEN 'bad_time' WHEN v IS NULL THEN 'bad_value' END AS reason
+  FROM y)"""
+
+INGEST_QUARANTINE_SQL = _PARSED_SQL + """
+SELECT record_id, dataset_id, batch_id, fetched_at, reason FROM p WHERE reason IS NOT NULL
+"""
+
+_STORED_CTE = _PARSED_SQL + """,
+g AS (
+  SELECT *, CASE dataset_id WHEN 'carga_energia' THEN coalesce(j->>'cod_areacarga', j->>'nom_subsistema')
+                            WHEN 'cmo_pld' THEN j->>'nom_subsistema' ELSE 'Brasil' END AS region,
+         CASE dataset_id WHEN 'carga_energia' THEN 'carga_energia' WHEN 'cmo_pld' THEN 'cmo'
+                         ELSE 'bandeira_tarifaria' END AS metric_name
+  FROM p WHERE reason IS NULL),
+w AS (
+  SELECT dataset_id, ps AS period_start, region, metric_name,
+         arg_min(struct_pack(record_id := record_id, batch_id := batch_id, value := v, fetched_at := fetched_at,
+                             j := j), struct_pack(f := fetched_at, r := record_id)) AS r
+  FROM g GROUP BY 1, 2, 3, 4)"""
+
+STORED_RECORDS_SQL = _STORED_CTE + """
+SELECT dataset_id, period_start, period_start AS period_end, year(period_start) AS year,
+       month(period_start) AS month,
+       CASE WHEN dataset_id = 'bandeiras_tarifarias' THEN 1 ELSE day(period_start) END AS day,
+       CASE WHEN dataset_id = 'carga_energia' THEN hour(period_start) ELSE 0 END AS hour,
+       region, CASE WHEN dataset_id = 'bandeiras_tarifarias' THEN 'Nacional' ELSE r.j->>'nom_subsistema' END
+         AS subsystem,
+       CASE dataset_id WHEN 'carga_energia' THEN 'load' WHEN 'cmo_pld' THEN 'price' ELSE 'tariff' END
+         AS metric_type,
+       metric_name, r.value AS value,
+       CASE dataset_id WHEN 'carga_energia' THEN 'MWmed' WHEN 'cmo_pld' THEN 'R$/MWh' ELSE 'R$/100kWh' END AS unit,
+       coalesce(r.j->>'quality', 'verified') AS quality_flag, r.record_id, r.batch_id
+FROM w
+"""
+
+DATASET_STATUS_SQL = _STORED_CTE + """,
+per AS (SELECT dataset_id, count(*) AS n, max(period_start) AS lp FROM w GROUP BY 1),
+t AS (SELECT max(fetched_at) AS as_of FROM registros_fonte)
+SELECT external_id, name, category, status, coalesce(n, 0) AS rows, lp AS last_period,
+       CASE WHEN lp > as_of - INTERVAL 24 HOUR THEN 'recent' WHEN lp > as_of - INTERVAL 7 DAY THEN 'ok'
+            WHEN lp > as_of - INTERVAL 30 DAY THEN 'stale' ELSE 'very_old' END AS freshness,
+       CASE WHEN status = 'active' AND coalesce(n, 0) > 0 THEN 'operational'
+            WHEN status = 'active' THEN 'no_data' ELSE 'inactive' END AS operational
+FROM catalogo CROSS JOIN t LEFT JOIN per ON per.dataset_id = catalogo.external_id
+WHERE deleted_at IS NULL
+"""
+
+INGEST_BATCH_METRICS_SQL = _STORED_CTE + """,
+won AS (SELECT r.record_id AS record_id FROM w),
+b AS (
+  SELECT p.batch_id, count(*) AS processed, count(won.record_id) AS stored,
+         count(*) FILTER (WHERE reason IS NOT NULL) AS rejected,
+         min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch
+  FROM p LEFT JOIN won ON won.record_id = p.record_id GROUP BY 1)
+SELECT batch_id, processed, stored, rejected, processed - stored - rejected AS duplicates, first_fetch, last_fetch,
+       CASE WHEN rejected = 0 THEN 'success' WHEN stored > 0 THEN 'partial' ELSE 'failed' END AS status
+FROM b
+"""
+
+
+def stored_records_view(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored long records, in the record table's columns, without writing."""
+    return stored(spark, base_dir).select(*ingest.RECORD_COLUMNS)
+
+
 def landed(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "registros_fonte")
 
