@@ -144,6 +144,92 @@ SELECT subsystem, day, daily_load,
 FROM d
 """
 
+LOAD_SUMMARY_SQL = "WITH" + CLEAN_LOAD_CTE + """
+SELECT subsystem, count(load_mw) AS n, avg(load_mw) AS avg, max(load_mw) AS max, min(load_mw) AS min,
+       stddev_samp(load_mw) AS std, 1 AS subsystems, count(DISTINCT cod_areacarga) AS areas
+FROM clean GROUP BY 1
+UNION ALL
+SELECT 'ALL', count(load_mw), avg(load_mw), max(load_mw), min(load_mw), stddev_samp(load_mw),
+       count(DISTINCT subsystem), count(DISTINCT cod_areacarga) FROM clean
+"""
+
+REGION_SHARE_SQL = "WITH" + CLEAN_LOAD_CTE + """,
+e AS (SELECT subsystem, sum(load_mw) AS energy FROM clean GROUP BY 1)
+SELECT subsystem, energy, 100 * energy / sum(energy) OVER () AS share_pct FROM e
+"""
+
+COMPARE_REGIONS_SQL = "WITH" + CLEAN_LOAD_CTE + """,
+s AS (SELECT subsystem, avg(load) AS mean, stddev_samp(load) AS std, min(load) AS min, max(load) AS max,
+             count(load) AS count FROM sl GROUP BY 1)
+SELECT subsystem, mean, std, min, max, count,
+       row_number() OVER (ORDER BY mean DESC, subsystem) = 1 AS is_top,
+       row_number() OVER (ORDER BY mean, subsystem) = 1 AS is_bottom,
+       (max(mean) OVER () / min(mean) OVER () - 1) * 100 AS disparity_pct
+FROM s
+"""
+
+DAY_HOUR_HEATMAP_SQL = "WITH" + CLEAN_LOAD_CTE + """
+SELECT subsystem, CAST(isodow(h) - 1 AS INTEGER) AS weekday, CAST(hour(h) AS INTEGER) AS hour,
+       avg(load) AS mean_load, count(*) AS n
+FROM sl GROUP BY 1, 2, 3
+"""
+
+DAILY_LOAD_PRICE_SQL = "WITH" + CLEAN_LOAD_CTE + """,
+d AS (SELECT CAST(h AS DATE) AS day, subsystem, avg(load) AS daily_load FROM sl GROUP BY 1, 2),
+p AS (SELECT CAST(din_instante AS DATE) AS day, id_subsistema AS subsystem, avg(val_cmoleve) AS price_light,
+             avg(val_cmomedia) AS price_medium, avg(val_cmopesada) AS price_heavy, avg(val_cmo) AS price_hourly
+      FROM cmo_horario GROUP BY 1, 2)
+SELECT d.day, d.subsystem, daily_load, price_light, price_medium, price_heavy, price_hourly
+FROM d LEFT JOIN p ON p.day = d.day AND p.subsystem = d.subsystem
+"""
+
+LOAD_BY_REGION_LAST_DAYS_SQL = "WITH" + CLEAN_LOAD_CTE + """
+SELECT CAST(din_instante AS DATE) AS day, subsystem, sum(load_mw) AS total_load
+FROM clean WHERE din_instante > (SELECT max(din_instante) FROM clean) - INTERVAL 7 DAY
+GROUP BY 1, 2
+"""
+
+ENCODE_SUBSYSTEM_SQL = "WITH" + CLEAN_LOAD_CTE + """
+SELECT subsystem, CAST(row_number() OVER (ORDER BY subsystem) - 1 AS INTEGER) AS code
+FROM (SELECT DISTINCT subsystem FROM clean)
+"""
+
+LOAD_PRICE_TEMPERATURE_CORRELATION_SQL = "WITH" + CLEAN_LOAD_CTE + """,
+j AS (SELECT sl.subsystem, sl.load, sl.temperature, c.val_cmo AS price
+      FROM sl LEFT JOIN cmo_horario c ON c.id_subsistema = sl.subsystem AND c.din_instante = sl.h),
+m AS (
+  SELECT subsystem, 'price' AS measure, count(*) FILTER (WHERE load IS NOT NULL AND price IS NOT NULL) AS n,
+         corr(load, price) AS r0, var_pop(load) FILTER (WHERE price IS NOT NULL) AS vx,
+         var_pop(price) FILTER (WHERE load IS NOT NULL) AS vy FROM j GROUP BY 1
+  UNION ALL
+  SELECT subsystem, 'temperature', count(*) FILTER (WHERE load IS NOT NULL AND temperature IS NOT NULL),
+         corr(load, temperature), var_pop(load) FILTER (WHERE temperature IS NOT NULL),
+         var_pop(temperature) FILTER (WHERE load IS NOT NULL) FROM j GROUP BY 1)
+SELECT subsystem, measure, n, CASE WHEN n >= 2 AND vx > 0 AND vy > 0 THEN r0 END AS r FROM m
+"""
+
+RESAMPLE_LOAD_SQL = "WITH" + CLEAN_LOAD_CTE + """,
+t AS (
+  SELECT subsystem, load, 'hour' AS freq, date_trunc('hour', h) AS label FROM sl
+  UNION ALL SELECT subsystem, load, 'day', date_trunc('day', h) FROM sl
+  UNION ALL SELECT subsystem, load, 'week', date_trunc('week', h) + INTERVAL 6 DAY FROM sl
+  UNION ALL SELECT subsystem, load, 'month', CAST(last_day(CAST(h AS DATE)) AS TIMESTAMPTZ) FROM sl
+  UNION ALL SELECT subsystem, load, 'year', CAST(make_date(year(h), 12, 31) AS TIMESTAMPTZ) FROM sl),
+st AS (SELECT subsystem, freq, label, count(load) AS n, avg(load) AS mean, min(load) AS min, max(load) AS max,
+              stddev_samp(load) AS std FROM t GROUP BY 1, 2, 3),
+b AS (SELECT subsystem, freq, min(label) AS lo, max(label) AS hi FROM st GROUP BY 1, 2),
+cal AS (
+  SELECT subsystem, freq, unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS label FROM b WHERE freq = 'hour'
+  UNION ALL SELECT subsystem, freq, unnest(generate_series(lo, hi, INTERVAL 1 DAY)) FROM b WHERE freq = 'day'
+  UNION ALL SELECT subsystem, freq, unnest(generate_series(lo, hi, INTERVAL 7 DAY)) FROM b WHERE freq = 'week'
+  UNION ALL SELECT subsystem, freq, CAST(last_day(CAST(unnest(generate_series(date_trunc('month', lo),
+                   date_trunc('month', hi), INTERVAL 1 MONTH)) AS DATE)) AS TIMESTAMPTZ) FROM b WHERE freq = 'month'
+  UNION ALL SELECT subsystem, freq, CAST(make_date(CAST(unnest(generate_series(year(lo), year(hi))) AS INTEGER),
+                   12, 31) AS TIMESTAMPTZ) FROM b WHERE freq = 'year')
+SELECT cal.subsystem, cal.freq, cal.label, coalesce(st.n, 0) AS n, st.mean, st.min, st.max, st.std
+FROM cal LEFT JOIN st USING (subsystem, freq, label)
+"""
+
 
 def clean_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return load.standardise_load(read_table(spark, base_dir, "carga_horaria"))

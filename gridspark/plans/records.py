@@ -104,6 +104,128 @@ SELECT batch_id, processed, stored, rejected, processed - stored - rejected AS d
 FROM b
 """
 
+_RECORDS = _STORED_CTE + """,
+rec AS (SELECT dataset_id, period_start, region, metric_name, r.value AS value, r.record_id AS record_id,
+               r.fetched_at AS fetched_at, coalesce(r.j->>'quality', 'verified') AS quality_flag,
+               CASE WHEN dataset_id = 'cmo_pld' THEN r.j->>'patamar' END AS patamar, 'x' AS unit0
+        FROM w),
+t AS (SELECT max(fetched_at) AS as_of FROM registros_fonte)"""
+
+CRITICAL_DATASET_STALENESS_SQL = _RECORDS + """,
+per AS (SELECT dataset_id, max(period_start) AS lp FROM rec GROUP BY 1)
+SELECT external_id, lp AS last_period, (epoch_us(as_of) - epoch_us(lp)) / 3600e6 AS hours_stale,
+       (epoch_us(as_of) - epoch_us(lp)) / 3600e6 > 24 AS warning
+FROM catalogo CROSS JOIN t LEFT JOIN per ON per.dataset_id = external_id
+WHERE is_critical AND deleted_at IS NULL
+"""
+
+INGESTION_AGE_SQL = """
+WITH t AS (SELECT max(last_updated) AS as_of FROM catalogo)
+SELECT external_id, last_updated, (epoch_us(as_of) - epoch_us(last_updated)) / 3600e6 AS age_hours,
+       CASE WHEN last_updated IS NULL THEN 'stale'
+            WHEN (epoch_us(as_of) - epoch_us(last_updated)) / 3600e6 <= 1 THEN 'recent'
+            WHEN (epoch_us(as_of) - epoch_us(last_updated)) / 3600e6 <= 24 THEN 'ok' ELSE 'stale' END AS class
+FROM catalogo CROSS JOIN t WHERE deleted_at IS NULL
+"""
+
+DUE_UPDATES_SQL = """
+WITH t AS (SELECT max(last_updated) AS as_of FROM catalogo),
+c AS (SELECT external_id, update_frequency, last_updated,
+             CASE update_frequency WHEN 'hourly' THEN last_updated + INTERVAL 1 HOUR
+                  WHEN 'daily' THEN last_updated + INTERVAL 1 DAY WHEN 'weekly' THEN last_updated + INTERVAL 7 DAY
+                  WHEN 'monthly' THEN last_updated + INTERVAL 1 MONTH END AS due_at
+      FROM catalogo WHERE deleted_at IS NULL AND status = 'active')
+SELECT external_id, update_frequency, due_at, (epoch_us(as_of) - epoch_us(due_at)) / 3600e6 AS overdue_hours
+FROM c CROSS JOIN t WHERE last_updated IS NULL OR due_at <= as_of
+"""
+
+CATALOG_ROW_COUNT_BACKFILL_SQL = _RECORDS + """,
+per AS (SELECT dataset_id, count(*) AS n FROM rec GROUP BY 1)
+SELECT external_id, CASE WHEN row_count > 0 THEN row_count ELSE coalesce(n, 0) END AS row_count,
+       coalesce(n, 0) AS counted, NOT coalesce(row_count > 0, false) AS backfilled
+FROM catalogo LEFT JOIN per ON per.dataset_id = external_id
+"""
+
+LATEST_RECORD_PER_DATASET_SQL = _RECORDS + """
+SELECT dataset_id, r.period_start, r.region, r.metric_name, r.value, r.record_id
+FROM (SELECT dataset_id, arg_max(struct_pack(period_start := period_start, region := region,
+                                             metric_name := metric_name, value := value, record_id := record_id),
+                                 struct_pack(p := period_start, r := record_id)) AS r
+      FROM rec GROUP BY 1)
+"""
+
+RECORDS_IN_RANGE_SQL = _RECORDS + """
+SELECT dataset_id, period_start, region, metric_name, value,
+       CASE metric_name WHEN 'carga_energia' THEN 'MWmed' WHEN 'cmo' THEN 'R$/MWh' ELSE 'R$/100kWh' END AS unit,
+       record_id
+FROM rec WHERE dataset_id IN ('carga_energia', 'cmo_pld')
+  AND period_start BETWEEN TIMESTAMP '2024-01-01 00:00:00' AND TIMESTAMP '2024-01-07 23:59:59'
+"""
+
+RECORDS_PAGE_SQL = _RECORDS + """,
+o AS (SELECT *, row_number() OVER (ORDER BY value DESC NULLS LAST, record_id) AS position,
+             count(*) OVER () AS total FROM rec WHERE dataset_id = 'carga_energia')
+SELECT position, record_id, period_start, region, value, total, 2 * 25 < total AS has_next
+FROM o WHERE position BETWEEN 26 AND 50
+"""
+
+RETENTION_PURGE_SQL = _RECORDS + """,
+k AS (SELECT rec.dataset_id, rec.period_start < as_of - to_days(coalesce(c.retention_days, 365)) AS expired
+      FROM rec CROSS JOIN t LEFT JOIN catalogo c ON c.external_id = rec.dataset_id)
+SELECT dataset_id, count(*) FILTER (WHERE NOT expired) AS kept, count(*) FILTER (WHERE expired) AS removed
+FROM k GROUP BY 1
+"""
+
+DATASET_SUMMARY_SQL = _RECORDS + """,
+per AS (SELECT dataset_id, count(*) AS n, max(period_start) AS lp, avg(value) AS a, min(value) AS mi,
+               max(value) AS ma, count(DISTINCT region) AS rg FROM rec GROUP BY 1)
+SELECT external_id, coalesce(n, 0) AS records, lp AS last_period, a AS avg_value, mi AS min_value,
+       ma AS max_value, coalesce(rg, 0) AS regions
+FROM catalogo LEFT JOIN per ON per.dataset_id = external_id WHERE deleted_at IS NULL
+"""
+
+QUALITY_SCORE_BY_DATASET_SQL = _RECORDS + """
+SELECT dataset_id, count(*) AS records,
+       avg(CASE WHEN quality_flag IN ('good', 'verified') THEN 1.0 ELSE 0.0 END) AS verified_share,
+       count(DISTINCT CAST(period_start AS DATE)) AS days,
+       count(*) / count(DISTINCT CAST(period_start AS DATE)) AS per_day
+FROM rec GROUP BY 1
+"""
+
+QUALITY_ORPHAN_RECORDS_SQL = """
+SELECT dataset_id, count(*) AS records, min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch
+FROM registros_fonte
+WHERE dataset_id NOT IN (SELECT external_id FROM catalogo WHERE deleted_at IS NULL)
+GROUP BY 1
+"""
+
+INGEST_PLAN_UPDATES_SQL = """
+WITH s AS (SELECT dataset_id, max(fetched_at) AS updated_at FROM registros_fonte GROUP BY 1),
+c AS (SELECT external_id, last_updated FROM catalogo WHERE deleted_at IS NULL),
+j AS (SELECT s.dataset_id, updated_at, c.last_updated, c.external_id IS NOT NULL AS known
+      FROM s LEFT JOIN c ON c.external_id = s.dataset_id),
+a AS (SELECT *, CASE WHEN NOT known THEN 'create'
+                     WHEN last_updated IS NULL OR updated_at > last_updated THEN 'update' END AS action,
+             dataset_id IN ('carga_energia', 'cmo_pld', 'bandeiras_tarifarias') AS crit FROM j)
+SELECT dataset_id, action,
+       CASE WHEN crit THEN 'critical' WHEN action = 'create' THEN 'high' ELSE 'normal' END AS priority,
+       CASE WHEN crit THEN 0 WHEN action = 'create' THEN 1 ELSE 2 END AS rank, updated_at, last_updated
+FROM a WHERE action IS NOT NULL
+"""
+
+INGEST_UPDATE_CATALOG_SQL = _RECORDS + """,
+per AS (SELECT dataset_id, count(*) AS n, min(period_start) AS fp, max(period_start) AS lp,
+               max(fetched_at) AS lf,
+               count(*) FILTER (WHERE fetched_at > (SELECT as_of FROM t) - INTERVAL 1 HOUR
+                                  AND fetched_at <= (SELECT as_of FROM t)) AS recent
+        FROM rec GROUP BY 1)
+SELECT external_id, coalesce(n, 0) AS row_count, fp AS first_period, lp AS last_period,
+       CASE WHEN last_updated IS NULL THEN lf WHEN lf IS NULL THEN last_updated ELSE greatest(last_updated, lf) END
+         AS last_updated,
+       coalesce(recent, 0) AS recent_rows
+FROM catalogo LEFT JOIN per ON per.dataset_id = external_id
+"""
+
 
 def stored_records_view(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored long records, in the record table's columns, without writing."""

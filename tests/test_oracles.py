@@ -28,6 +28,15 @@ CASES = [
     (market.exchange_utilisation, market.EXCHANGE_UTILISATION_SQL),
 ]
 CASES += [(getattr(m, name), getattr(m, const)) for m, name, const in [
+    (load, "load_summary", "LOAD_SUMMARY_SQL"),
+    (load, "region_share", "REGION_SHARE_SQL"),
+    (load, "compare_regions", "COMPARE_REGIONS_SQL"),
+    (load, "day_hour_heatmap", "DAY_HOUR_HEATMAP_SQL"),
+    (load, "daily_load_price", "DAILY_LOAD_PRICE_SQL"),
+    (load, "load_by_region_last_days", "LOAD_BY_REGION_LAST_DAYS_SQL"),
+    (load, "encode_subsystem", "ENCODE_SUBSYSTEM_SQL"),
+    (load, "load_price_temperature_correlation", "LOAD_PRICE_TEMPERATURE_CORRELATION_SQL"),
+    (load, "resample_load", "RESAMPLE_LOAD_SQL"),
     (operations, "health_report", "HEALTH_REPORT_SQL"),
     (operations, "status_changes", "STATUS_CHANGES_SQL"),
     (operations, "alert_groups", "ALERT_GROUPS_SQL"),
@@ -49,6 +58,19 @@ CASES += [(getattr(m, name), getattr(m, const)) for m, name, const in [
     (market, "quality_duplicate_keys", "QUALITY_DUPLICATE_KEYS_SQL"),
     (market, "import_first_numeric", "IMPORT_FIRST_NUMERIC_SQL"),
     (records, "ingest_quarantine", "INGEST_QUARANTINE_SQL"),
+    (records, "critical_dataset_staleness", "CRITICAL_DATASET_STALENESS_SQL"),
+    (records, "ingestion_age", "INGESTION_AGE_SQL"),
+    (records, "due_updates", "DUE_UPDATES_SQL"),
+    (records, "catalog_row_count_backfill", "CATALOG_ROW_COUNT_BACKFILL_SQL"),
+    (records, "latest_record_per_dataset", "LATEST_RECORD_PER_DATASET_SQL"),
+    (records, "records_in_range", "RECORDS_IN_RANGE_SQL"),
+    (records, "records_page", "RECORDS_PAGE_SQL"),
+    (records, "retention_purge", "RETENTION_PURGE_SQL"),
+    (records, "dataset_summary", "DATASET_SUMMARY_SQL"),
+    (records, "quality_score_by_dataset", "QUALITY_SCORE_BY_DATASET_SQL"),
+    (records, "quality_orphan_records", "QUALITY_ORPHAN_RECORDS_SQL"),
+    (records, "ingest_plan_updates", "INGEST_PLAN_UPDATES_SQL"),
+    (records, "ingest_update_catalog", "INGEST_UPDATE_CATALOG_SQL"),
     (records, "stored_records_view", "STORED_RECORDS_SQL"),
     (records, "dataset_status", "DATASET_STATUS_SQL"),
     (records, "ingest_batch_metrics", "INGEST_BATCH_METRICS_SQL"),
