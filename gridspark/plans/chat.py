@@ -74,6 +74,22 @@ FROM chat_mensagens WHERE role = 'assistant' AND tokens_used IS NOT NULL
 GROUP BY 1, 2
 """
 
+CHAT_INTENT_ROLLUP_SQL = "WITH tags AS (" + CHAT_QUESTION_TAGS_SQL + """),
+d AS (SELECT m.message_id, CAST(m.created_at AS DATE) AS day, t.intent, list_distinct(t.regions) AS rs
+      FROM tags t JOIN chat_mensagens m USING (message_id)),
+e AS (SELECT day, intent, unnest(CASE WHEN len(rs) = 0 THEN [NULL] ELSE rs END) AS region FROM d)
+SELECT day, intent, region, count(*) AS questions FROM e GROUP BY 1, 2, 3
+"""
+
+QUALITY_CHAT_LENGTH_SQL = """
+WITH m AS (SELECT message_id, role,
+                  CAST(length(regexp_replace(content, '^\\s+|\\s+$', '', 'g')) AS INTEGER) AS length
+           FROM chat_mensagens)
+SELECT message_id, role, length,
+       CASE WHEN length < 1 THEN 'empty' ELSE 'too_long' END AS problem
+FROM m WHERE length < 1 OR length > CASE WHEN role = 'user' THEN 2000 ELSE 5000 END
+"""
+
 
 def messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "chat_mensagens")

@@ -171,6 +171,66 @@ WITH r AS (
 SELECT * FROM r WHERE metric_name IS NOT NULL
 """
 
+STANDARDISE_PRICE_SQL = """
+SELECT id_subsistema AS subsystem, din_instante, val_cmoleve AS price_light, val_cmomedia AS price_medium,
+       val_cmopesada AS price_heavy, val_cmomediasemanal AS price_weekly, val_cmo AS price_hourly,
+       coalesce(val_cmoleve < 0 OR val_cmoleve > 1000, false) AS price_light_anomaly,
+       coalesce(val_cmomedia < 0 OR val_cmomedia > 1000, false) AS price_medium_anomaly,
+       coalesce(val_cmopesada < 0 OR val_cmopesada > 1000, false) AS price_heavy_anomaly,
+       coalesce(val_cmomediasemanal < 0 OR val_cmomediasemanal > 1000, false) AS price_weekly_anomaly,
+       coalesce(val_cmo < 0 OR val_cmo > 1000, false) AS price_hourly_anomaly, patamar
+FROM cmo_horario
+"""
+
+PRICE_SUMMARY_SQL = """
+WITH u AS (UNPIVOT cmo_horario ON val_cmoleve, val_cmomedia, val_cmopesada, val_cmomediasemanal, val_cmo
+           INTO NAME price_column VALUE v)
+SELECT price_column, count(v) AS n, avg(v) AS avg, max(v) AS max, min(v) AS min,
+       (SELECT count(DISTINCT id_subsistema) FROM cmo_horario) AS subsystems
+FROM u GROUP BY 1 HAVING count(v) > 0
+"""
+
+PRICE_HISTORY_30_DAYS_SQL = """
+SELECT CAST(din_instante AS DATE) AS day, avg(val_cmo) AS avg_price FROM cmo_horario
+GROUP BY 1 HAVING count(val_cmo) > 0 ORDER BY 1 DESC LIMIT 30
+"""
+
+TARIFF_IMPACT_SQL = "WITH t AS (" + STANDARDISE_TARIFF_SQL + """)
+SELECT month, level, surcharge, coalesce(surcharge, 0) AS cost,
+       sum(coalesce(surcharge, 0)) OVER (ORDER BY month ROWS UNBOUNDED PRECEDING) AS cumulative_cost
+FROM t
+"""
+
+QUALITY_SPLIT_PRICES_SQL = """
+WITH r AS (
+  SELECT *, list_filter([
+      CASE WHEN val_cmo IS NULL THEN 'price_null' END,
+      CASE WHEN val_cmoleve < 0 OR val_cmoleve > 10000 OR val_cmomedia < 0 OR val_cmomedia > 10000
+             OR val_cmopesada < 0 OR val_cmopesada > 10000 OR val_cmomediasemanal < 0
+             OR val_cmomediasemanal > 10000 OR val_cmo < 0 OR val_cmo > 10000 THEN 'price_range' END,
+      CASE WHEN patamar IS NULL OR patamar NOT IN ('leve', 'media', 'pesada') THEN 'patamar_enum' END],
+      lambda x: x IS NOT NULL) AS broken
+  FROM cmo_horario)
+SELECT id_subsistema, din_instante, val_cmo, patamar, len(broken) = 0 AS passed, broken FROM r
+"""
+
+QUALITY_EXCHANGE_RULES_SQL = """
+WITH r AS (
+  SELECT *, list_filter([
+      CASE WHEN subsistema_origem = subsistema_destino THEN 'same_endpoints' END,
+      CASE WHEN valor_mw IS NULL THEN 'flow_null' END,
+      CASE WHEN valor_mw < 0 THEN 'flow_negative' END,
+      CASE WHEN capacidade_maxima IS NULL THEN 'capacity_null' END], lambda x: x IS NOT NULL) AS broken
+  FROM intercambio)
+SELECT subsistema_origem, subsistema_destino, data_hora, valor_mw, len(broken) = 0 AS passed, broken FROM r
+"""
+
+STANDARDISE_GENERATION_SQL = _GENERATION + """
+SELECT codigo_usina, cod_unidade, tipo_usina, source, subsistema, data_hora, geracao_mw, capacidade_instalada,
+       disponibilidade, dat_ingestao
+FROM s
+"""
+
 
 def prices(spark, base_dir):
     return read_table(spark, base_dir, "cmo_horario")

@@ -117,6 +117,41 @@ SELECT window_start, window_start + INTERVAL 24 HOUR AS window_end, count(*) AS
 FROM s GROUP BY 1
 """
 
+ACTIVE_ALERT_ORDER_SQL = _EVALUATED + """,
+f AS (SELECT * FROM ev WHERE status <> 'ok'
+        AND recorded_at > (SELECT max(recorded_at) FROM metricas_sistema) - INTERVAL 30 MINUTE)
+SELECT row_number() OVER (ORDER BY CASE severity WHEN 'critical' THEN 0 WHEN 'high' THEN 1
+                                                 WHEN 'medium' THEN 2 ELSE 3 END,
+                                   recorded_at DESC, metric_id) AS rank,
+       metric_id, metric_name, source, severity, recorded_at
+FROM f
+"""
+
+MONITORING_RECOMMENDATIONS_SQL = """
+WITH l AS (SELECT metric_name, source, arg_max(struct_pack(id := metric_id, v := value), metric_id) AS r
+           FROM metricas_sistema GROUP BY 1, 2),
+x AS (SELECT CASE WHEN metric_name = 'data_freshness_hours' AND r.v > 24 THEN 'check_ingestion'
+                  WHEN metric_name = 'disk_usage_mb' AND r.v > 8000 THEN 'free_disk'
+                  WHEN metric_name = 'error_rate' AND r.v > 50 THEN 'investigate_errors'
+                  WHEN metric_name = 'api_response_time' AND r.v > 3000 THEN 'speed_up_api' END AS rule,
+             source, metric_name, r.v AS value, r.id AS metric_id FROM l)
+SELECT * FROM x WHERE rule IS NOT NULL
+"""
+
+RECENT_ERRORS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY created_at DESC, error_id DESC) AS INTEGER) AS rank,
+       error_id, error_type, severity, created_at
+FROM logs_erro ORDER BY created_at DESC, error_id DESC LIMIT 10
+"""
+
+LATE_READINGS_SQL = """
+WITH d AS (SELECT metric_name, (epoch_us(received_at) - epoch_us(recorded_at)) / 1e6 AS delay
+           FROM metricas_sistema)
+SELECT metric_name, count(*) FILTER (WHERE delay > 600) AS late, max(delay) FILTER (WHERE delay > 600) AS max_delay_s,
+       count(*) FILTER (WHERE delay > 600) / count(*) AS share
+FROM d GROUP BY 1 HAVING count(*) FILTER (WHERE delay > 600) > 0
+"""
+
 
 def readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "metricas_sistema")

@@ -44,6 +44,19 @@ CASES += [(getattr(m, name), getattr(m, const)) for m, name, const in [
     (operations, "monitoring_dashboard", "MONITORING_DASHBOARD_SQL"),
     (operations, "minute_metrics", "MINUTE_METRICS_SQL"),
     (chat, "chat_question_tags", "CHAT_QUESTION_TAGS_SQL"),
+    (chat, "chat_intent_rollup", "CHAT_INTENT_ROLLUP_SQL"),
+    (chat, "quality_chat_length", "QUALITY_CHAT_LENGTH_SQL"),
+    (operations, "active_alert_order", "ACTIVE_ALERT_ORDER_SQL"),
+    (operations, "monitoring_recommendations", "MONITORING_RECOMMENDATIONS_SQL"),
+    (operations, "recent_errors", "RECENT_ERRORS_SQL"),
+    (operations, "late_readings", "LATE_READINGS_SQL"),
+    (market, "standardise_price", "STANDARDISE_PRICE_SQL"),
+    (market, "price_summary", "PRICE_SUMMARY_SQL"),
+    (market, "price_history_30_days", "PRICE_HISTORY_30_DAYS_SQL"),
+    (market, "tariff_impact", "TARIFF_IMPACT_SQL"),
+    (market, "quality_split_prices", "QUALITY_SPLIT_PRICES_SQL"),
+    (market, "quality_exchange_rules", "QUALITY_EXCHANGE_RULES_SQL"),
+    (market, "standardise_generation", "STANDARDISE_GENERATION_SQL"),
     (chat, "chat_sanitise", "CHAT_SANITISE_SQL"),
     (chat, "chat_cost_rollup", "CHAT_COST_ROLLUP_SQL"),
     (market, "standardise_tariff", "STANDARDISE_TARIFF_SQL"),
