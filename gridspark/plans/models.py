@@ -46,6 +46,8 @@ def trained(spark: SparkSession, base_dir: str) -> str:
         return store
     split_rows(spark, base_dir).write.mode("overwrite").parquet(f"{store}/features")
     rows = spark.read.parquet(f"{store}/features")
+    if rows.filter(F.col("split") == "train").limit(1).count() == 0:
+        raise ValueError("no complete model rows (lags, rolling, temperature and price) to train on")
     models = MM.fit_all(rows.filter(F.col("split") == "train"))
     MM.save_models(models, f"{store}/models")
     preds = None
