@@ -231,6 +231,51 @@ SELECT codigo_usina, cod_unidade, tipo_usina, source, subsistema, data_hora, ger
 FROM s
 """
 
+PROFILE_LOAD_TABLE_SQL = """
+WITH base AS (SELECT count(*) AS rows, min(din_instante) AS min_time, max(din_instante) AS max_time
+              FROM carga_horaria),
+c AS (
+  SELECT 'cod_areacarga' AS column_name, count(*) FILTER (WHERE cod_areacarga IS NULL) AS nulls,
+         count(DISTINCT cod_areacarga) AS distinct_values FROM carga_horaria
+  UNION ALL SELECT 'id_subsistema', count(*) FILTER (WHERE id_subsistema IS NULL), count(DISTINCT id_subsistema)
+  FROM carga_horaria
+  UNION ALL SELECT 'nom_subsistema', count(*) FILTER (WHERE nom_subsistema IS NULL), count(DISTINCT nom_subsistema)
+  FROM carga_horaria
+  UNION ALL SELECT 'din_instante', count(*) FILTER (WHERE din_instante IS NULL), count(DISTINCT din_instante)
+  FROM carga_horaria
+  UNION ALL SELECT 'val_cargaenergiamwmed',
+         count(*) FILTER (WHERE val_cargaenergiamwmed IS NULL OR isnan(val_cargaenergiamwmed)),
+         count(DISTINCT val_cargaenergiamwmed) FILTER (WHERE NOT isnan(val_cargaenergiamwmed)) FROM carga_horaria
+  UNION ALL SELECT 'val_temperatura', count(*) FILTER (WHERE val_temperatura IS NULL OR isnan(val_temperatura)),
+         count(DISTINCT val_temperatura) FILTER (WHERE NOT isnan(val_temperatura)) FROM carga_horaria
+  UNION ALL SELECT 'dat_ingestao', count(*) FILTER (WHERE dat_ingestao IS NULL), count(DISTINCT dat_ingestao)
+  FROM carga_horaria)
+SELECT column_name, rows, nulls, 100.0 * nulls / rows AS missing_pct, distinct_values, min_time, max_time
+FROM c CROSS JOIN base
+"""
+
+SUBSYSTEM_RADAR_SQL = """
+WITH latest AS (
+  SELECT cod_areacarga, din_instante,
+         arg_max(struct_pack(v := val_cargaenergiamwmed, s := id_subsistema),
+                 struct_pack(d := dat_ingestao, hv := val_cargaenergiamwmed IS NOT NULL,
+                             v := val_cargaenergiamwmed)) AS r
+  FROM carga_horaria GROUP BY 1, 2),
+sl AS (SELECT upper(regexp_replace(r.s, '\\s', '', 'g')) AS subsystem, din_instante, sum(r.v) AS load
+       FROM latest WHERE r.v > 0 GROUP BY 1, 2),
+v AS (
+  SELECT subsystem, 'mean_load' AS indicator, avg(load) AS value FROM sl GROUP BY 1
+  UNION ALL SELECT id_subsistema, 'mean_price', avg(val_cmo) FROM cmo_horario GROUP BY 1
+  UNION ALL SELECT subsistema, 'mean_storage', avg(volume_util_pct) FROM reservatorios
+            WHERE volume_util_pct BETWEEN 0 AND 100 GROUP BY 1),
+f AS (SELECT * FROM v WHERE value IS NOT NULL)
+SELECT subsystem, indicator, value,
+       CASE WHEN max(value) OVER (PARTITION BY indicator) = min(value) OVER (PARTITION BY indicator) THEN 50.0
+            ELSE 100 * (value - min(value) OVER (PARTITION BY indicator))
+                 / (max(value) OVER (PARTITION BY indicator) - min(value) OVER (PARTITION BY indicator)) END AS scaled
+FROM f
+"""
+
 
 def prices(spark, base_dir):
     return read_table(spark, base_dir, "cmo_horario")

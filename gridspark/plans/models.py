@@ -16,12 +16,65 @@ from gridspark.functions.codes import day_period
 from gridspark.ml import features as MF
 from gridspark.ml import models as MM
 from gridspark.operators.forecast import baseline_predictions
+from gridspark.plans import load
 from gridspark.plans.load import hourly_prices, series
 from gridspark.session import table_path
 from gridspark.sinks import path_exists
 
 MODEL_STORE_VERSION = "v1"
 
+_MODEL_ROWS_CTE = "WITH" + load.CLEAN_LOAD_CTE + """,
+f AS (SELECT subsystem, h, load, temperature,
+             lag(load, 1) OVER w AS lag_1, lag(load, 24) OVER w AS lag_24, lag(load, 168) OVER w AS lag_168,
+             avg(load) OVER (w ROWS 23 PRECEDING) AS mean_24, stddev_samp(load) OVER (w ROWS 23 PRECEDING) AS std_24,
+             avg(load) OVER (w ROWS 167 PRECEDING) AS mean_168,
+             stddev_samp(load) OVER (w ROWS 167 PRECEDING) AS std_168
+      FROM sl WINDOW w AS (PARTITION BY subsystem ORDER BY h)),
+j AS (SELECT f.*, c.val_cmo AS price FROM f
+      LEFT JOIN cmo_horario c ON c.id_subsistema = f.subsystem AND c.din_instante = f.h),
+lagged AS (SELECT * FROM j WHERE lag_1 IS NOT NULL AND lag_24 IS NOT NULL AND lag_168 IS NOT NULL
+             AND mean_24 IS NOT NULL AND std_24 IS NOT NULL AND mean_168 IS NOT NULL AND std_168 IS NOT NULL),
+complete AS (SELECT * FROM lagged WHERE temperature IS NOT NULL AND price IS NOT NULL)"""
+
+TRAINING_SET_SQL = _MODEL_ROWS_CTE + """,
+x AS (SELECT *, load / CASE subsystem WHEN 'SE' THEN 50000.0 WHEN 'S' THEN 20000.0 WHEN 'NE' THEN 15000.0
+                                      WHEN 'N' THEN 5000.0 ELSE 30000.0 END AS stress FROM complete)
+SELECT subsystem, h, load, hour(h) AS hour, isodow(h) - 1 AS day_of_week, month(h) AS month,
+       quarter(h) AS quarter, isodow(h) >= 6 AS is_weekend, hour(h) BETWEEN 18 AND 21 AS is_peak_hour,
+       temperature, price, lag_1, lag_24, lag_168, mean_24, std_24, mean_168, std_168, stress,
+       CASE WHEN stress > 0 AND stress <= 0.6 THEN 'baixa' WHEN stress > 0.6 AND stress <= 0.8 THEN 'normal'
+            WHEN stress > 0.8 AND stress <= 0.9 THEN 'atencao' WHEN stress > 0.9 AND stress <= 1.0 THEN 'critica'
+            WHEN stress > 1.0 AND stress <= 2.0 THEN 'emergencia' END AS criticality,
+       load / (price + 1) AS efficiency
+FROM x
+"""
+
+MEDIAN_IMPUTE_SQL = _MODEL_ROWS_CTE + """,
+s AS (SELECT *, row_number() OVER (PARTITION BY subsystem ORDER BY h) <=
+                floor(0.8 * count(*) OVER (PARTITION BY subsystem)) AS is_train FROM lagged),
+m AS (SELECT median(temperature) FILTER (WHERE is_train) AS mt, median(price) FILTER (WHERE is_train) AS mp FROM s)
+SELECT subsystem, h, coalesce(temperature, mt) AS temperature, coalesce(price, mp) AS price,
+       list_filter([CASE WHEN temperature IS NULL THEN 'temperature' END,
+                    CASE WHEN price IS NULL THEN 'price' END], lambda x: x IS NOT NULL) AS imputed
+FROM s CROSS JOIN m
+"""
+
+SCALE_FEATURES_SQL = _MODEL_ROWS_CTE + """,
+s AS (SELECT *, CASE WHEN row_number() OVER (PARTITION BY subsystem ORDER BY h) <=
+                     floor(0.8 * count(*) OVER (PARTITION BY subsystem)) THEN 'train' ELSE 'test' END AS split
+      FROM complete),
+v AS (SELECT subsystem, h, split, CAST(hour(h) AS DOUBLE) AS hour, CAST(isodow(h) - 1 AS DOUBLE) AS day_of_week,
+             CAST(month(h) AS DOUBLE) AS month, CAST(quarter(h) AS DOUBLE) AS quarter,
+             CAST(isodow(h) >= 6 AS DOUBLE) AS is_weekend, CAST(hour(h) BETWEEN 18 AND 21 AS DOUBLE) AS is_peak_hour,
+             temperature, price, lag_1, lag_24, lag_168, mean_24, std_24, mean_168, std_168 FROM s),
+u AS (UNPIVOT v ON hour, day_of_week, month, quarter, is_weekend, is_peak_hour, temperature, price, lag_1, lag_24,
+      lag_168, mean_24, std_24, mean_168, std_168 INTO NAME feature VALUE value),
+st AS (SELECT feature, avg(value) FILTER (WHERE split = 'train') AS m,
+              stddev_pop(value) FILTER (WHERE split = 'train') AS sd FROM u GROUP BY 1)
+SELECT subsystem, h, feature, split, value, CASE WHEN sd = 0 THEN 0.0 ELSE (value - m) / sd END AS scaled
+FROM u JOIN st USING (feature)
+"""
+
 
 def model_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return MF.model_rows(series(spark, base_dir), hourly_prices(spark, base_dir))

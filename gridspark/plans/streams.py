@@ -11,6 +11,32 @@ from gridspark.sinks import append_new_keys
 from gridspark.sources.tables import read_table
 from gridspark.streaming import jobs
 
+MERGE_LOAD_CORRECTIONS_SQL = """
+WITH l AS (SELECT DISTINCT cod_areacarga, din_instante, dat_ingestao, val_cargaenergiamwmed FROM carga_horaria)
+SELECT cod_areacarga, din_instante,
+       arg_max(struct_pack(v := val_cargaenergiamwmed),
+               struct_pack(d := dat_ingestao, hv := val_cargaenergiamwmed IS NOT NULL,
+                           v := val_cargaenergiamwmed)).v AS val_cargaenergiamwmed,
+       max(dat_ingestao) AS dat_ingestao, CAST(count(*) AS INTEGER) AS versions
+FROM l GROUP BY 1, 2
+"""
+
+STREAM_GENERATION_HOURLY_SQL = """
+WITH g AS (SELECT DISTINCT * FROM geracao_usina WHERE NOT (dat_ingestao > data_hora + INTERVAL 24 HOUR)),
+s AS (SELECT *, coalesce(translate(lower(trim(fonte_geracao)), 'áàâãäéèêëíìîïóòôõöúùûüç',
+                                   'aaaaaeeeeiiiiooooouuuuc'), 'unknown') AS source FROM g)
+SELECT subsistema, source, data_hora, count(DISTINCT cod_unidade) AS units, sum(geracao_mw) AS generation
+FROM s GROUP BY 1, 2, 3
+"""
+
+STREAM_FRESHNESS_ALERTS_SQL = """
+WITH o AS (SELECT dataset_id, fetched_at,
+                  lag(fetched_at) OVER (PARTITION BY dataset_id ORDER BY fetched_at) AS prev
+           FROM registros_fonte)
+SELECT dataset_id, prev AS silent_since, prev + INTERVAL 24 HOUR AS alert_at, fetched_at AS resumed_at
+FROM o WHERE fetched_at - prev > INTERVAL 24 HOUR
+"""
+
 
 def merge_load_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge landed load rows into the stored current-state table.

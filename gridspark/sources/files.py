@@ -3,8 +3,8 @@
 Formats: delimited text (``;`` with header, the grid operator's layout),
 JSON (a list of records or a ``{"data": [...]}`` envelope), XML (children
 of the root as rows) and zip archives of CSV/JSON members.  Delimited files
-are decoded as UTF-8 unless they contain bytes that are not UTF-8; those are
-read as Latin-1 (the choice is made per file).
+are decoded as UTF-8 unless they contain byte sequences that are not valid
+UTF-8; those are read as Latin-1 (the choice is made per file).
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ LOAD_FILE_SCHEMA = ("id_subsistema string, nom_subsistema string, din_instante s
 CANONICAL = ["id_subsistema", "nom_subsistema", "din_instante", "val_cargaenergiamwmed",
              "source_file", "format"]
 TIME_FORMATS = ("yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd", "dd/MM/yyyy HH:mm")
-REPLACEMENT_CHAR = "�"
 
 
 def canonical(df: DataFrame, fmt: str) -> DataFrame:
@@ -37,20 +36,20 @@ def canonical(df: DataFrame, fmt: str) -> DataFrame:
         F.col("source_file"), F.lit(fmt).alias("format"))
 
 
-def latin1_files(spark: SparkSession, paths: list[str]) -> list[str]:
-    """Files whose bytes are not valid UTF-8 (decoding shows U+FFFD)."""
+def latin1_files(spark: SparkSession, paths: list[str]) -> set[str]:
+    """Files holding bytes that are not valid UTF-8, as normalised paths."""
     probe = (spark.read.text(paths).select(F.input_file_name().alias("f"), "value")
-             .filter(F.col("value").contains(REPLACEMENT_CHAR)).select("f").distinct())
-    return [r.f for r in probe.collect()]  # file names only: one per landed file
+             .filter(~F.is_valid_utf8("value")).select("f").distinct())
+    return {_norm(r.f) for r in probe.collect()}  # file names only: one per landed file
 
 
 def read_delimited(spark: SparkSession, paths: list[str], sep: str = ";") -> DataFrame:
     if not paths:
         return spark.createDataFrame([], LOAD_FILE_SCHEMA + ", source_file string")
-    odd = set(latin1_files(spark, paths))
+    odd = latin1_files(spark, paths)
     parts = []
-    for encoding, group in (("UTF-8", [p for p in paths if _uri(p) not in odd]),
-                            ("ISO-8859-1", [p for p in paths if _uri(p) in odd])):
+    for encoding, group in (("UTF-8", [p for p in paths if _norm(p) not in odd]),
+                            ("ISO-8859-1", [p for p in paths if _norm(p) in odd])):
         if group:
             parts.append(spark.read.schema(LOAD_FILE_SCHEMA).option("header", True)
                          .option("sep", sep).option("encoding", encoding)
@@ -62,8 +61,12 @@ def read_delimited(spark: SparkSession, paths: list[str], sep: str = ";") -> Dat
     return out
 
 
-def _uri(path: str) -> str:
-    return path if "://" in path else "file://" + path
+def _norm(path: str) -> str:
+    """Path without a local-file scheme, so listings and task file names compare equal."""
+    from urllib.parse import unquote
+    if path.startswith("file:"):
+        path = "/" + path[len("file:"):].lstrip("/")
+    return unquote(path)
 
 
 def read_json(spark: SparkSession, paths: list[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from gridspark.plans import chat, load, market, operations, records
+from gridspark.plans import chat, load, market, models, operations, records, streams
 from tests.conftest import compare_with_sql, data_dir
 
 CASES = [
@@ -28,6 +28,15 @@ CASES = [
     (market.exchange_utilisation, market.EXCHANGE_UTILISATION_SQL),
 ]
 CASES += [(getattr(m, name), getattr(m, const)) for m, name, const in [
+    (streams, "merge_load_corrections", "MERGE_LOAD_CORRECTIONS_SQL"),
+    (streams, "stream_generation_hourly", "STREAM_GENERATION_HOURLY_SQL"),
+    (streams, "stream_freshness_alerts", "STREAM_FRESHNESS_ALERTS_SQL"),
+    (streams, "stream_load_current_state", "MERGE_LOAD_CORRECTIONS_SQL"),
+    (market, "profile_load_table", "PROFILE_LOAD_TABLE_SQL"),
+    (market, "subsystem_radar", "SUBSYSTEM_RADAR_SQL"),
+    (models, "training_set", "TRAINING_SET_SQL"),
+    (models, "median_impute", "MEDIAN_IMPUTE_SQL"),
+    (models, "scale_features", "SCALE_FEATURES_SQL"),
     (load, "load_summary", "LOAD_SUMMARY_SQL"),
     (load, "region_share", "REGION_SHARE_SQL"),
     (load, "compare_regions", "COMPARE_REGIONS_SQL"),
