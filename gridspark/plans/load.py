@@ -230,6 +230,52 @@ SELECT cal.subsystem, cal.freq, cal.label, coalesce(st.n, 0) AS n, st.mean, st.m
 FROM cal LEFT JOIN st USING (subsystem, freq, label)
 """
 
+ANALYSIS_FINDINGS_SQL = "WITH" + CLEAN_LOAD_CTE + """,
+s AS (SELECT *, row_number() OVER (PARTITION BY subsystem ORDER BY h) - 1 AS i FROM sl),
+t AS (SELECT subsystem, count(load) AS n, avg(load) AS avg, max(load) AS max,
+             100 * stddev_samp(load) / avg(load) AS cv_pct,
+             CASE WHEN count(*) >= 2 THEN regr_slope(load, i) END AS slope FROM s GROUP BY 1),
+hp AS (SELECT subsystem, hour(h) AS hour, avg(load) AS m FROM sl
+       WHERE subsystem IN (SELECT subsystem FROM sl GROUP BY 1 HAVING count(*) > 24) GROUP BY 1, 2),
+p AS (SELECT subsystem, arg_max(hour, struct_pack(m := m, nh := -hour)) AS peak_hour,
+             arg_min(hour, struct_pack(m := m, h := hour)) AS valley_hour, max(m) / min(m) AS ratio
+      FROM hp GROUP BY 1),
+st AS (SELECT subsystem, avg(load) AS mu, stddev_pop(load) AS sd FROM sl GROUP BY 1),
+a AS (SELECT sl.subsystem, count(*) AS anomalies FROM sl JOIN st USING (subsystem)
+      WHERE sd > 0 AND abs((load - mu) / sd) > 3 GROUP BY 1),
+j AS (SELECT t.*, p.peak_hour, p.valley_hour, p.ratio, a.anomalies, least(t.n / 100.0, 1.0) AS confidence
+      FROM t LEFT JOIN p USING (subsystem) LEFT JOIN a USING (subsystem)),
+f AS (
+  SELECT subsystem, 'trend_up' AS finding, slope AS value, confidence FROM j WHERE slope > 0
+  UNION ALL SELECT subsystem, 'trend_down', slope, confidence FROM j WHERE slope <= 0
+  UNION ALL SELECT subsystem, 'peak_hour', peak_hour, confidence FROM j WHERE peak_hour IS NOT NULL
+  UNION ALL SELECT subsystem, 'valley_hour', valley_hour, confidence FROM j WHERE valley_hour IS NOT NULL
+  UNION ALL SELECT subsystem, 'anomalies', anomalies, confidence FROM j WHERE anomalies > 0
+  UNION ALL SELECT subsystem, 'high_variability', cv_pct, confidence FROM j WHERE cv_pct > 20
+  UNION ALL SELECT subsystem, 'strong_daily_cycle', ratio, confidence FROM j WHERE ratio > 1.5
+  UNION ALL SELECT subsystem, 'high_peaks', max / avg, confidence FROM j WHERE max > 1.3 * avg)
+SELECT subsystem, finding, CAST(value AS DOUBLE) AS value, confidence FROM f
+"""
+
+ANALYSE_DATASET_SQL = ANALYSIS_FINDINGS_SQL.replace(
+    "SELECT subsystem, finding, CAST(value AS DOUBLE) AS value, confidence FROM f", """,
+k AS (SELECT count(load) AS n, count(DISTINCT subsystem) AS subsystems FROM sl),
+m AS (SELECT subsystem, avg(load) AS mean FROM sl GROUP BY 1),
+d AS (SELECT (max(mean) / min(mean) - 1) * 100 AS disparity_pct FROM m),
+pr AS (SELECT a.subsystem AS sa, b.subsystem AS sb, count(*) AS n, corr(a.load, b.load) AS r,
+              var_pop(a.load) AS vx, var_pop(b.load) AS vy
+       FROM sl a JOIN sl b ON a.h = b.h AND a.subsystem < b.subsystem GROUP BY 1, 2),
+g AS (
+  SELECT 'ALL' AS subsystem, 'high_disparity' AS finding, disparity_pct AS value FROM d
+  WHERE disparity_pct / 100 > 0.5
+  UNION ALL
+  SELECT 'ALL', 'strong_correlation_' || sa || '_' || sb, r FROM pr
+  WHERE n >= 2 AND vx > 0 AND vy > 0 AND abs(r) > 0.8)
+SELECT subsystem, finding, CAST(value AS DOUBLE) AS value, confidence FROM f
+UNION ALL
+SELECT g.subsystem, g.finding, g.value, least(k.n / (100.0 * k.subsystems), 1.0) FROM g, k WHERE k.subsystems > 1
+""")
+
 
 def clean_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return load.standardise_load(read_table(spark, base_dir, "carga_horaria"))

@@ -153,6 +153,9 @@ FROM d GROUP BY 1 HAVING count(*) FILTER (WHERE delay > 600) > 0
 """
 
 
+SERVICE_SUMMARY_SQL = R.SERVICE_SUMMARY_SQL
+
+
 def readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "metricas_sistema")
 

@@ -226,6 +226,28 @@ SELECT external_id, coalesce(n, 0) AS row_count, fp AS first_period, lp AS last_
 FROM catalogo LEFT JOIN per ON per.dataset_id = external_id
 """
 
+EXPORT_DATASET_BUNDLE_SQL = _RECORDS + """
+SELECT dataset_id, 'csv' AS format, count(*) AS rows FROM rec GROUP BY 1
+UNION ALL SELECT dataset_id, 'json', count(*) FROM rec GROUP BY 1
+"""
+
+SERVICE_SUMMARY_SQL = _RECORDS + """,
+won AS (SELECT r.record_id AS record_id FROM w),
+b AS (SELECT p.batch_id, count(won.record_id) AS stored, count(*) FILTER (WHERE reason IS NOT NULL) AS rejected,
+             max(p.fetched_at) AS last_fetch
+      FROM p LEFT JOIN won ON won.record_id = p.record_id GROUP BY 1),
+bs AS (SELECT CASE WHEN rejected = 0 THEN 'success' WHEN stored > 0 THEN 'partial' ELSE 'failed' END AS st
+       FROM b, t WHERE last_fetch > as_of - INTERVAL 1 HOUR AND last_fetch <= as_of),
+c AS (SELECT avg(CAST(details->>'response_ms' AS DOUBLE)) AS chat_ms FROM metricas_sistema, t
+      WHERE metric_name = 'chat_request' AND recorded_at > as_of - INTERVAL 1 HOUR AND recorded_at <= as_of)
+SELECT (SELECT count(*) FROM bs) AS total, (SELECT count(*) FILTER (WHERE st = 'success') FROM bs) AS success,
+       (SELECT count(*) FILTER (WHERE st = 'failed') FROM bs) AS errors,
+       (SELECT count(*) FILTER (WHERE st <> 'success' AND st <> 'failed') FROM bs) AS pending,
+       (SELECT count(*) FROM rec, t WHERE fetched_at > as_of - INTERVAL 24 HOUR AND fetched_at <= as_of)
+         AS stored_last_24h,
+       (SELECT count(*) FROM rec) AS stored_total, (SELECT chat_ms FROM c) AS chat_ms
+"""
+
 
 def stored_records_view(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored long records, in the record table's columns, without writing."""

@@ -29,6 +29,10 @@ CASES = [
 ]
 CASES += [(getattr(m, name), getattr(m, const)) for m, name, const in [
     (streams, "merge_load_corrections", "MERGE_LOAD_CORRECTIONS_SQL"),
+    (load, "analysis_findings", "ANALYSIS_FINDINGS_SQL"),
+    (load, "analyse_dataset", "ANALYSE_DATASET_SQL"),
+    (records, "export_dataset_bundle", "EXPORT_DATASET_BUNDLE_SQL"),
+    (operations, "service_summary", "SERVICE_SUMMARY_SQL"),
     (streams, "stream_generation_hourly", "STREAM_GENERATION_HOURLY_SQL"),
     (streams, "stream_freshness_alerts", "STREAM_FRESHNESS_ALERTS_SQL"),
     (streams, "stream_load_current_state", "MERGE_LOAD_CORRECTIONS_SQL"),
