@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridspark.functions.params import as_of_column
 from gridspark.operators import analysis, forecast, load, timeseries
-from gridspark.session import table_path
+from gridspark.session import ensure_checkpoint_dir, table_path
 from gridspark.sources.tables import read_table
 
 DAILY_LOAD_BY_SUBSYSTEM_SQL = """
@@ -281,9 +281,18 @@ def clean_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return load.standardise_load(read_table(spark, base_dir, "carga_horaria"))
 
 
-def series(spark: SparkSession, base_dir: str) -> DataFrame:
-    """SL(s, h) with mean temperature, from the clean load."""
-    return load.subsystem_load(clean_load(spark, base_dir))
+def series(spark: SparkSession, base_dir: str, reused: bool = False) -> DataFrame:
+    """SL(s, h) with mean temperature, from the clean load.
+
+    ``reused``: the caller reads SL many times (joins, scalar defaults);
+    SL is then checkpointed once to the shared checkpoint folder, so each
+    read scans that small table instead of re-cleaning the raw rows.
+    """
+    sl = load.subsystem_load(clean_load(spark, base_dir))
+    if reused:
+        ensure_checkpoint_dir(spark)
+        sl = sl.checkpoint()
+    return sl
 
 
 def hourly_prices(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -393,7 +402,7 @@ def local_anomalies(spark: SparkSession, base_dir: str, threshold: float = 20.0)
 
 
 def period_over_period(spark: SparkSession, base_dir: str, days: int = 7, as_of=None) -> DataFrame:
-    return timeseries.period_over_period(series(spark, base_dir), hourly_prices(spark, base_dir),
+    return timeseries.period_over_period(series(spark, base_dir, reused=True), hourly_prices(spark, base_dir),
                                          days, as_of)
 
 
@@ -406,7 +415,7 @@ def trend_and_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def analysis_findings(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analysis.analysis_findings(series(spark, base_dir))
+    return analysis.analysis_findings(series(spark, base_dir, reused=True))
 
 
 def analyse_dataset(spark: SparkSession, base_dir: str, dataset: str = "carga_energia",
@@ -414,7 +423,7 @@ def analyse_dataset(spark: SparkSession, base_dir: str, dataset: str = "carga_en
     """Analyse a named dataset over a time range and regions; only load is analysable."""
     if dataset != "carga_energia":
         raise ValueError(f"dataset {dataset!r} cannot be analysed; only carga_energia")
-    return analysis.analyse_load(series(spark, base_dir), start, end, regions)
+    return analysis.analyse_load(series(spark, base_dir, reused=True), start, end, regions)
 
 
 def forecast_linear(spark: SparkSession, base_dir: str, periods: int = 24) -> DataFrame:

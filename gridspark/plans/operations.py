@@ -231,26 +231,40 @@ def recent_errors(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
 
 
 def service_summary(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
-    """Last-hour ingestion batches by outcome, stored records and mean chat request time."""
+    """Last-hour ingestion batches by outcome, stored records and mean chat request time.
+
+    Each part is a small aggregate emitted as (name, value) rows; one final
+    aggregate turns them into the single summary row.
+    """
+    from gridspark.operators import ingest
     landed = R.landed(spark, base_dir)
     anchor = as_of_column(as_of, landed, "fetched_at")
     parsed = R.parsed(spark, base_dir)
-    stored = R.stored(spark, base_dir)
-    from gridspark.operators import ingest
+    stored = ingest.stored_records(parsed)
     batches = ingest.batch_metrics(parsed, stored)
     hour_ago = anchor - F.expr("INTERVAL 1 HOUR")
-    last = batches.filter((F.col("last_fetch") > hour_ago) & (F.col("last_fetch") <= anchor))
-    b = last.agg(F.count("*").alias("total"),
-                 F.count_if(F.col("status") == "success").alias("success"),
-                 F.count_if(F.col("status") == "failed").alias("errors"))
+    recent = (F.col("last_fetch") > hour_ago) & (F.col("last_fetch") <= anchor)
     day = (F.col("fetched_at") > anchor - F.expr("INTERVAL 24 HOURS")) & (F.col("fetched_at") <= anchor)
-    s = stored.agg(F.count_if(day).alias("stored_last_24h"), F.count("*").alias("stored_total"))
-    r = readings(spark, base_dir)
-    chat = r.filter((F.col("metric_name") == "chat_request") & (F.col("recorded_at") > hour_ago)
-                    & (F.col("recorded_at") <= anchor))
-    c = chat.agg(F.avg(monitoring.chat_response_ms(chat)).alias("chat_ms"))
-    return (b.select("total", "success", "errors",
-                     (F.col("total") - F.col("success") - F.col("errors")).alias("pending"),
-                     s.select("stored_last_24h").scalar().alias("stored_last_24h"),
-                     s.select("stored_total").scalar().alias("stored_total"),
-                     c.select("chat_ms").scalar().alias("chat_ms")))
+    parts = [
+        batches.agg(F.count_if(recent).alias("total"),
+                    F.count_if(recent & (F.col("status") == "success")).alias("success"),
+                    F.count_if(recent & (F.col("status") == "failed")).alias("errors")),
+        stored.agg(F.count_if(day).alias("stored_last_24h"), F.count("*").alias("stored_total")),
+    ]
+    chat = readings(spark, base_dir).filter(
+        (F.col("metric_name") == "chat_request") & (F.col("recorded_at") > hour_ago)
+        & (F.col("recorded_at") <= anchor))
+    parts.append(chat.agg(F.avg(monitoring.chat_response_ms(chat)).alias("chat_ms")))
+    longs = None
+    for p in parts:
+        rows = p.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("k"), F.col(c).cast("double").alias("v")) for c in p.columns])).alias("kv"))
+        longs = rows if longs is None else longs.unionByName(rows)
+    pick = {c: F.max(F.when(F.col("kv.k") == c, F.col("kv.v")))
+            for c in ["total", "success", "errors", "stored_last_24h", "stored_total", "chat_ms"]}
+    out = longs.agg(*[v.alias(k) for k, v in pick.items()])
+    counts = ["total", "success", "errors", "stored_last_24h", "stored_total"]
+    out = out.withColumns({c: F.col(c).cast("long") for c in counts})
+    return out.select("total", "success", "errors",
+                      (F.col("total") - F.col("success") - F.col("errors")).alias("pending"),
+                      "stored_last_24h", "stored_total", "chat_ms")
