@@ -87,14 +87,29 @@ def score_runs(runs: DataFrame) -> DataFrame:
 
 
 def status_changes(evaluated: DataFrame) -> DataFrame:
-    """Degraded (ok -> not ok) and recovered (not ok -> ok) against the previous reading."""
-    w = Window.partitionBy("metric_name", "source").orderBy("recorded_at", "metric_id")
-    s = evaluated.withColumn("previous_status", F.lag("status").over(w))
-    change = (F.when((F.col("previous_status") == "ok") & (F.col("status") != "ok"), "degraded")
-              .when((F.col("previous_status") != "ok") & (F.col("status") == "ok"), "recovered"))
-    return (s.withColumn("change", change).filter(F.col("change").isNotNull())
-            .select("metric_id", "metric_name", "source", "recorded_at", "previous_status",
-                    "status", "change"))
+    """Degraded (ok -> not ok) and recovered (not ok -> ok) against the previous reading.
+
+    A check may hold a large share of all readings, so readings are ordered
+    inside (check, day) buckets only; the first reading of a bucket takes
+    the last status of the check's previous non-empty bucket, found over the
+    (few) bucket rows of the check.
+    """
+    key = ["metric_name", "source"]
+    order = ["recorded_at", "metric_id"]
+    e = evaluated.select(*key, "metric_id", "recorded_at", "status",
+                         F.to_date("recorded_at").alias("bucket"))
+    in_bucket = Window.partitionBy(*key, "bucket").orderBy(*order)
+    e = e.withColumn("prev", F.lag("status").over(in_bucket))
+    last = e.groupBy(*key, "bucket").agg(
+        F.max_by("status", F.struct(*order)).alias("last_status"))
+    last = last.withColumn("carry", F.lag("last_status").over(Window.partitionBy(*key).orderBy("bucket")))
+    e = e.join(last.select(*key, "bucket", "carry"), [*key, "bucket"])
+    previous = F.coalesce(F.col("prev"), F.col("carry"))
+    change = (F.when((previous == "ok") & (F.col("status") != "ok"), "degraded")
+              .when((previous != "ok") & (F.col("status") == "ok"), "recovered"))
+    return (e.select("metric_id", *key, "recorded_at", previous.alias("previous_status"), "status",
+                     change.alias("change"))
+            .filter(F.col("change").isNotNull()))
 
 
 def alert_groups(evaluated: DataFrame) -> DataFrame:
