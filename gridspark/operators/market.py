@@ -149,6 +149,15 @@ def top_plants(std: DataFrame, n: int = 5) -> DataFrame:
                       "codigo_usina", "nom_usina", "total_mwh")
 
 
+def daily_capacity_factor(std: DataFrame) -> DataFrame:
+    """Capacity factor per (UTC day, subsystem, source) over unit hours with a reading."""
+    rows = std.filter(F.col("geracao_mw").isNotNull())
+    out = rows.groupBy(F.to_date("data_hora").alias("day"), "subsistema", "source").agg(
+        F.sum("geracao_mw").alias("energy"), F.sum("capacidade_instalada").alias("capacity_hours"),
+        F.countDistinct("cod_unidade").alias("units"))
+    return out.withColumn("capacity_factor_pct", F.lit(100.0) * F.col("energy") / F.col("capacity_hours"))
+
+
 def hourly_generation(std: DataFrame) -> DataFrame:
     return std.groupBy("subsistema", "source", "data_hora").agg(
         F.countDistinct("cod_unidade").alias("units"), F.sum("geracao_mw").alias("generation"))

@@ -441,3 +441,8 @@ def forecast_exponential(spark: SparkSession, base_dir: str, periods: int = 24)
 def forecast_baseline_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecast.baseline_backtest(series(spark, base_dir))
 
+
+
+def forecast_method_comparison(spark: SparkSession, base_dir: str, horizon: int = 24) -> DataFrame:
+    """Linear, moving-average and exponential forecasts scored on each subsystem's last hours."""
+    return forecast.holdout_comparison(series(spark, base_dir, reused=True), horizon)

@@ -276,6 +276,13 @@ SELECT subsystem, indicator, value,
 FROM f
 """
 
+GENERATION_CAPACITY_DAILY_SQL = _GENERATION + """
+SELECT CAST(data_hora AS DATE) AS day, subsistema, source, sum(geracao_mw) AS energy,
+       sum(capacidade_instalada) AS capacity_hours, count(DISTINCT cod_unidade) AS units,
+       100 * sum(geracao_mw) / sum(capacidade_instalada) AS capacity_factor_pct
+FROM s WHERE geracao_mw IS NOT NULL GROUP BY 1, 2, 3
+"""
+
 
 def prices(spark, base_dir):
     return read_table(spark, base_dir, "cmo_horario")
@@ -336,6 +343,11 @@ def capacity_factor_by_plant(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.capacity_factor(generation(spark, base_dir))
 
 
+def generation_capacity_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily capacity factor per subsystem and energy source, to follow renewable output over time."""
+    return M.daily_capacity_factor(generation(spark, base_dir))
+
+
 def top_plants(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.top_plants(generation(spark, base_dir))
 

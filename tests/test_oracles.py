@@ -30,6 +30,7 @@ CASES = [
 CASES += [(getattr(m, name), getattr(m, const)) for m, name, const in [
     (streams, "merge_load_corrections", "MERGE_LOAD_CORRECTIONS_SQL"),
     (load, "analysis_findings", "ANALYSIS_FINDINGS_SQL"),
+    (market, "generation_capacity_daily", "GENERATION_CAPACITY_DAILY_SQL"),
     (load, "analyse_dataset", "ANALYSE_DATASET_SQL"),
     (records, "export_dataset_bundle", "EXPORT_DATASET_BUNDLE_SQL"),
     (operations, "service_summary", "SERVICE_SUMMARY_SQL"),

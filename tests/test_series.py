@@ -114,3 +114,16 @@ def test_analyse_dataset_rejects_other_datasets(spark, sf001):
 def test_analyse_dataset_single_region_has_no_regional_findings(spark, sf001):
     rows = load.analyse_dataset(spark, sf001, regions=["SE"]).collect()
     assert rows and all(r.subsystem == "SE" for r in rows)
+
+
+def test_forecast_method_comparison_linear(spark, sf001, sl_frame):
+    got = load.forecast_method_comparison(spark, sf001).toPandas().set_index(["subsystem", "method"])
+    for s, x in _by_subsystem(sl_frame).items():
+        hist, held = x[:-24], x[-24:]
+        i = np.arange(len(hist))
+        slope, intercept = np.polyfit(i, hist, 1)
+        pred = intercept + slope * (len(hist) - 1 + np.arange(1, 25))
+        row = got.loc[(s, "linear")]
+        assert row.n == 24 and np.isclose(row.mae, np.abs(held - pred).mean(), rtol=1e-7)
+        ma = hist[-min(7, len(hist) // 3):].mean()
+        assert np.isclose(got.loc[(s, "moving_average")].mae, np.abs(held - ma).mean(), rtol=1e-9)
