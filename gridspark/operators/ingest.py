@@ -24,8 +24,13 @@ MAPPED_DATASETS = ("carga_energia", "cmo_pld", "bandeiras_tarifarias")
 TIME_FORMATS = ("yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd", "dd/MM/yyyy HH:mm")
 
 
+# Payload fields read by the mapping (one JSON parse per record extracts them all).
+PAYLOAD_FIELDS = ["din_instante", "DatCompetencia", "val_cargaenergiamwmed", "val_cmomediasemanal",
+                  "val_cmo", "VlrAdicionalBandeira", "cod_areacarga", "nom_subsistema", "quality", "patamar"]
+
+
 def _field(name: str):
-    return F.get_json_object(F.col("payload"), f"$.{name}")
+    return F.col(f"f_{name}")
 
 
 def parse_time(text):
@@ -43,9 +48,11 @@ def parse_landed(landed: DataFrame) -> DataFrame:
                   .when(is_price, F.when(weekly.isNotNull() & (weekly != 0), _field("val_cmomediasemanal"))
                         .otherwise(_field("val_cmo")))
                   .when(is_tariff, _field("VlrAdicionalBandeira")))
-    parsed = landed.select(
+    fields = landed.select(
         "record_id", "batch_id", "dataset_id", "source_type", "fetched_at", "payload",
-        F.json_object_keys("payload").isNotNull().alias("json_ok"),
+        F.json_tuple("payload", *PAYLOAD_FIELDS).alias(*[f"f_{n}" for n in PAYLOAD_FIELDS]))
+    parsed = fields.select(
+        "*", F.json_object_keys("payload").isNotNull().alias("json_ok"),
         parse_time(time_text).alias("period_start"),
         parse_decimal(value_text).alias("value"))
     reason = (F.when(~F.col("json_ok"), "bad_json")
