@@ -67,8 +67,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def table_path(spark: SparkSession, job: str, source: str, name: str) -> str:
     """Folder of table ``name`` written by ``job`` for the input at ``source``.
 
-    Tables are kept apart per input location so that jobs run over different
-    inputs never mix their stored state.
+    Tables are kept apart per library version and input location, so jobs
+    run over different inputs (or by another version) never mix stored state.
     """
+    from gridspark import __version__
     tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
-    return f"{storage_root(spark)}/gridspark/{job}/{tag}/{name}"
+    return f"{storage_root(spark)}/gridspark-{__version__}/{job}/{tag}/{name}"
