@@ -118,3 +118,44 @@ def rule_list(*rules: tuple[str, Column]) -> Column:
     """Names of the broken rules, in the given order (empty when none)."""
     return F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]),
                     lambda x: x.isNotNull())
+
+
+# Bands and advice thresholds of the operating view.
+LOAD_BANDS = ((80000.0, "very_high"), (70000.0, "high"))
+PRICE_BANDS = ((300.0, "severe"), (200.0, "elevated"))
+STRESS_ADVICE, PRICE_ADVICE = 0.8, 200.0
+# Surcharge per 100 kWh by flag name (lower case) used where a flag has no value.
+TARIFF_VALUES = {"verde": 0.0, "amarela": 2.989, "vermelha_1": 6.5, "vermelha_2": 9.795}
+
+
+def load_band(load) -> Column:
+    """> 80,000 very_high; > 70,000 high; else normal."""
+    x = col(load)
+    return F.when(x > LOAD_BANDS[0][0], LOAD_BANDS[0][1]).when(x > LOAD_BANDS[1][0], LOAD_BANDS[1][1]) \
+        .otherwise("normal")
+
+
+def price_band(price) -> Column:
+    """> 300 severe; > 200 elevated; else normal."""
+    x = col(price)
+    return F.when(x > PRICE_BANDS[0][0], PRICE_BANDS[0][1]).when(x > PRICE_BANDS[1][0], PRICE_BANDS[1][1]) \
+        .otherwise("normal")
+
+
+def reservoir_label(level) -> Column:
+    """Stored volume: > 50 normal, 20..50 low, < 20 critical."""
+    x = col(level)
+    return F.when(x > 50, "normal").when(x >= 20, "low").when(x < 20, "critical")
+
+
+def gauge_band(value, maximum, low: float = 0.3, medium: float = 0.7) -> Column:
+    """Share of the maximum: <= 30 % low, <= 70 % medium, else high."""
+    share = col(value) / col(maximum)
+    return F.when(share <= low, "low").when(share <= medium, "medium").otherwise("high")
+
+
+def advice(stress, price, hour) -> Column:
+    """Advice codes that hold: high stress, high price, evening peak."""
+    return rule_list(("reduce_load", col(stress) > STRESS_ADVICE),
+                     ("red_flag_likely", col(price) > PRICE_ADVICE),
+                     ("peak_hours", col(hour).between(18, 21)))

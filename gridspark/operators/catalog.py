@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridspark.functions.codes import hours_between
+from gridspark.operators import filters as flt
 
 FREQUENCY_INTERVALS = {
     "hourly": "INTERVAL 1 HOUR",
@@ -18,7 +19,7 @@ SORTABLE = ("period_start", "value", "region")
 
 
 def live(catalog: DataFrame) -> DataFrame:
-    return catalog.filter(F.col("deleted_at").isNull())
+    return flt.not_deleted(catalog)
 
 
 def per_dataset(stored: DataFrame) -> DataFrame:
@@ -89,11 +90,8 @@ def records_in_range(stored: DataFrame, datasets, start, end, regions=None, pata
     """Stored records of the datasets with start <= period_start <= end, newest first."""
     if not datasets:
         raise ValueError("datasets is required")
-    r = stored.filter(F.col("dataset_id").isin(list(datasets))
-                      & F.col("period_start").between(F.lit(start).cast("timestamp"),
-                                                      F.lit(end).cast("timestamp")))
-    if regions:
-        r = r.filter(F.col("region").isin(list(regions)))
+    r = flt.time_range(flt.in_list(stored, "dataset_id", datasets), "period_start", start, end)
+    r = flt.in_list(r, "region", regions)
     if patamar is not None:
         r = r.filter((F.col("dataset_id") != "cmo_pld") | (F.col("patamar") == patamar))
     return (r.select("dataset_id", "period_start", "region", "metric_name", "value", "unit", "record_id")
