@@ -159,3 +159,19 @@ def advice(stress, price, hour) -> Column:
     return rule_list(("reduce_load", col(stress) > STRESS_ADVICE),
                      ("red_flag_likely", col(price) > PRICE_ADVICE),
                      ("peak_hours", col(hour).between(18, 21)))
+
+
+def region_name(code) -> Column:
+    """Subsystem name of a code (null for unknown codes)."""
+    pairs = []
+    for k, v in SUBSYSTEM_NAMES.items():
+        pairs += [F.lit(k), F.lit(v)]
+    return F.create_map(*pairs)[col(code)]
+
+
+def tariff_value(flag_key) -> Column:
+    """Surcharge per 100 kWh of a flag key (verde, amarela, vermelha_1, vermelha_2)."""
+    pairs = []
+    for k, v in TARIFF_VALUES.items():
+        pairs += [F.lit(k), F.lit(v)]
+    return F.create_map(*pairs)[F.lower(col(flag_key))]

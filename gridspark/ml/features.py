@@ -102,3 +102,12 @@ def standardise_columns(df: DataFrame, cols=CLUSTER_FEATURES, suffix: str = "_z"
     num = numeric(df, cols)
     stats = _moments(num, cols)
     return num.withColumns({c + suffix: _z(F.col(c), stats[c]["m"], stats[c]["s"]) for c in cols})
+
+
+def random_split(df: DataFrame, key: list[str], train_share: float = TRAIN_SHARE, seed: int = 42) -> DataFrame:
+    """split = train for rows whose seeded hash of the key falls in the first share of 100 buckets.
+
+    Stable across runs, partitionings and executor loss (no random state).
+    """
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in key], F.lit(seed)), F.lit(100))
+    return df.withColumn("split", F.when(bucket < int(round(train_share * 100)), "train").otherwise("test"))

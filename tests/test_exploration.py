@@ -95,3 +95,40 @@ def test_filters(spark):
     assert flt.like_any(df, "name", ["%geracao%"]).count() == 10
     with pytest.raises(ValueError):
         flt.quick_period(df, "t", "2w", as_of)
+
+
+def test_waterfall_ends_with_total(spark, sf001):
+    rows = exploration.generation_waterfall(spark, sf001).collect()
+    steps = sorted([r for r in rows if r.step is not None], key=lambda r: r.step)
+    total = [r for r in rows if r.source == "total"][0]
+    assert np.isclose(steps[-1].running_total, total.contribution)
+    assert all(a.contribution >= b.contribution for a, b in zip(steps, steps[1:]))
+    want = duck(sf001).execute("SELECT sum(coalesce(geracao_mw, 0)) FROM (SELECT DISTINCT * FROM geracao_usina)")
+    assert np.isclose(total.contribution, want.fetchone()[0])
+
+
+def test_error_rate_now_and_service_status(spark, sf001):
+    got = exploration.error_rate_now(spark, sf001).first()
+    want = _sql(sf001, """
+        WITH t AS (SELECT max(created_at) AS e FROM logs_erro)
+        SELECT count(*) FILTER (WHERE created_at > e - INTERVAL 24 HOUR),
+               count(*) FILTER (WHERE created_at > e - INTERVAL 1 HOUR),
+               count(*) FILTER (WHERE created_at > e - INTERVAL 24 HOUR AND lower(trim(severity)) = 'critical')
+        FROM logs_erro, t""")[0]
+    assert tuple(got) == tuple(want)
+    st = exploration.service_status(spark, sf001).first()
+    assert st.status == ("degraded" if st.failing_checks else "healthy") and st.checks == 30
+
+
+def test_efficiency_rank(spark, sf001):
+    rows = exploration.subsystem_efficiency_rank(spark, sf001).orderBy("rank").collect()
+    effs = [r.efficiency for r in rows]
+    assert all(a >= b for a, b in zip(effs, effs[1:])) and rows[0].rank == 1
+
+
+def test_random_split_is_stable(spark):
+    from gridspark.ml.features import random_split
+    df = spark.range(10000).withColumnRenamed("id", "k")
+    a = random_split(df, ["k"]).filter("split = 'train'").count()
+    b = random_split(df.repartition(7), ["k"]).filter("split = 'train'").count()
+    assert a == b and 7700 < a < 8300
