@@ -163,10 +163,10 @@ FROM rec WHERE dataset_id IN ('carga_energia', 'cmo_pld')
 """
 
 RECORDS_PAGE_SQL = _RECORDS + """,
-o AS (SELECT *, row_number() OVER (ORDER BY value DESC NULLS LAST, record_id) AS position,
+o AS (SELECT *, row_number() OVER (ORDER BY period_start DESC NULLS LAST, record_id) AS position,
              count(*) OVER () AS total FROM rec WHERE dataset_id = 'carga_energia')
-SELECT position, record_id, period_start, region, value, total, 2 * 25 < total AS has_next
-FROM o WHERE position BETWEEN 26 AND 50
+SELECT position, record_id, period_start, region, value, total, 1 * 20 < total AS has_next
+FROM o WHERE position BETWEEN 1 AND 20
 """
 
 RETENTION_PURGE_SQL = _RECORDS + """,
@@ -370,7 +370,7 @@ def records_in_range(spark: SparkSession, base_dir: str, datasets=("carga_energi
 
 
 def records_page(spark: SparkSession, base_dir: str, dataset_id: str = "carga_energia",
-                 page: int = 2, page_size: int = 25, sort: str = "value",
+                 page: int = 1, page_size: int = 20, sort: str = "period_start",
                  order: str = "desc") -> DataFrame:
     return C.records_page(stored(spark, base_dir), dataset_id, page, page_size, sort, order)
 

@@ -109,3 +109,14 @@ CASES += [(getattr(m, name), getattr(m, const)) for m, name, const in [
 def test_job_matches_sql(spark, job, sql, sf):
     base = data_dir(sf)
     compare_with_sql(job(spark, base), sql, base)
+
+
+def test_second_page_by_value(spark, sf001):
+    from gridspark.plans.records import _RECORDS
+    sql = _RECORDS + """,
+    o AS (SELECT *, row_number() OVER (ORDER BY value ASC NULLS LAST, record_id) AS position,
+                 count(*) OVER () AS total FROM rec WHERE dataset_id = 'cmo_pld')
+    SELECT position, record_id, period_start, region, value, total, 2 * 25 < total AS has_next
+    FROM o WHERE position BETWEEN 26 AND 50"""
+    df = records.records_page(spark, sf001, dataset_id="cmo_pld", page=2, page_size=25, sort="value", order="asc")
+    compare_with_sql(df, sql, sf001)
