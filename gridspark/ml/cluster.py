@@ -87,7 +87,7 @@ def silhouette(labelled: DataFrame, cells: int = 256) -> DataFrame:
     are broadcast to the tasks that score the rows.
     """
     spark = labelled.sparkSession
-    summary = cell_summaries(labelled, cells).toPandas()
+    summary = cell_summaries(labelled, cells).toPandas()  # at most clusters x cells rows
     dims = len(Z_COLUMNS)
     shared = spark.sparkContext.broadcast(summary)
     sizes = summary.groupby("cluster")["n"].sum().to_dict()

@@ -144,7 +144,7 @@ def isolation_forest(rows: DataFrame, features: list[str], key: list[str], trees
     n = rows.count()
     size = min(sample_size, n)
     sample = sample_per_tree(rows.select(*key, *features), key, trees, size, seed)
-    nodes = build_trees(sample, features, size, seed).toPandas()
+    nodes = build_trees(sample, features, size, seed).toPandas()  # trees x (2 x sample_size) nodes at most
     ensure_checkpoint_dir(rows.sparkSession)
     scored = score(rows, nodes, features, key, size).checkpoint()
     cut = scored.agg(F.percentile_approx("score", contamination, 1_000_000)).scalar()

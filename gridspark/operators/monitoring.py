@@ -184,5 +184,6 @@ def late_rows(readings: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS)
                     (F.col("late") / F.col("readings")).alias("share")))
 
 
-def chat_response_ms(readings: DataFrame) -> F.Column:
+def chat_response_ms() -> F.Column:
+    """Response time (ms) recorded in the JSON details of a chat request reading."""
     return F.get_json_object("details", "$.response_ms").cast("double")

@@ -254,7 +254,7 @@ def service_summary(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame
     chat = readings(spark, base_dir).filter(
         (F.col("metric_name") == "chat_request") & (F.col("recorded_at") > hour_ago)
         & (F.col("recorded_at") <= anchor))
-    parts.append(chat.agg(F.avg(monitoring.chat_response_ms(chat)).alias("chat_ms")))
+    parts.append(chat.agg(F.avg(monitoring.chat_response_ms()).alias("chat_ms")))
     longs = None
     for p in parts:
         rows = p.select(F.explode(F.array(*[

@@ -12,7 +12,7 @@ from gridspark.functions.params import as_of_column
 from gridspark.operators import catalog as C
 from gridspark.operators import ingest
 from gridspark.session import table_path
-from gridspark.sinks import append_new_keys, path_exists, write_bundle
+from gridspark.sinks import append_new_keys, write_bundle
 from gridspark.sources.tables import read_table
 
 EXPORT_VERSION = "1.0"
