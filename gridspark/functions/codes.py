@@ -150,7 +150,7 @@ def reservoir_label(level) -> Column:
 
 def gauge_band(value, maximum, low: float = 0.3, medium: float = 0.7) -> Column:
     """Share of the maximum: <= 30 % low, <= 70 % medium, else high."""
-    share = col(value) / col(maximum)
+    share = F.try_divide(col(value), col(maximum))
     return F.when(share <= low, "low").when(share <= medium, "medium").otherwise("high")
 
 

@@ -39,7 +39,7 @@ def model_rows(sl: DataFrame, prices: DataFrame) -> DataFrame:
         (dow >= 5).alias("is_weekend"), hour.between(18, 21).alias("is_peak_hour"),
         "temperature", "price", *LAG_ROLLING, stress.alias("stress"),
         criticality(stress).alias("criticality"),
-        (F.col("load") / (F.col("price") + 1)).alias("efficiency"))
+        F.try_divide(F.col("load"), F.col("price") + 1).alias("efficiency"))
 
 
 def training_set(rows: DataFrame) -> DataFrame:

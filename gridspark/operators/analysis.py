@@ -29,7 +29,7 @@ def analysis_findings(sl: DataFrame) -> DataFrame:
         _finding("anomalies", F.col("anomalies") > 0, F.col("anomalies")),
         _finding("high_variability", F.col("cv_pct") > 20, F.col("cv_pct")),
         _finding("strong_daily_cycle", F.col("ratio") > 1.5, F.col("ratio")),
-        _finding("high_peaks", F.col("max") > 1.3 * F.col("avg"), F.col("max") / F.col("avg")),
+        _finding("high_peaks", F.col("max") > 1.3 * F.col("avg"), F.try_divide(F.col("max"), F.col("avg"))),
     )
     return (j.select("subsystem", "confidence", F.explode(F.filter(found, lambda x: x.isNotNull())).alias("f"))
             .select("subsystem", "f.finding", "f.value", "confidence"))
@@ -38,7 +38,7 @@ def analysis_findings(sl: DataFrame) -> DataFrame:
 def regional_findings(sl: DataFrame) -> DataFrame:
     """Disparity and strong correlations across subsystems (subsystem ALL)."""
     counts = sl.agg(F.count("load").alias("n"), F.countDistinct("subsystem").alias("k"))
-    conf = F.least(counts.select(F.col("n") / (F.lit(100.0) * F.col("k"))).scalar(), F.lit(1.0))
+    conf = F.least(counts.select(F.try_divide(F.col("n"), F.lit(100.0) * F.col("k"))).scalar(), F.lit(1.0))
     comp = compare_regions(sl).select("disparity_pct").limit(1)
     disparity = (comp.filter(F.col("disparity_pct") / 100 > 0.5)
                  .select(F.lit("ALL").alias("subsystem"), F.lit("high_disparity").alias("finding"),

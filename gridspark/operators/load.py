@@ -114,7 +114,7 @@ def hour_profile(sl: DataFrame) -> DataFrame:
         (-F.col("pk.nh")).cast("int").alias("peak_hour"),
         F.col("vl.hour").cast("int").alias("valley_hour"),
         F.col("pk.m").alias("peak_mean"), F.col("vl.m").alias("valley_mean"),
-        (F.col("pk.m") / F.col("vl.m")).alias("ratio"))
+        F.try_divide(F.col("pk.m"), F.col("vl.m")).alias("ratio"))
 
 
 def day_hour_heatmap(sl: DataFrame) -> DataFrame:
@@ -132,14 +132,14 @@ def weekend_effect(sl: DataFrame) -> DataFrame:
         F.avg(F.when(wd >= 5, F.col("load"))).alias("weekend_mean"))
     return out.withColumn(
         "change_pct",
-        F.lit(100.0) * (F.col("weekend_mean") - F.col("weekday_mean")) / F.col("weekday_mean"))
+        F.try_divide(F.lit(100.0) * (F.col("weekend_mean") - F.col("weekday_mean")), F.col("weekday_mean")))
 
 
 def region_share(clean: DataFrame) -> DataFrame:
     """Each subsystem's share of the summed clean load."""
     per = clean.groupBy("subsystem").agg(F.sum("load_mw").alias("energy"))
     total = Window.partitionBy()  # over the handful of subsystem rows only
-    return per.withColumn("share_pct", F.lit(100.0) * F.col("energy") / F.sum("energy").over(total))
+    return per.withColumn("share_pct", F.try_divide(F.lit(100.0) * F.col("energy"), F.sum("energy").over(total)))
 
 
 def compare_regions(sl: DataFrame) -> DataFrame:
@@ -154,7 +154,7 @@ def compare_regions(sl: DataFrame) -> DataFrame:
     return stats.select(
         "subsystem", "mean", "std", "min", "max", "count",
         (top == 1).alias("is_top"), (bottom == 1).alias("is_bottom"),
-        ((F.max("mean").over(everyone) / F.min("mean").over(everyone) - 1) * 100)
+        ((F.try_divide(F.max("mean").over(everyone), F.min("mean").over(everyone)) - 1) * 100)
         .alias("disparity_pct"))
 
 

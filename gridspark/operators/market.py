@@ -95,7 +95,7 @@ def tariff_summary(tariff: DataFrame) -> DataFrame:
         F.max("month").alias("last_month"))
     all_months = Window.partitionBy()  # one row per level: five rows at most
     return per.select("level", "months",
-                      (F.lit(100.0) * F.col("months") / F.sum("months").over(all_months)).alias("share_pct"),
+                      F.try_divide(F.lit(100.0) * F.col("months"), F.sum("months").over(all_months)).alias("share_pct"),
                       "mean_surcharge", "total_surcharge", "first_month", "last_month")
 
 
@@ -126,7 +126,7 @@ def generation_mix(std: DataFrame) -> DataFrame:
     per = std.groupBy("source").agg(F.sum(F.coalesce("geracao_mw", F.lit(0.0))).alias("total_mwh"))
     total = Window.partitionBy()  # one row per source: a handful
     return per.select("source", "total_mwh",
-                      (F.lit(100.0) * F.col("total_mwh") / F.sum("total_mwh").over(total)).alias("share_pct"),
+                      F.try_divide(F.lit(100.0) * F.col("total_mwh"), F.sum("total_mwh").over(total)).alias("share_pct"),
                       F.col("source").isin(*RENEWABLE_SOURCES).alias("renewable"))
 
 
@@ -136,7 +136,7 @@ def capacity_factor(std: DataFrame) -> DataFrame:
         F.sum("geracao_mw").alias("energy"), F.sum("capacidade_instalada").alias("capacity_hours"),
         F.countDistinct("cod_unidade").alias("units"), F.count("*").alias("hours"))
     return out.select("codigo_usina", "energy", "capacity_hours",
-                      (F.lit(100.0) * F.col("energy") / F.col("capacity_hours")).alias("capacity_factor_pct"),
+                      F.try_divide(F.lit(100.0) * F.col("energy"), F.col("capacity_hours")).alias("capacity_factor_pct"),
                       "units", "hours")
 
 
@@ -155,7 +155,7 @@ def daily_capacity_factor(std: DataFrame) -> DataFrame:
     out = rows.groupBy(F.to_date("data_hora").alias("day"), "subsistema", "source").agg(
         F.sum("geracao_mw").alias("energy"), F.sum("capacidade_instalada").alias("capacity_hours"),
         F.countDistinct("cod_unidade").alias("units"))
-    return out.withColumn("capacity_factor_pct", F.lit(100.0) * F.col("energy") / F.col("capacity_hours"))
+    return out.withColumn("capacity_factor_pct", F.try_divide(F.lit(100.0) * F.col("energy"), F.col("capacity_hours")))
 
 
 def hourly_generation(std: DataFrame) -> DataFrame:

@@ -186,4 +186,4 @@ def late_rows(readings: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS)
 
 def chat_response_ms() -> F.Column:
     """Response time (ms) recorded in the JSON details of a chat request reading."""
-    return F.get_json_object("details", "$.response_ms").cast("double")
+    return F.get_json_object("details", "$.response_ms").try_cast("double")

@@ -118,7 +118,7 @@ def profile(df: DataFrame, time_column: str) -> DataFrame:
                        F.col("z.nulls").cast("long").alias("nulls"), "min_time", "max_time")
     out = long.join(distinct, "column_name", "left")
     return out.select("column_name", "rows", "nulls",
-                      (F.lit(100.0) * F.col("nulls") / F.col("rows")).alias("missing_pct"),
+                      F.try_divide(F.lit(100.0) * F.col("nulls"), F.col("rows")).alias("missing_pct"),
                       F.coalesce("distinct_values", F.lit(0)).cast("long").alias("distinct_values"),
                       "min_time", "max_time")
 

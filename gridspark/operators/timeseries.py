@@ -111,7 +111,7 @@ def zscore_anomalies(sl: DataFrame, threshold: float = 3.0) -> DataFrame:
     """
     stats = sl.groupBy("subsystem").agg(F.avg("load").alias("mu"),
                                         F.stddev_pop("load").alias("sd"))
-    z = (F.col("load") - F.col("mu")) / F.col("sd")
+    z = F.try_divide(F.col("load") - F.col("mu"), F.col("sd"))
     return (sl.join(F.broadcast(stats), "subsystem")
             .filter((F.col("sd") > 0) & (F.abs(z) > threshold))
             .select("subsystem", "h", "load", z.alias("z")))
@@ -129,7 +129,7 @@ def local_anomalies(sl: DataFrame, threshold: float = 20.0, hours: int = 48) ->
          .rangeBetween(-hours * 3600, -1))
     expected = F.avg("load").over(w)
     out = sl.select("subsystem", "h", "load", expected.alias("expected"))
-    dev = F.lit(100.0) * (F.col("load") - F.col("expected")) / F.col("expected")
+    dev = F.try_divide(F.lit(100.0) * (F.col("load") - F.col("expected")), F.col("expected"))
     return (out.withColumn("deviation_pct", dev)
             .filter(F.abs(F.col("deviation_pct")) > threshold))
 
@@ -183,7 +183,7 @@ def period_over_period(sl: DataFrame, prices: DataFrame, days: int = 7, as_of=No
 
     both = windowed(sl, "load", "load").unionByName(windowed(prices, "price", "price"))
     delta = (F.when(F.col("previous").isNull() | (F.col("previous") == 0), F.lit(0.0))
-             .otherwise(F.lit(100.0) * (F.col("current") - F.col("previous")) / F.col("previous")))
+             .otherwise(F.try_divide(F.lit(100.0) * (F.col("current") - F.col("previous")), F.col("previous"))))
     both = both.withColumn("delta_pct", delta)
     direction = (F.when(F.col("delta_pct") > 0, "up").when(F.col("delta_pct") < 0, "down")
                  .otherwise("flat"))
@@ -204,7 +204,7 @@ def trend_and_stats(sl: DataFrame) -> DataFrame:
     slope = F.when(ok, F.col("slope0"))
     return out.select(
         "subsystem", "n", "avg", "max", "min", "std",
-        (F.lit(100.0) * F.col("std") / F.col("avg")).alias("cv_pct"),
+        F.try_divide(F.lit(100.0) * F.col("std"), F.col("avg")).alias("cv_pct"),
         slope.alias("slope"), F.when(ok, F.col("intercept0")).alias("intercept"),
         F.when(slope > 0, "up").otherwise("down").alias("direction"),
         F.least(F.col("n") / 100.0, F.lit(1.0)).alias("confidence"))

@@ -147,7 +147,7 @@ def overfit_diagnosis(spark: SparkSession, base_dir: str) -> DataFrame:
     te = scores.filter("split = 'test'").select("model", F.col("mae").alias("test_mae"),
                                                 F.col("r2").alias("test_r2"))
     j = tr.join(te, "model")
-    gap = (F.col("test_mae") - F.col("train_mae")) / F.col("train_mae")
+    gap = F.try_divide(F.col("test_mae") - F.col("train_mae"), F.col("train_mae"))
     r2_gap = F.col("train_r2") - F.col("test_r2")
     verdict = (F.when((gap > 0.15) | (r2_gap > 0.1), "overfit")
                .when(F.col("train_r2") < 0.7, "underfit").otherwise("good"))

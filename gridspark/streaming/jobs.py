@@ -88,8 +88,8 @@ def minute_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_if(F.col("status") == "error").alias("errors"),
         F.count("*").alias("readings")).select(F.col("w.start").alias("minute"), "*").drop("w")
     t = _aggregate_to_table(spark, agg, p("minutes"), p("checkpoint"), ["minute"])
-    return t.select("minute", (F.col("api_sum") / F.col("api_n")).alias("api_ms"),
-                    (F.col("chat_sum") / F.col("chat_n")).alias("chat_ms"), "errors", "readings")
+    return t.select("minute", F.try_divide(F.col("api_sum"), F.col("api_n")).alias("api_ms"),
+                    F.try_divide(F.col("chat_sum"), F.col("chat_n")).alias("chat_ms"), "errors", "readings")
 
 
 def health_runs(spark: SparkSession, base_dir: str) -> DataFrame:
