@@ -113,3 +113,36 @@ def test_merge_load_corrections_replay_is_idempotent(spark, sf0001):
     once = _rows(streams.merge_load_corrections(spark, sf0001), cols)
     twice = _rows(streams.merge_load_corrections(spark, sf0001), cols)
     assert once == twice
+
+
+def test_streams_resume_after_a_stop(spark, sf001):
+    """Half the files land, the stream stops; the rest land and it resumes from its checkpoint."""
+    load_cols = ["cod_areacarga", "din_instante", "val_cargaenergiamwmed", "versions"]
+    spark.conf.set("gridspark.storage.dir", tempfile.mkdtemp(prefix="store-"))
+    batch_state = _rows(streams.merge_load_corrections(spark, sf001), load_cols)
+    spark.conf.set("gridspark.storage.dir", tempfile.mkdtemp(prefix="store-"))
+    staged = tempfile.mkdtemp(prefix="staged-")
+    _land_in_parts(sf001, "metricas_sistema", staged, 4, [("received_at", "ascending")])
+    _land_in_parts(sf001, "registros_fonte", staged, 4, [("fetched_at", "ascending")])
+    _land_in_parts(sf001, "carga_horaria", staged, 4, [("dat_ingestao", "ascending")])
+    landing = tempfile.mkdtemp(prefix="landing-")
+    files = sorted(os.listdir(staged))
+
+    def land(part_numbers):
+        for f in files:
+            if int(f.rsplit("-", 1)[1].split(".")[0]) in part_numbers:
+                os.link(os.path.join(staged, f), os.path.join(landing, f))
+
+    land({0, 1})
+    streams.stream_status_changes(spark, landing).count()
+    streams.stream_ingest_source_records(spark, landing).count()
+    streams.stream_load_current_state(spark, landing).count()
+    land({2, 3})
+    from gridspark.operators import monitoring as M
+    timely = operations.evaluated(spark, sf001).filter(~M.is_late())
+    cols = ["metric_id", "previous_status", "status", "change"]
+    assert _rows(streams.stream_status_changes(spark, landing), cols) == _rows(M.status_changes(timely), cols)
+    cols = ["dataset_id", "period_start", "region", "metric_name", "record_id"]
+    assert (_rows(streams.stream_ingest_source_records(spark, landing), cols)
+            == _rows(records.stored_records_view(spark, sf001), cols))
+    assert _rows(streams.stream_load_current_state(spark, landing), load_cols) == batch_state
