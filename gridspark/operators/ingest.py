@@ -94,7 +94,7 @@ def stored_records(parsed: DataFrame, extra=("fetched_at", "patamar")) -> DataFr
 
 
 def records(landed: DataFrame) -> DataFrame:
-    """Stored records (contract columns plus fetched_at and patamar) from landed records."""
+    """Stored records (record table columns plus fetched_at and patamar) from landed records."""
     return stored_records(parse_landed(landed))
 
 

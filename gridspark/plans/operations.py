@@ -155,6 +155,13 @@ FROM d GROUP BY 1 HAVING count(*) FILTER (WHERE delay > 600) > 0
 
 SERVICE_SUMMARY_SQL = R.SERVICE_SUMMARY_SQL
 
+CHECK_STATUS_COUNTS_SQL = _EVALUATED + """
+SELECT metric_name, count(*) AS readings, count(*) FILTER (WHERE status = 'ok') AS ok,
+       count(*) FILTER (WHERE status = 'warning') AS warning, count(*) FILTER (WHERE status = 'error') AS error,
+       avg(value) AS mean_value
+FROM ev GROUP BY 1
+"""
+
 
 def readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "metricas_sistema")
@@ -196,6 +203,15 @@ def monitoring_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     return monitoring.recommendations(readings(spark, base_dir))
 
 
+def check_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per check name: readings by evaluated status and the mean reading."""
+    ev = evaluated(spark, base_dir)
+    return ev.groupBy("metric_name").agg(
+        F.count("*").alias("readings"), F.count_if(F.col("status") == "ok").alias("ok"),
+        F.count_if(F.col("status") == "warning").alias("warning"),
+        F.count_if(F.col("status") == "error").alias("error"), F.avg("value").alias("mean_value"))
+
+
 def late_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readings that arrive over 10 minutes after they were recorded, per check name."""
     return monitoring.late_rows(readings(spark, base_dir))

@@ -52,6 +52,7 @@ CASES += [(getattr(m, name), getattr(m, const)) for m, name, const in [
     (load, "load_price_temperature_correlation", "LOAD_PRICE_TEMPERATURE_CORRELATION_SQL"),
     (load, "resample_load", "RESAMPLE_LOAD_SQL"),
     (operations, "health_report", "HEALTH_REPORT_SQL"),
+    (operations, "check_status_counts", "CHECK_STATUS_COUNTS_SQL"),
     (operations, "status_changes", "STATUS_CHANGES_SQL"),
     (operations, "alert_groups", "ALERT_GROUPS_SQL"),
     (operations, "error_rate_sliding", "ERROR_RATE_SLIDING_SQL"),
