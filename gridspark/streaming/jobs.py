@@ -16,7 +16,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from gridspark.functions.codes import canonical_source, trimmed_lower
 from gridspark.operators import corrections, ingest, monitoring
 from gridspark.session import table_path
-from gridspark.streaming.sinks import VersionedTable, append_unseen
+from gridspark.streaming.sinks import ChangeLog, append_unseen
 from gridspark.streaming.source import run_available, table_stream
 
 LATE_AFTER = "10 minutes"
@@ -45,7 +45,7 @@ def ingest_source_records(spark: SparkSession, base_dir: str) -> DataFrame:
 def load_current_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed load rows merged into the current value per area and hour."""
     p = _paths(spark, "load_state", base_dir)
-    state = VersionedTable(spark, p("current"))
+    state = ChangeLog(spark, p("current"))
 
     def on_batch(batch, batch_id):
         fresh = append_unseen(spark, corrections.landings(batch), p("landings"),
@@ -53,10 +53,10 @@ def load_current_state(spark: SparkSession, base_dir: str) -> DataFrame:
         touched = fresh.select(*corrections.AREA_HOUR).distinct()
         history = spark.read.parquet(p("landings")).filter(F.col("batch") <= batch_id).drop("batch")
         rows = corrections.current_state(history.join(touched, corrections.AREA_HOUR, "left_semi"))
-        state.upsert(rows, batch_id, corrections.AREA_HOUR)
+        state.append(rows, batch_id)
 
     run_available(table_stream(spark, base_dir, "carga_horaria"), p("checkpoint"), on_batch)
-    current = state.read()
+    current = state.latest(corrections.AREA_HOUR)
     if current is None:
         return spark.createDataFrame([], "cod_areacarga string, din_instante timestamp, "
                                      "val_cargaenergiamwmed double, dat_ingestao timestamp, versions int")
@@ -71,9 +71,10 @@ def _timely_readings(spark, base_dir):
 
 
 def _aggregate_to_table(spark, agg: DataFrame, path: str, checkpoint: str, key: list[str]) -> DataFrame:
-    table = VersionedTable(spark, path)
-    run_available(agg, checkpoint, lambda b, i: table.upsert(b, i, key), output_mode="update")
-    return table.read()
+    """Run an update-mode aggregation; the sink logs changed keys, the result is the newest per key."""
+    log = ChangeLog(spark, path)
+    run_available(agg, checkpoint, log.append, output_mode="update")
+    return log.latest(key)
 
 
 def minute_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -213,15 +214,14 @@ def chat_sessions(spark: SparkSession, base_dir: str, gap_seconds: int = 3600) -
     grows; the sink keeps the latest row per (user, session start).
     """
     p = _paths(spark, "chat_sessions", base_dir)
-    table = VersionedTable(spark, p("sessions"))
+    table = ChangeLog(spark, p("sessions"))
     s = table_stream(spark, base_dir, "chat_mensagens").select("user_id", "created_at", "role")
     sessions = s.groupBy("user_id").applyInPandasWithState(
         _sessions(pd.Timedelta(seconds=gap_seconds)), SESSION_SCHEMA,
         "start timestamp, last timestamp, messages long, questions long", "update",
         GroupStateTimeout.NoTimeout)
-    run_available(sessions, p("checkpoint"),
-                  lambda b, i: table.upsert(b, i, ["user_id", "session_start"]), output_mode="update")
-    return table.read()
+    run_available(sessions, p("checkpoint"), table.append, output_mode="update")
+    return table.latest(["user_id", "session_start"])
 
 
 # --- generation -------------------------------------------------------------------
@@ -229,19 +229,10 @@ def chat_sessions(spark: SparkSession, base_dir: str, gap_seconds: int = 3600) -
 UNIT_HOUR = ["subsistema", "source", "data_hora", "cod_unidade"]
 
 
-def _add_partials(old: DataFrame, new: DataFrame) -> DataFrame:
-    def plus(a, b):
-        return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b)
-    o = old.alias("o")
-    n = new.alias("n")
-    j = o.join(n, UNIT_HOUR, "full_outer")
-    return j.select(*UNIT_HOUR, plus(F.col("o.mw"), F.col("n.mw")).alias("mw"))
-
-
 def generation_hourly(spark: SparkSession, base_dir: str, late_hours: int = 24) -> DataFrame:
     """Hourly generation per subsystem and source; rows landed over a day late are counted apart."""
     p = _paths(spark, "generation", base_dir)
-    units = VersionedTable(spark, p("unit_hours"))
+    units = ChangeLog(spark, p("unit_hours"))
     gen = table_stream(spark, base_dir, "geracao_usina")
 
     def on_batch(batch, batch_id):
@@ -255,9 +246,9 @@ def generation_hourly(spark: SparkSession, base_dir: str, late_hours: int = 24)
         fresh = append_unseen(spark, timely, p("seen_rows"), list(timely.columns), batch_id)
         partial = (fresh.withColumn("source", canonical_source("fonte_geracao"))
                    .groupBy(*UNIT_HOUR).agg(F.sum("geracao_mw").alias("mw")))
-        units.upsert(partial, batch_id, UNIT_HOUR, combine=_add_partials)
+        units.append(partial, batch_id)
 
     run_available(gen, p("checkpoint"), on_batch)
-    t = units.read()
+    t = units.summed(UNIT_HOUR, "mw")
     return t.groupBy("subsistema", "source", "data_hora").agg(
         F.count("*").alias("units"), F.sum("mw").alias("generation"))

@@ -36,45 +36,38 @@ def append_unseen(spark: SparkSession, rows: DataFrame, path: str, key: list[str
     return spark.read.parquet(path).filter(F.col("batch") == batch_id).drop("batch")
 
 
-class VersionedTable:
-    """A table rewritten once per micro-batch as version ``v=<batch id>``.
+class ChangeLog:
+    """Keyed stream output kept as an append-only log of per-batch changes.
 
-    A small version log records committed versions; readers take the latest
-    one.  A batch merges into the latest version *before* its own id, so a
-    replay produces the same version again.
+    Each micro-batch writes only the rows it changed, into its own
+    ``batch=<id>`` partition (overwritten on replay), so a batch costs what
+    it emits, never the size of the table.  Readers take the newest row of
+    each key, or sum the partial values of each key.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _log(self) -> str:
-        return f"{self.path}/_versions"
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        (rows.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.path))
 
-    def latest(self, before: int | None = None) -> int | None:
-        if not path_exists(self.spark, self._log()):
+    def _log(self) -> DataFrame | None:
+        return self.spark.read.parquet(self.path) if path_exists(self.spark, self.path) else None
+
+    def latest(self, key: list[str]) -> DataFrame | None:
+        """The row of each key from the newest batch that wrote it."""
+        log = self._log()
+        if log is None:
+            return None
+        values = [c for c in log.columns if c not in key and c != "batch"]
+        newest = log.groupBy(*key).agg(F.max_by(F.struct(*values), "batch").alias("r"))
+        return newest.select(*key, *[F.col(f"r.{c}").alias(c) for c in values])
+
+    def summed(self, key: list[str], value: str) -> DataFrame | None:
+        """Each key with the sum of its partial values (null when all are null)."""
+        log = self._log()
+        if log is None:
             return None
-        log = self.spark.read.parquet(self._log())
-        if before is not None:
-            log = log.filter(F.col("version") < before)
-        return log.agg(F.max("version")).first()[0]
-
-    def read(self, before: int | None = None) -> DataFrame | None:
-        v = self.latest(before)
-        return None if v is None else self.spark.read.parquet(f"{self.path}/v={v}")
-
-    def commit(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/v={version}")
-        (self.spark.createDataFrame([(int(version),)], "version long")
-         .write.mode("append").parquet(self._log()))
-
-    def upsert(self, batch: DataFrame, version: int, key: list[str], combine=None) -> None:
-        """Replace (or ``combine(old_rows, new_rows)``) the rows of the batch's keys."""
-        current = self.read(before=version)
-        if current is None:
-            merged = batch
-        elif combine is None:
-            merged = current.join(batch.select(*key), key, "left_anti").unionByName(batch)
-        else:
-            merged = combine(current, batch)
-        self.commit(merged, version)
+        return log.groupBy(*key).agg(F.sum(value).alias(value))
