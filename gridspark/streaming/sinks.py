@@ -53,8 +53,25 @@ class ChangeLog:
         (rows.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.path))
 
+    def _snapshots(self) -> str:
+        return f"{self.path}_snapshots"
+
+    def _snapshot_batch(self) -> int | None:
+        if not path_exists(self.spark, self._snapshots()):
+            return None
+        return self.spark.read.parquet(self._snapshots()).agg(F.max("upto")).first()[0]
+
     def _log(self) -> DataFrame | None:
-        return self.spark.read.parquet(self.path) if path_exists(self.spark, self.path) else None
+        """Rows of the newest snapshot (as batch = its cut) and of the batches after it."""
+        if not path_exists(self.spark, self.path):
+            return None
+        log = self.spark.read.parquet(self.path)
+        cut = self._snapshot_batch()
+        if cut is None:
+            return log
+        snap = (self.spark.read.parquet(self._snapshots()).filter(F.col("upto") == cut)
+                .drop("upto").withColumn("batch", F.lit(cut).cast("long")))
+        return snap.unionByName(log.filter(F.col("batch") > cut))
 
     def latest(self, key: list[str]) -> DataFrame | None:
         """The row of each key from the newest batch that wrote it."""
@@ -71,3 +88,17 @@ class ChangeLog:
         if log is None:
             return None
         return log.groupBy(*key).agg(F.sum(value).alias(value))
+
+    def compact(self, key: list[str], summed_value: str | None = None) -> int | None:
+        """Write the current view as a snapshot cut at the newest batch; later reads start there.
+
+        Nothing is deleted: the snapshot is a new partition ``upto=<batch>``,
+        and reads skip log partitions at or below it (partition pruning).
+        """
+        if not path_exists(self.spark, self.path):
+            return None
+        cut = self.spark.read.parquet(self.path).agg(F.max("batch")).first()[0]
+        view = self.summed(key, summed_value) if summed_value else self.latest(key)
+        (view.withColumn("upto", F.lit(cut).cast("long")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("upto").parquet(self._snapshots()))
+        return cut

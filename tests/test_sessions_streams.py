@@ -146,3 +146,19 @@ def test_streams_resume_after_a_stop(spark, sf001):
     assert (_rows(streams.stream_ingest_source_records(spark, landing), cols)
             == _rows(records.stored_records_view(spark, sf001), cols))
     assert _rows(streams.stream_load_current_state(spark, landing), load_cols) == batch_state
+
+
+def test_change_log_compaction_keeps_the_view(spark):
+    from gridspark.streaming.sinks import ChangeLog
+    log = ChangeLog(spark, tempfile.mkdtemp(prefix="log-") + "/t")
+    schema = "k string, v double"
+    log.append(spark.createDataFrame([("a", 1.0), ("b", 2.0)], schema), 0)
+    log.append(spark.createDataFrame([("a", 5.0)], schema), 1)
+    log.append(spark.createDataFrame([("a", 5.0)], schema), 1)  # replayed batch
+    before = sorted(tuple(r) for r in log.latest(["k"]).collect())
+    sums = sorted(tuple(r) for r in log.summed(["k"], "v").collect())
+    assert before == [("a", 5.0), ("b", 2.0)] and sums == [("a", 6.0), ("b", 2.0)]
+    assert log.compact(["k"]) == 1
+    log.append(spark.createDataFrame([("b", 7.0), ("c", 1.0)], schema), 2)
+    after = sorted(tuple(r) for r in log.latest(["k"]).collect())
+    assert after == [("a", 5.0), ("b", 7.0), ("c", 1.0)]
