@@ -16,6 +16,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from gridspark.functions.codes import canonical_source, trimmed_lower
 from gridspark.operators import corrections, ingest, monitoring
 from gridspark.session import table_path
+from gridspark.sources.tables import TABLE_SCHEMAS
 from gridspark.streaming.sinks import ChangeLog, append_unseen
 from gridspark.streaming.source import run_available, table_stream
 
@@ -29,17 +30,25 @@ def _paths(spark, job, base_dir):
 # --- ingestion ------------------------------------------------------------------
 
 def ingest_source_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Landed records -> quarantine and the long record table, insert-skipping duplicates."""
+    """Landed records -> quarantine and the long record table, one record per key.
+
+    Every batch logs its own winner of a key; the record that was fetched first wins over all
+    batches, in whatever order they arrive.
+    """
     p = _paths(spark, "ingest", base_dir)
+    log = ChangeLog(spark, p("records"))
 
     def on_batch(batch, batch_id):
         parsed = ingest.parse_landed(batch).persist()
         append_unseen(spark, ingest.quarantine(parsed), p("quarantine"), ["record_id"], batch_id)
-        append_unseen(spark, ingest.stored_records(parsed), p("records"), ingest.INGEST_KEY, batch_id)
+        log.append(ingest.stored_records(parsed), batch_id)
         parsed.unpersist()
 
     run_available(table_stream(spark, base_dir, "registros_fonte"), p("checkpoint"), on_batch)
-    return spark.read.parquet(p("records")).drop("batch")
+    found = log.earliest(ingest.INGEST_KEY, ["fetched_at", "record_id"])
+    if found is None:
+        return ingest.records(spark.createDataFrame([], TABLE_SCHEMAS["registros_fonte"]))
+    return found
 
 
 def load_current_state(spark: SparkSession, base_dir: str) -> DataFrame:

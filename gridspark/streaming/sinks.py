@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from gridspark.sinks import path_exists
 
@@ -28,12 +29,15 @@ def append_unseen(spark: SparkSession, rows: DataFrame, path: str, key: list[str
     Returns the rows stored for this batch, read back from the table.
     """
     new = rows
+    logged = StructType([*rows.schema.fields, StructField("batch", LongType())])
     if path_exists(spark, path):
-        seen = spark.read.parquet(path).filter(F.col("batch") < batch_id).select(*key)
+        seen = spark.read.schema(logged).parquet(path).filter(F.col("batch") < batch_id).select(*key)
         new = rows.join(seen, _null_safe_key(rows, seen, key), "left_anti")
     (new.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
-    return spark.read.parquet(path).filter(F.col("batch") == batch_id).drop("batch")
+    # With the schema given, a table whose batches had no rows so far reads as empty.
+    stored = spark.read.schema(logged).parquet(path)
+    return stored.filter(F.col("batch") == batch_id).drop("batch")
 
 
 class ChangeLog:
@@ -82,6 +86,15 @@ class ChangeLog:
         newest = log.groupBy(*key).agg(F.max_by(F.struct(*values), "batch").alias("r"))
         return newest.select(*key, *[F.col(f"r.{c}").alias(c) for c in values])
 
+    def earliest(self, key: list[str], order: list[str]) -> DataFrame | None:
+        """The row of each key that comes first in ``order``, whichever batch wrote it."""
+        log = self._log()
+        if log is None:
+            return None
+        values = [c for c in log.columns if c not in key and c != "batch"]
+        first = log.groupBy(*key).agg(F.min_by(F.struct(*values), F.struct(*order)).alias("r"))
+        return first.select(*key, *[F.col(f"r.{c}").alias(c) for c in values])
+
     def summed(self, key: list[str], value: str) -> DataFrame | None:
         """Each key with the sum of its partial values (null when all are null)."""
         log = self._log()

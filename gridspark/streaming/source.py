@@ -10,14 +10,16 @@ from gridspark.sources.tables import TABLE_SCHEMAS
 
 
 def table_stream(spark: SparkSession, base_dir: str, name: str,
-                 files_per_trigger: int = 1) -> DataFrame:
-    """Rows of table ``name`` (``<base_dir>/<name>.parquet`` and files landing beside it
-    with the same name) as a stream with the table's declared schema."""
+                 files_per_trigger: int = 64) -> DataFrame:
+    """Rows of table ``name`` as a stream with the table's declared schema.
+
+    The table is the file or folder ``<base_dir>/<name>.parquet`` with what lands in it, and
+    files or folders that land beside it under a name that begins and ends alike.
+    """
     use_utc(spark)
     return (spark.readStream.schema(TABLE_SCHEMAS[name])
-            .option("pathGlobFilter", f"{name}*.parquet")
             .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(base_dir))
+            .parquet(f"{base_dir}/{name}*.parquet"))
 
 
 def run_available(stream: DataFrame, checkpoint: str, on_batch, output_mode: str = "append"
