@@ -46,7 +46,7 @@ def critical_staleness(catalog: DataFrame, stored: DataFrame, as_of, limit_hours
     j = crit.join(per_dataset(stored), "external_id", "left")
     hrs = hours_between(as_of, F.col("last_period"))
     return j.select("external_id", "last_period", hrs.alias("hours_stale"),
-                    (hrs > limit_hours).alias("warning"))
+                    F.coalesce(hrs > limit_hours, F.lit(True)).alias("warning"))  # no records at all: stale
 
 
 def ingestion_age(catalog: DataFrame, as_of) -> DataFrame:

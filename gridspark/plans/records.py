@@ -114,7 +114,7 @@ t AS (SELECT max(fetched_at) AS as_of FROM registros_fonte)"""
 CRITICAL_DATASET_STALENESS_SQL = _RECORDS + """,
 per AS (SELECT dataset_id, max(period_start) AS lp FROM rec GROUP BY 1)
 SELECT external_id, lp AS last_period, (epoch_us(as_of) - epoch_us(lp)) / 3600e6 AS hours_stale,
-       (epoch_us(as_of) - epoch_us(lp)) / 3600e6 > 24 AS warning
+       coalesce((epoch_us(as_of) - epoch_us(lp)) / 3600e6 > 24, true) AS warning
 FROM catalogo CROSS JOIN t LEFT JOIN per ON per.dataset_id = external_id
 WHERE is_critical AND deleted_at IS NULL
 """
