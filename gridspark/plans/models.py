@@ -20,6 +20,7 @@ from gridspark.plans import load
 from gridspark.plans.load import hourly_prices, series
 from gridspark.session import table_path
 from gridspark.sinks import path_exists
+from gridspark.sources.tables import input_state
 
 MODEL_STORE_VERSION = "v1"
 
@@ -88,8 +89,10 @@ def split_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return MF.time_split(MF.training_set(model_rows(spark, base_dir)))
 
 
-def _store(spark, base_dir):
-    return table_path(spark, "load_models", base_dir, MODEL_STORE_VERSION)
+def _store(spark, base_dir, job: str = "load_models"):
+    """Store of a fit, named for the state of its input files: changed input is fitted anew."""
+    state = input_state(spark, base_dir, ["carga_horaria", "cmo_horario"])
+    return table_path(spark, job, base_dir, f"{MODEL_STORE_VERSION}-{state}")
 
 
 def trained(spark: SparkSession, base_dir: str) -> str:
@@ -243,7 +246,7 @@ def learning_curve(spark: SparkSession, base_dir: str) -> DataFrame:
 def _clustered(spark: SparkSession, base_dir: str):
     """k-means labels of the model table, fitted once per input and stored."""
     from gridspark.ml import cluster as MC
-    store = table_path(spark, "load_clusters", base_dir, MODEL_STORE_VERSION)
+    store = _store(spark, base_dir, "load_clusters")
     if not path_exists(spark, f"{store}/profile"):
         data = MC.prepared(training_set(spark, base_dir)).cache()
         model = MC.best_kmeans(data)

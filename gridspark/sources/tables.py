@@ -6,7 +6,10 @@ lets Catalyst push filters and column pruning into the Parquet scan.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridspark.session import use_utc
 
@@ -76,3 +79,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     if name in TABLE_SCHEMAS:
         reader = reader.schema(TABLE_SCHEMAS[name])
     return reader.parquet(table_location(base_dir, name))
+
+
+def input_state(spark: SparkSession, base_dir: str, names: list[str]) -> str:
+    """Short text that changes when any file of the tables is added, removed or rewritten."""
+    states = []
+    for name in names:
+        files = spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{base_dir}/{name}.parquet").select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        states.append(files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first())
+    return hashlib.sha1(repr([tuple(s) for s in states]).encode()).hexdigest()[:12]
