@@ -51,6 +51,11 @@ def words_of(text: str | None) -> list[str]:
     return [w for x in (text or "").lower().split() if (w := x.strip(_EDGES))]
 
 
+def _stems(words: set[str]) -> set[str]:
+    """The words and, for inflected ones, their first five letters."""
+    return words | {w[:5] for w in words if len(w) > 5}
+
+
 def _window(word: str) -> bytes:
     return ((" " + word) * REPEATS + " ").encode("utf-8", "replace")
 
@@ -87,11 +92,12 @@ class WindowDistances(dict):
 
 
 def fit(texts: list[str], toxic: list[int], ordinary_size: int = 65_536, toxic_size: int = 4_096,
-        support: int = 4) -> ToxicityModel:
+        support: int = 4, evidence: float = 30.0) -> ToxicityModel:
     """Train the dictionaries on two thirds of the texts and calibrate on the rest.
 
-    The toxic dictionary is trained on the words that at least ``support`` toxic texts
-    share and that are rarer by far in ordinary texts, once for each text.
+    The toxic dictionary is trained on the words and word beginnings that at least ``support``
+    toxic texts share and that are so much rarer in ordinary ones that their log-likelihood
+    ratio reaches ``evidence``, once for each text.
     Without texts of either class every text scores the share of toxic ones (or 0).
     """
     words = [set(words_of(t)) for t in texts]
@@ -101,9 +107,10 @@ def fit(texts: list[str], toxic: list[int], ordinary_size: int = 65_536, toxic_s
         return ToxicityModel(b" " * 8, b" " * 8, 1 << 20, 0.0, (base,) * (MOST_HITS + 1))
     train = np.arange(len(words)) % 3 != 2
     usual = Counter(w for ws, y, t in zip(words, labels, train) if t and not y for w in ws)
-    marked = Counter(w for ws, y, t in zip(words, labels, train) if t and y for w in ws)
-    rare = 0.1 * (1 - base) / base
-    special = [w for w, n in marked.items() if n >= support and usual[w] <= n * rare for _ in range(n)]
+    sides = [Counter(x for ws, y, t in zip(words, labels, train) if t and y == side for x in _stems(ws)) for side in (0, 1)]
+    odds = [max(1, int((train & (labels == side)).sum())) for side in (0, 1)]
+    weight = {x: n * math.log((n / odds[1]) / ((sides[0][x] + 0.5) / odds[0])) for x, n in sides[1].items() if n >= support}
+    special = [x for x, g in sorted(weight.items(), key=lambda item: (-item[1], item[0])) if g >= evidence for _ in range(sides[1][x])]
     ordinary = _trained(ordinary_size, [_window(w) for w, n in usual.most_common() if n > 1 for _ in range(min(n, 20))])
     particular = _trained(toxic_size, [_window(w) for w in special])
     distances = WindowDistances(ordinary, particular)
