@@ -9,13 +9,14 @@ that its similarity reaches the threshold.  The pairs left are verified on their
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspark.llm.components import components
@@ -193,17 +194,32 @@ def _compared(members: DataFrame, documents: DataFrame, least: float) -> DataFra
             yield pa.RecordBatch.from_arrays([pa.array([nodes[i] for i in linked], pa.binary()), pa.array(links[linked]),
                                               pa.array([nodes[find(i)] for i in linked], pa.binary())], names=["node", "links", "root"])
 
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    spread = members.withColumn("blocks", blocks).withColumn("block", F.pmod(F.hash("node"), F.col("blocks")))
-    spread = spread.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        F.col("doc_id").alias("member"), "node", "group", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     texts = documents.select("doc_id", "text")
-    rows = texts.join(spread, texts["doc_id"].eqNullSafe(spread["member"])).drop("doc_id", "member")
+    found = texts.join(members.withColumnRenamed("doc_id", "member"), texts["doc_id"].eqNullSafe(F.col("member")))
+    placed = found.withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int")).withColumn(
+        "block", F.pmod(F.hash("node"), F.col("blocks")))
+    rows = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "text", "node", "group", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     count = partitions(documents.sparkSession)
     return rows.repartition(count, "group", "low", "high").sortWithinPartitions("group", "low", "high").mapInArrow(
         compare, "node binary, links long, root binary")
 
 
+@contextmanager
+def _filtered_scans(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop rows without a candidate before it shuffles their texts, whatever the tables' sizes."""
+    prefix = "spark.sql.optimizer.runtime.bloomFilter."
+    own = {prefix + "applicationSideScanSizeThreshold": "0", prefix + "creationSideThreshold": "1g"}
+    before = {k: spark.conf.get(k) for k in own}
+    try:
+        for k, v in own.items():
+            spark.conf.set(k, v)
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def near_duplicates(documents: DataFrame, least: float = LEAST) -> DataFrame:
     """Class and links of every row of ``documents`` (doc_id, text).
 
@@ -213,16 +229,18 @@ def near_duplicates(documents: DataFrame, least: float = LEAST) -> DataFrame:
     Texts without words are copies of each other and linked to nothing.
     """
     rows = stored(_signed(documents), "signatures")
-    nodes = stored(rows.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies")), "nodes")
-    banded = rows.select("node", F.explode("bands").alias("band")).distinct()
-    hubs = banded.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    loose = components(banded.join(hubs, "band").select(F.col("node").alias("a"), F.col("hub").alias("b")))
+    nodes = stored(rows.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies"),
+                                            F.first("bands").alias("bands")), "nodes")
+    banded = nodes.select("node", F.explode("bands").alias("band"))
+    hubs = banded.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
+    loose = components(banded.join(hubs, "band").where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")))
     grouped = loose.unionByName(loose.select(F.col("root").alias("node"), "root").distinct())
     sizes = grouped.groupBy("root").agg(F.count("*").alias("size"))
     members = stored(grouped.join(sizes, "root").join(nodes, "node").select("doc_id", "node", F.col("root").alias("group"), "size"), "candidates")
-    links = stored(_compared(members, documents, least), "verified-links")
+    with _filtered_scans(documents.sparkSession):
+        links = stored(_compared(members.where("size > 1"), documents, least), "verified-links")
     classes = components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
-    known = nodes.join(links.groupBy("node").agg(F.sum("links").alias("n_links")), "node", "left").join(classes, "node", "left").select(
+    known = nodes.drop("bands").join(links.groupBy("node").agg(F.sum("links").alias("n_links")), "node", "left").join(classes, "node", "left").select(
         "node", "doc_id", "n_copies", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("root", "node").alias("root"))
     known = stored(known, "classes")
     first = known.groupBy("root").agg(F.min("doc_id").alias("class_id"))
@@ -237,10 +255,10 @@ def keep_first(documents: DataFrame, least: float = LEAST) -> DataFrame:
     """
     found = near_duplicates(documents, least)
     ids = found.groupBy("doc_id").agg(F.max(F.col("doc_id").eqNullSafe(F.col("class_id"))).alias("stays"), F.count("*").alias("n"))
-    name, n = free_name(documents, "kept_id"), free_name(documents, "n_rows")
-    ids = stored(ids.where("stays").select(F.col("doc_id").alias(name), F.col("n").alias(n)), "kept")
-    kept = documents.join(ids, documents["doc_id"].eqNullSafe(ids[name]))
-    once = kept.where(F.col(n) == 1).drop(name, n)
-    if ids.where(F.col(n) > 1).isEmpty():
-        return once
-    return once.unionByName(kept.where(F.col(n) > 1).drop(name, n).dropDuplicates(["doc_id", "text"]))
+    name = free_name(documents, "other_id")
+    ids = stored(ids.select(F.col("doc_id").alias(name), "stays", "n").where("not stays or n > 1"), "changed-ids")
+    without = lambda rows: documents.join(rows.select(name), documents["doc_id"].eqNullSafe(F.col(name)), "left_anti")
+    if ids.where("n > 1").isEmpty():
+        return without(ids)
+    again = documents.join(ids.where("stays").select(name), documents["doc_id"].eqNullSafe(F.col(name))).drop(name)
+    return without(ids).unionByName(again.dropDuplicates(["doc_id", "text"]))
