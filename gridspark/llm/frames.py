@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,3 +53,15 @@ def slice_of(key: Column, cuts: list[int]) -> Column:
         return F.lit(0)
     at = F.array(*[F.lit(c).cast("long") for c in cuts])
     return F.coalesce(F.size(F.filter(at, lambda c: c <= key)), F.lit(0))
+
+
+def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows of the batches in slices of about ``most`` bytes of text, so that what a task makes of
+    them at a time is bounded; a longer text has a slice of its own or ends one."""
+    for batch in batches:
+        if batch.num_rows:
+            sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+            new = np.diff(np.cumsum(sizes, dtype=np.int64) // most) > 0
+            starts = [0, *(np.flatnonzero(new) + 1).tolist(), batch.num_rows]
+            for a, b in zip(starts[:-1], starts[1:]):
+                yield batch.slice(a, b - a)

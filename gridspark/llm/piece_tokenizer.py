@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import zlib
 from array import array
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import sentencepiece_model_pb2
 from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers
 
+from gridspark.llm.frames import text_slices
 from gridspark.llm.word_encoder import REMEMBERED, WordEncoder
 
 MARKER = "\u2581"
@@ -92,6 +95,10 @@ class PieceEncoder(WordEncoder):
             self._runs = "(?s)."
         self._inner = Tokenizer.from_str(self._tokenizer.to_str())
         self._inner.normalizer = normalizers.Replace(" ", MARKER)
+        self._inner.decoder = decoders.Sequence([decoders.Replace(MARKER, " "), decoders.ByteFallback(), decoders.Fuse()])
+        self._prefixed = self._tokenizer.decode([vocabulary[MARKER]]) == "" if MARKER in vocabulary else False
+        self._bytes = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._bytes[[i for piece, i in vocabulary.items() if len(piece) == 6 and piece.startswith("<0x")]] = True
 
     def _words(self, words: list[str]) -> list[array]:
         spaced = [w if w.startswith(" ") else " " + w if w else "" for w in words]
@@ -103,8 +110,26 @@ class PieceEncoder(WordEncoder):
         self._known.update(found)
         return result
 
-    def decode(self, ids: Sequence[Sequence[int]]) -> list[str]:
-        return self._tokenizer.decode_batch(ids, skip_special_tokens=False)
+    def decode(self, ids: np.ndarray, starts: np.ndarray) -> pa.Array:
+        """Texts of ids as ``encode`` returns them.  A piece has the same text everywhere, save that bytes
+        next to each other make characters; so each distinct piece and run of bytes is decoded once."""
+        ids = np.ascontiguousarray(ids, dtype=np.uint32)
+        opens = ~self._bytes[ids]
+        opens[1:] |= ~self._bytes[ids[:-1]]
+        opens[starts[:-1][starts[:-1] < len(ids)]] = True
+        cuts = np.flatnonzero(opens)
+        runs = pa.Array.from_buffers(pa.large_binary(), len(cuts), [
+            None, pa.py_buffer(np.r_[cuts, len(ids)].astype(np.int64) * 4), pa.py_buffer(ids)]).dictionary_encode()
+        distinct = [np.frombuffer(run, np.uint32).tolist() for run in runs.dictionary.to_pylist()]
+        parts = pa.array(self._inner.decode_batch(distinct, skip_special_tokens=False), pa.string()).take(runs.indices)
+        texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(np.searchsorted(cuts, starts), pa.int32()), parts), "")
+        return pc.replace_substring_regex(texts, r"\A ", "", max_replacements=1) if self._prefixed else texts
+
+
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> PieceEncoder:
+    """Kept by a worker from task to task, with the words it knows."""
+    return PieceEncoder(path)
 
 
 def encode_and_decode(documents: DataFrame, path: str) -> DataFrame:
@@ -113,12 +138,12 @@ def encode_and_decode(documents: DataFrame, path: str) -> DataFrame:
     have no tokens and decode to an empty text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(path)
-        for batch in batches:
+        encoder = _encoder(path)
+        for batch in text_slices(batches):
             texts = pc.fill_null(batch.column("text"), "")
             ids, starts = encoder.encode(texts)
             own = [ids[a:b] for a, b in zip(starts[:-1], starts[1:])]
-            decoded = pa.array(encoder.decode([x.tolist() for x in own]), pa.string())
+            decoded = encoder.decode(ids, starts)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "n_tokens": pa.array([len(x) for x in own], pa.int64()),
                 "ids_crc32": pa.array([zlib.crc32(x.astype("<u4").tobytes()) for x in own], pa.int64()),
