@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspark.llm.components import components
-from gridspark.llm.frames import free_name, partitions, stored
+from gridspark.llm.frames import free_name, partitions, stored, text_slices
 
 WORDS, LEAST = 5, 0.8
 #: 28 bands of 5 values miss a pair of similarity 0.8 once in 70,000, and more similar pairs far less.
@@ -150,7 +150,7 @@ def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.T
 
 def _signed(documents: DataFrame) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches):
             sets = ngrams(batch.column("text"))
             full = [s for s in sets if len(s)]
             bands = iter(minhashes(full).reshape(len(full), BANDS, ROWS) if full else ())

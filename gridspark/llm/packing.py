@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridspark.llm.frames import partitions, stored
+from gridspark.llm.frames import partitions, stored, text_slices
 from gridspark.llm.word_encoder import WordEncoder
 
 CAPACITY = 1024
@@ -73,7 +73,7 @@ def pieces(documents: DataFrame, tokenizer: str, end_id: int = 2, capacity: int
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(tokenizer)
-        for batch in batches:
+        for batch in text_slices(batches):
             ids, starts = encoder.encode(batch.column("text"))
             rows = []
             for i, key in enumerate(batch.column("doc_id").to_pylist()):
