@@ -1,10 +1,9 @@
-"""Toxicity by compression distance: which of two dictionaries explains a word better.
+"""Toxicity by telling word beginnings, learned from labelled texts.
 
-Two Zstandard dictionaries are trained, one on ordinary text and one on what is
-particular to toxic text.  A text is cut into windows of one word; a window's
-distance is its compressed length with the ordinary dictionary minus that with
-the toxic one.  Windows above a calibrated distance count as toxic, and the share
-of toxic training texts among those with as many such windows is the score.
+Insults recur as whole words in some languages; in those that inflect or compound only
+their beginnings do.  Training finds the beginnings that are surely likelier in toxic texts,
+in all languages at once, without being told which text is in which.  The share of toxic
+training texts among those whose words of such a beginning weigh as much is the score.
 """
 
 from __future__ import annotations
@@ -16,32 +15,27 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridspark.llm.frames import free_name
 
-#: A window repeats its word, since Zstandard leaves blocks of a few bytes uncompressed.
-REPEATS = 2
-#: Words remembered per worker with their distance; a full memory starts afresh.
+#: Words remembered per worker with their weight; a full memory starts afresh.
 REMEMBERED = 400_000
-#: Counts of toxic windows from which texts are treated alike.
-MOST_HITS = 8
-_LEVEL = 16
-#: Training puts the best content last and then cuts it to make room for its tables; these bytes get cut instead.
-_TABLE_ROOM = bytes(b for i in range(1, 20) for j in range(128, 148) for b in (i, j))[:400]
+#: Weight of telling words from which texts are treated alike.
+MOST_WEIGHT = 12
+#: Letters of the word beginnings that are looked at.
+_LENGTHS = range(4, 9)
+#: Parts for cross-validation, and the bounds of certainty that are tried.
+_PARTS, _BOUNDS = 3, tuple(k / 4 for k in range(2, 21))
 _EDGES = ".,;:!?\"'()[]{}*_-"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Both dictionaries, the distance from which a window counts, how often ordinary
-    words reach it by chance, and the score by count."""
+    """The telling word beginnings with their weights, what an ordinary word weighs on average, and the score by weight."""
 
-    ordinary: bytes
-    toxic: bytes
-    distance: int
+    beginnings: dict[str, float]
     chance: float
     scores: tuple[float, ...]
 
@@ -51,92 +45,91 @@ def words_of(text: str | None) -> list[str]:
     return [w for x in (text or "").lower().split() if (w := x.strip(_EDGES))]
 
 
-def _stems(words: set[str]) -> set[str]:
-    """The words and, for inflected ones, their first five letters."""
-    return words | {w[:5] for w in words if len(w) > 5}
+def _terms(word: str) -> set[str]:
+    """The word's beginnings of several lengths; a short word counts with its end."""
+    return {(word + " ")[:k] for k in _LENGTHS}
 
 
-def _window(word: str) -> bytes:
-    return ((" " + word) * REPEATS + " ").encode("utf-8", "replace")
+class TellingWords(dict):
+    """Weight of a word's most telling beginning, 0 without one, found when first asked for."""
 
-
-def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
-    settings = zstandard.ZstdCompressionParameters.from_level(
-        _LEVEL, format=zstandard.FORMAT_ZSTD1_MAGICLESS, write_content_size=0, write_dict_id=0)
-    content = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    content.precompute_compress(compression_params=settings)
-    return zstandard.ZstdCompressor(dict_data=content, compression_params=settings)
-
-
-def _trained(size: int, windows: list[bytes]) -> bytes:
-    """Dictionary content for the windows; their plain text where too little is there to train on."""
-    try:
-        return zstandard.train_dictionary(size, windows + [_TABLE_ROOM] * 200, k=32, d=8).as_bytes()
-    except zstandard.ZstdError:
-        return b"".join(dict.fromkeys(windows))[-size:] or b" " * 8
-
-
-class WindowDistances(dict):
-    """Distance of a word's window, computed when first asked for."""
-
-    def __init__(self, ordinary: bytes, toxic: bytes):
+    def __init__(self, model: ToxicityModel):
         super().__init__()
-        self._ordinary, self._toxic = _compressor(ordinary), _compressor(toxic)
+        self._beginnings = model.beginnings
 
-    def __missing__(self, word: str) -> int:
+    def __missing__(self, word: str) -> float:
         if len(self) >= REMEMBERED:
             self.clear()
-        window = _window(word)
-        self[word] = found = len(self._ordinary.compress(window)) - len(self._toxic.compress(window))
+        self[word] = found = max(self._beginnings.get(x, 0.0) for x in _terms(word))
         return found
 
 
-def fit(texts: list[str], toxic: list[int], ordinary_size: int = 65_536, toxic_size: int = 4_096,
-        support: int = 4, evidence: float = 30.0) -> ToxicityModel:
-    """Train the dictionaries on two thirds of the texts and calibrate on the rest.
-
-    The toxic dictionary is trained on the words and word beginnings that at least ``support``
-    toxic texts share and that are so much rarer in ordinary ones that their log-likelihood
-    ratio reaches ``evidence``, once for each text.
+def _strengths(seen: list[Counter], texts: list[int], support: int) -> dict[str, float]:
+    """How much likelier a term is in toxic texts: a lower bound of the logarithm of the ratio, so that
+    the same ratio counts for less where it rests on few texts."""
+    return {x: math.log((n / texts[1]) / ((seen[0][x] + 0.5) / texts[0])) - 2 * math.sqrt(1 / n + 1 / (seen[0][x] + 0.5))
+            for x, n in seen[1].items() if n >= support}
+
+
+def _left_out_strengths(words: list[list[str]], labels: np.ndarray, seen: list[list[Counter]], support: int) -> list[np.ndarray]:
+    """For each text the strongest term of each word, judged by the parts that the text is not in."""
+    found: list[np.ndarray] = [np.empty(0)] * len(words)
+    for part in range(_PARTS):
+        others = [p for p in range(_PARTS) if p != part]
+        sides = [sum((seen[p][side] for p in others), Counter()) for side in (0, 1)]
+        at = np.arange(len(words)) % _PARTS != part
+        strengths = _strengths(sides, [max(1, int((at & (labels == side)).sum())) for side in (0, 1)], support)
+        known: dict[str, float] = {}
+        for i in range(part, len(words), _PARTS):
+            for w in words[i]:
+                if w not in known:
+                    known[w] = max(strengths.get(x, -np.inf) for x in _terms(w))
+            found[i] = np.array([known[w] for w in words[i]], dtype=float)
+    return found
+
+
+def fit(texts: list[str], toxic: list[int], support: int = 4) -> ToxicityModel:
+    """Find the beginnings that at least ``support`` toxic texts share and that are surely rarer in
+    ordinary ones, and calibrate the score.
+
+    How sure is sure enough, and the score by weight, come from cross-validation: each text is
+    judged by beginnings found without it.
     Without texts of either class every text scores the share of toxic ones (or 0).
     """
-    words = [set(words_of(t)) for t in texts]
+    words = [words_of(t) for t in texts]
     labels = np.asarray(toxic, dtype=int)
     base = float(labels.mean()) if len(labels) else 0.0
     if not 0 < base < 1:
-        return ToxicityModel(b" " * 8, b" " * 8, 1 << 20, 0.0, (base,) * (MOST_HITS + 1))
-    train = np.arange(len(words)) % 3 != 2
-    usual = Counter(w for ws, y, t in zip(words, labels, train) if t and not y for w in ws)
-    sides = [Counter(x for ws, y, t in zip(words, labels, train) if t and y == side for x in _stems(ws)) for side in (0, 1)]
-    odds = [max(1, int((train & (labels == side)).sum())) for side in (0, 1)]
-    weight = {x: n * math.log((n / odds[1]) / ((sides[0][x] + 0.5) / odds[0])) for x, n in sides[1].items() if n >= support}
-    special = [x for x, g in sorted(weight.items(), key=lambda item: (-item[1], item[0])) if g >= evidence for _ in range(sides[1][x])]
-    ordinary = _trained(ordinary_size, [_window(w) for w, n in usual.most_common() if n > 1 for _ in range(min(n, 20))])
-    particular = _trained(toxic_size, [_window(w) for w in special])
-    distances = WindowDistances(ordinary, particular)
-    found = [np.array([distances[w] for w in words_of(t)]) for t in texts]
-    usual_ones = np.concatenate([d for d, y in zip(found, labels) if not y])
+        return ToxicityModel({}, 0.0, (base,) * (MOST_WEIGHT + 1))
+    seen = [[Counter(), Counter()] for _ in range(_PARTS)]
+    for i, (ws, y) in enumerate(zip(words, labels)):
+        seen[i % _PARTS][y].update(set().union(*map(_terms, set(ws))))
+    left_out = _left_out_strengths(words, labels, seen, support)
+    usual_ones = np.concatenate([d for d, y in zip(left_out, labels) if not y])
     best = None
-    for distance in range(1, 16):
-        chance = float((usual_ones >= distance).mean()) if len(usual_ones) else 0.0
-        hits = np.array([_count(int((d >= distance).sum()), len(d), chance) for d in found])
-        scores = _scores(hits, labels, base)
-        p = np.clip(np.array(scores)[hits], 1e-6, 1 - 1e-6)[~train]
-        loss = -np.mean(np.where(labels[~train] == 1, np.log(p), np.log(1 - p)))
+    for bound in _BOUNDS:
+        chance = float(usual_ones[usual_ones >= bound].sum() / max(1, len(usual_ones)))
+        weights = np.array([_weight(d[d >= bound].sum(), len(d), chance) for d in left_out])
+        scores = _scores(weights, labels, base)
+        p = np.clip(np.array(scores)[weights], 1e-6, 1 - 1e-6)
+        loss = -np.mean(np.where(labels == 1, np.log(p), np.log(1 - p)))
         if best is None or loss < best[0]:
-            best = loss, distance, chance, scores
-    return ToxicityModel(ordinary, particular, *best[1:])
+            best = loss, bound, chance, scores
+    _, bound, chance, scores = best
+    sides = [sum((part[side] for part in seen), Counter()) for side in (0, 1)]
+    strengths = _strengths(sides, [int((labels == side).sum()) for side in (0, 1)], support)
+    return ToxicityModel({x: g for x, g in strengths.items() if g >= bound}, chance, scores)
 
 
-def _count(hits: int, words: int, chance: float) -> int:
-    """Toxic windows beyond three times what chance gives a text of so many words."""
-    return min(MOST_HITS, max(0, math.ceil(hits - 3 * chance * words)))
+def _weight(telling: float, words: int, chance: float) -> int:
+    """Weight of the telling words beyond three times what chance gives a text of so many words."""
+    return min(MOST_WEIGHT, max(0, math.ceil(telling - 3 * chance * words)))
 
 
-def _scores(hits: np.ndarray, labels: np.ndarray, base: float) -> tuple[float, ...]:
-    """Share of toxic texts by count of toxic windows, smoothed and never falling."""
-    seen = np.bincount(hits, minlength=MOST_HITS + 1)
-    bad = np.bincount(hits, weights=labels, minlength=MOST_HITS + 1)
+def _scores(weights: np.ndarray, labels: np.ndarray, base: float) -> tuple[float, ...]:
+    """Share of toxic texts by weight of telling words, smoothed and never falling."""
+    seen = np.bincount(weights, minlength=MOST_WEIGHT + 1)
+    bad = np.bincount(weights, weights=labels, minlength=MOST_WEIGHT + 1)
     return tuple(np.maximum.accumulate((bad + 2 * base) / (seen + 2)).tolist())
 
 
@@ -145,12 +138,12 @@ def score_column(model: ToxicityModel, text: Column) -> Column:
 
     @F.pandas_udf("double")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        distances = WindowDistances(model.ordinary, model.toxic)
+        telling = TellingWords(model)
         for texts in batches:
             scores = []
             for words in map(words_of, texts):
-                hits = sum(distances[w] >= model.distance for w in words)
-                scores.append(model.scores[_count(hits, len(words), model.chance)])
+                weight = _weight(sum(telling[w] for w in words), len(words), model.chance)
+                scores.append(model.scores[weight])
             yield pd.Series(scores, dtype="float64")
 
     return scored(text)

@@ -215,6 +215,29 @@ def test_toxicity_on_made_up_insults(spark, words):
     assert got[None].predicted == 0 and toxicity.fit([], []).scores[0] == 0
 
 
+def test_toxicity_of_words_that_share_only_a_beginning(words):
+    """Made-up languages: in one the insult is a word, in the other a beginning with ever new endings."""
+    rng = random.Random(2)
+    ending = lambda: "".join(rng.choices("klmnoprstu", k=4))
+    texts, labels = [], []
+    for i in range(900):
+        text, bad = rng.choices(words, k=60), i % 8 == 0
+        insults = [rng.choice(["zounds", "knavish"]) if i % 16 else "vequ" + ending() for _ in range(3)]
+        texts.append(" ".join(text + insults * bad))
+        labels.append(int(bad))
+    model = toxicity.fit(texts[:600], labels[:600])
+    telling = toxicity.TellingWords(model)
+    assert telling["vequzzzz"] > 0 and telling["zounds"] > 0 and telling[words[0]] == 0
+
+
+def test_held_out_toxic_texts_of_every_language(spark):
+    base = data_dir("sf0.1")
+    facts = spark.read.parquet(f"{base}/labels.parquet").join(spark.read.parquet(f"{base}/documents.parquet"), "doc_id")
+    found = jobs.toxicity_scores(spark, base).where("held_out").join(facts.where("toxic = 1").select("doc_id", "lang"), "doc_id")
+    recall = {r.lang: r.recall for r in found.groupBy("lang").agg(F.avg("predicted").alias("recall")).collect()}
+    assert len(recall) == 4 and min(recall.values()) > 0.75, recall
+
+
 def test_held_out_scores(spark):
     base = data_dir("sf0.01")
     labels = spark.read.parquet(f"{base}/labels.parquet")
