@@ -56,13 +56,16 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Verdict on every page's url.  A page is labelled by the document whose number its path holds:
-    blocked if that is toxic or of low quality."""
+    """Verdict on every page's url, by rules learned from two kinds of labels: whether the host has a
+    spam word, and for the other pages whether the document whose number the path holds is toxic or of low
+    quality.  They are learned apart, since only some pages have such a document."""
     pages, labels = _table(spark, base_dir, "pages"), _table(spark, base_dir, "labels").dropDuplicates(["doc_id"])
     number = F.expr(r"try_cast(regexp_extract(url, '://[^/?#]*/[^?#]*?([0-9]+)', 1) as long)")
-    labelled = pages.select("url", number.alias("doc_id")).join(labels, "doc_id").select(
+    spam = url_rules.has_spam_word(F.col("url"))
+    by_host = pages.select("url", spam.alias("blocked"))
+    by_document = pages.where(~spam).select("url", number.alias("doc_id")).join(labels, "doc_id").select(
         "url", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("blocked"))
-    return url_rules.judge(pages, url_rules.mine(labelled))
+    return url_rules.judge(pages, [*url_rules.mine(by_host), *url_rules.mine(by_document)])
 
 
 def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:

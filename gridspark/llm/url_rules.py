@@ -1,7 +1,7 @@
 """URL filtering with a rule list and with association rules mined from labelled URLs.
 
 FP-growth finds combinations of URL tokens that go along with blocked pages.  Rules that are
-too rare or too uncertain, or that add tokens to a rule already kept, are dropped.  The rest
+too rare or too uncertain, that chance may have made, or that add tokens to a rule already kept, are dropped.  The rest
 are matched through an inverted index from a rule's first token to the rules.  Everything is
 built-in DataFrame work; a url is judged in one projection.
 """
@@ -18,6 +18,11 @@ from pyspark.sql import functions as F
 
 _BLOCKED = "label=block"
 
+#: Words that name what unwanted sites offer or do.  A host with one of them between dots and
+#: hyphens counts as a blocked example to learn from, also where nothing is known of its pages.
+SPAM_WORDS = ("adult", "ads", "bet", "bets", "betting", "casino", "gambling", "loans", "malware", "phishing",
+              "pills", "porn", "spam", "viagra", "warez", "xxx")
+
 
 @dataclass(frozen=True)
 class ListRule:
@@ -54,18 +59,30 @@ def tokens_of(url: Column) -> Column:
     return F.array_distinct(F.concat(part(host_of(url), r"\.", "host="), part(path_of(url), r"[/._-]", "path=")))
 
 
-def mine(labelled: DataFrame, support: float = 0.005, confidence: float = 0.6, most_tokens: int = 3,
+def has_spam_word(url: Column) -> Column:
+    """Whether the host has one of ``SPAM_WORDS`` as a whole part."""
+    return F.arrays_overlap(F.split(host_of(url), r"[.-]"), F.array(*[F.lit(w) for w in SPAM_WORDS]))
+
+
+def mine(labelled: DataFrame, least: int = 10, confidence: float = 0.6, certainty: float = 4.0, most_tokens: int = 3,
          most_rules: int = 1000) -> list[tuple[str, ...]]:
     """Token combinations of which at least the share ``confidence`` is blocked.
 
-    ``labelled`` has url and blocked (boolean; null counts as not blocked).  ``support`` is the least
-    share of all labelled urls that a combination and the block must be found in together; it bounds
-    the number of rules, and ``most_rules`` the number that come to the driver, surest first.
+    ``labelled`` has url and blocked (boolean; null counts as not blocked).  At least ``least`` blocked
+    urls must have the combination, however many urls there are, and its blocked share must lie
+    ``certainty`` standard errors above that of all urls.  ``most_rules`` bounds the number that come
+    to the driver, surest first.
     """
     rows = labelled.select(F.concat(tokens_of(F.col("url")), F.when(F.col("blocked"), F.array(F.lit(_BLOCKED)))
                                     .otherwise(F.array().cast("array<string>"))).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(rows)
-    found = (model.associationRules.where((F.col("consequent")[0] == _BLOCKED) & (F.size("antecedent") <= most_tokens))
+    total = rows.count()
+    if not total:
+        return []
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, (least - 0.5) / total), minConfidence=confidence).fit(rows)
+    usual, urls = F.col("confidence") / F.col("lift"), F.col("support") * total / F.col("confidence")
+    sure = F.col("confidence") - usual >= certainty * F.sqrt(usual * (1 - usual) / urls)
+    found = (model.associationRules.where((F.col("consequent")[0] == _BLOCKED) & (F.size("antecedent") <= most_tokens)
+                                          & (F.col("support") * total > least - 0.5) & sure & (F.col("lift") > 1))
              .select(F.array_sort("antecedent").alias("tokens"), "confidence", "support")
              .orderBy(F.desc("confidence"), F.desc("support"), "tokens").limit(most_rules).collect())
     kept: list[tuple[str, ...]] = []

@@ -201,6 +201,19 @@ def test_url_rules(spark):
     _same(url_rules.judge(pages, mined).collect(), [(i, *v) for i, v in enumerate(urls.values())])
 
 
+def test_url_rules_catch_spam_hosts_and_nothing_by_chance(spark):
+    base = data_dir("sf0.1")
+    host = url_rules.host_of(F.col("url"))
+    pages = spark.read.parquet(f"{base}/pages.parquet").select("page_id", host.rlike("casino-win|free-bets|ads-track|spam-farm|cheap-pills|adult-x").alias("spam"))
+    free = jobs.url_verdicts(spark, base).where("rule is null").join(pages, "page_id")
+    assert {(r.spam, r.verdict) for r in free.select("spam", "verdict").distinct().collect()} == {(True, "block"), (False, "allow")}
+    rng = random.Random(4)
+    noise = [(f"x://h{rng.randrange(40)}.com/{rng.choice('abcd')}/{i}", rng.random() < 0.25) for i in range(1500)]
+    rare = [(f"x://{'bad' if i % 200 == 0 else f'h{i % 40}'}.com/{i}", i % 200 == 0) for i in range(4000)]
+    assert url_rules.mine(spark.createDataFrame(noise, "url string, blocked boolean")) == []
+    assert url_rules.mine(spark.createDataFrame(rare, "url string, blocked boolean")) == [("host=bad",)]
+
+
 def test_toxicity_on_made_up_insults(spark, words):
     rng = random.Random(1)
     rows = []
