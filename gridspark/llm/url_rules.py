@@ -8,6 +8,7 @@ built-in DataFrame work; a url is judged in one projection.
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -64,14 +65,14 @@ def has_spam_word(url: Column) -> Column:
     return F.arrays_overlap(F.split(host_of(url), r"[.-]"), F.array(*[F.lit(w) for w in SPAM_WORDS]))
 
 
-def mine(labelled: DataFrame, least: int = 10, confidence: float = 0.6, certainty: float = 4.0, most_tokens: int = 3,
-         most_rules: int = 1000) -> list[tuple[str, ...]]:
+def mine(labelled: DataFrame, least: int = 10, confidence: float = 0.6, certainty: float = 4.0,
+         most_tokens: int = 3) -> list[tuple[str, ...]]:
     """Token combinations of which at least the share ``confidence`` is blocked.
 
     ``labelled`` has url and blocked (boolean; null counts as not blocked).  At least ``least`` blocked
     urls must have the combination, however many urls there are, and its blocked share must lie
-    ``certainty`` standard errors above that of all urls.  ``most_rules`` bounds the number that come
-    to the driver, surest first.
+    ``certainty`` standard errors above that of all urls.  Combinations that hold a smaller one are
+    dropped before the rest, all of them, come to the driver.
     """
     rows = labelled.select(F.concat(tokens_of(F.col("url")), F.when(F.col("blocked"), F.array(F.lit(_BLOCKED)))
                                     .otherwise(F.array().cast("array<string>"))).alias("items"))
@@ -83,13 +84,14 @@ def mine(labelled: DataFrame, least: int = 10, confidence: float = 0.6, certaint
     sure = F.col("confidence") - usual >= certainty * F.sqrt(usual * (1 - usual) / urls)
     found = (model.associationRules.where((F.col("consequent")[0] == _BLOCKED) & (F.size("antecedent") <= most_tokens)
                                           & (F.col("support") * total > least - 0.5) & sure & (F.col("lift") > 1))
-             .select(F.array_sort("antecedent").alias("tokens"), "confidence", "support")
-             .orderBy(F.desc("confidence"), F.desc("support"), "tokens").limit(most_rules).collect())
-    kept: list[tuple[str, ...]] = []
-    for row in sorted(found, key=lambda r: len(r.tokens)):
-        if not any(set(rule) <= set(row.tokens) for rule in kept):
-            kept.append(tuple(row.tokens))
-    return kept
+             .select(F.array_sort("antecedent").alias("tokens"))).persist()
+    parts = F.aggregate("tokens", F.array(F.array().cast("array<string>")),
+                        lambda done, token: F.concat(done, F.transform(done, lambda part: F.concat(part, F.array(token)))))
+    smaller = found.select("tokens", F.explode(parts).alias("part")).where(F.size("part") < F.size("tokens"))
+    redundant = smaller.join(found.select(F.col("tokens").alias("part")), "part", "left_semi").select("tokens")
+    kept = found.join(redundant, "tokens", "left_anti").collect()
+    found.unpersist()
+    return sorted((tuple(row.tokens) for row in kept), key=lambda rule: (len(rule), rule))
 
 
 def blocked_by(rules: Sequence[tuple[str, ...]], url: Column) -> Column:
@@ -99,9 +101,8 @@ def blocked_by(rules: Sequence[tuple[str, ...]], url: Column) -> Column:
     index: dict[str, list[tuple[str, ...]]] = defaultdict(list)
     for rule in rules:
         index[rule[0]].append(rule)
-    texts = lambda words: F.array(*[F.lit(w) for w in words])
-    by_token = F.create_map(*[x for token, own in sorted(index.items())
-                              for x in (F.lit(token), F.array(*[texts(rule) for rule in own]))])
+    # One constant, however many rules there are: an expression for each would outgrow the plan.
+    by_token = F.from_json(F.lit(json.dumps(index)), "map<string,array<array<string>>>")
     return F.exists(F.array(tokens_of(url)), lambda have: F.exists(have, lambda token: F.coalesce(F.exists(
         F.element_at(by_token, token), lambda rule: F.size(F.array_except(rule, have)) == 0), F.lit(False))))
 

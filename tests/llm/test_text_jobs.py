@@ -214,6 +214,20 @@ def test_url_rules_catch_spam_hosts_and_nothing_by_chance(spark):
     assert url_rules.mine(spark.createDataFrame(rare, "url string, blocked boolean")) == [("host=bad",)]
 
 
+def test_every_blocked_host_keeps_its_rule(spark):
+    """Each of 60 bad hosts has many longer combinations as sure as its own name, and more frequent than rare hosts."""
+    tails = [f"{a}/{b}/{c}" for a in ("com", "net") for b in ("en", "de") for c in ("html", "php")]
+    rows = [(f"x://{kind}{k}.{tail}/{i}", kind == "bad") for kind in ("bad", "fine") for k in range(60) for tail in tails for i in range(12)]
+    rows += [(f"x://rare{k}.com/en/html/{i}", True) for k in range(5) for i in range(20)]
+    seen = spark.createDataFrame(rows, "url string, blocked boolean")
+    mined = url_rules.mine(seen)
+    assert mined == sorted([*((f"host=bad{k}",) for k in range(60)), *((f"host=rare{k}",) for k in range(5))])
+    pages = seen.withColumn("page_id", F.monotonically_increasing_id())
+    many = [*mined, *((f"host=other{k}",) for k in range(3000))]
+    judged = url_rules.judge(pages, many, rules=()).join(pages.select("page_id", "blocked"), "page_id")
+    assert judged.where((F.col("verdict") == "block") != F.col("blocked")).isEmpty()
+
+
 def test_toxicity_on_made_up_insults(spark, words):
     rng = random.Random(1)
     rows = []
