@@ -106,8 +106,13 @@ def _zip_members(batches):
 
 def read_zip(spark: SparkSession, paths: list[str], sep: str = ";") -> DataFrame:
     """Rows of every CSV and JSON member of the zip files."""
-    members = (spark.read.format("binaryFile").load(paths).select("path", "content")
-               .mapInPandas(_zip_members, "path string, member string, kind string, text string"))
+    return read_archives(spark.read.format("binaryFile").load(paths), sep)
+
+
+def read_archives(archives: DataFrame, sep: str = ";") -> DataFrame:
+    """Rows of every CSV and JSON member of zip archives given as (path, content)."""
+    members = (archives.select("path", "content").mapInPandas(
+        _zip_members, "path string, member string, kind string, text string"))
     csv_lines = (members.filter(F.col("kind") == "csv")
                  .select("path", "member", F.posexplode(F.split("text", r"\r?\n")).alias("i", "line"))
                  .filter((F.col("i") > 0) & (F.length("line") > 0)))
