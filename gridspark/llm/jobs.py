@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridspark.llm import (fingerprints, ngram_join, packing, piece_tokenizer, quality_model, quality_rules,
+from gridspark.llm import (centroids, fingerprints, merkle, ngram_join, packing, piece_tokenizer, quality_model, quality_rules,
                            token_files, toxicity, url_rules, warc)
 
 #: Rows of either kind on which the quality model is fitted, and labelled rows for toxicity.
@@ -114,3 +114,17 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Class of near duplicates and number of links of every document."""
     return ngram_join.near_duplicates(_table(spark, base_dir, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Nearest of 40 centroids for every vector, after five rounds."""
+    return centroids.cluster(_table(spark, base_dir, "embeddings"))
+
+
+def manifest_proofs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Manifest over all documents, and the proof of each; half of them are checked with their line
+    breaks removed, which must be found out where there are any."""
+    documents = _table(spark, base_dir, "documents")
+    even = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    joined_lines = F.when(even, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    return merkle.prove(merkle.build(documents, claims={"text": joined_lines})).withColumnRenamed("key", "doc_id")
