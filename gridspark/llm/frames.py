@@ -65,3 +65,26 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: i
             starts = [0, *(np.flatnonzero(new) + 1).tolist(), batch.num_rows]
             for a, b in zip(starts[:-1], starts[1:]):
                 yield batch.slice(a, b - a)
+
+
+def runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """Runs of rows with equal keys, which may reach over batches."""
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        columns = [batch.column(k) for k in keys]
+        new = np.zeros(batch.num_rows, bool)
+        for c in columns:
+            new[1:] |= pc.not_equal(c[1:], c[:-1]).to_numpy(zero_copy_only=False)
+        starts = [0, *np.flatnonzero(new).tolist(), batch.num_rows]
+        for a, b in zip(starts[:-1], starts[1:]):
+            key = tuple(c[a].as_py() for c in columns)
+            if held and key != last:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(a, b - a))
+            last = key
+    if held:
+        yield pa.Table.from_batches(held)

@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridspark.llm import (centroids, fingerprints, merkle, ngram_join, packing, piece_tokenizer, quality_model, quality_rules,
-                           token_files, toxicity, url_rules, warc)
+from gridspark.llm import (centroids, fingerprints, merkle, ngram_join, packing, piece_tokenizer, quality_model,
+                           quality_rules, sketch_dedup, token_files, toxicity, url_rules, warc)
 
 #: Rows of either kind on which the quality model is fitted, and labelled rows for toxicity.
 QUALITY_SAMPLE, TOXICITY_SAMPLE = 10_000, 6_000
@@ -128,3 +128,8 @@ def manifest_proofs(spark: SparkSession, base_dir: str) -> DataFrame:
     even = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
     joined_lines = F.when(even, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
     return merkle.prove(merkle.build(documents, claims={"text": joined_lines})).withColumnRenamed("key", "doc_id")
+
+
+def near_duplicate_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which documents near duplicates connect, and the one of each class to keep."""
+    return sketch_dedup.near_duplicates(_table(spark, base_dir, "documents"))

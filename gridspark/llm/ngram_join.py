@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspark.llm.components import components
-from gridspark.llm.frames import free_name, partitions, stored, text_slices
+from gridspark.llm.frames import free_name, partitions, runs, stored, text_slices
 
 WORDS, LEAST = 5, 0.8
 #: 28 bands of 5 values miss a pair of similarity 0.8 once in 70,000, and more similar pairs far less.
@@ -125,29 +125,6 @@ def similar_pairs(sets: list[np.ndarray], others: list[np.ndarray] | None, least
             yield i, alive
 
 
-def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
-    """Runs of rows with equal keys, which may reach over batches."""
-    held: list[pa.RecordBatch] = []
-    last = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        columns = [batch.column(k) for k in keys]
-        new = np.zeros(batch.num_rows, bool)
-        for c in columns:
-            new[1:] |= pc.not_equal(c[1:], c[:-1]).to_numpy(zero_copy_only=False)
-        starts = [0, *np.flatnonzero(new).tolist(), batch.num_rows]
-        for a, b in zip(starts[:-1], starts[1:]):
-            key = tuple(c[a].as_py() for c in columns)
-            if held and key != last:
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(batch.slice(a, b - a))
-            last = key
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _signed(documents: DataFrame) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -165,7 +142,7 @@ def _signed(documents: DataFrame) -> DataFrame:
 def _compared(members: DataFrame, documents: DataFrame, least: float) -> DataFrame:
     """Verified links of each node within its blocks: how many, and a node that stands for those it reaches there."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _groups(batches, ["group", "low", "high"]):
+        for rows in runs(batches, ["group", "low", "high"]):
             low, high = rows.column("low")[0].as_py(), rows.column("high")[0].as_py()
             sides: dict[int, dict[bytes, np.ndarray]] = {low: {}, high: {}}
             sets = ngrams(rows.column("text").combine_chunks())
