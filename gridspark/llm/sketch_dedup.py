@@ -41,9 +41,9 @@ _FACTORS = np.array([xxhash.xxh64_intdigest(f"sample {k}") | 1 for k in range(BA
 def shingles(texts: pa.Array, n: int = WORDS) -> list[np.ndarray]:
     """Sorted distinct hashes of each text's ``n``-word shingles, with A to Z in lower case and ASCII white space
     between words; a text of fewer words is one shingle, and one without words has none."""
-    words = pc.ascii_split_whitespace(pc.ascii_trim(pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), "")), _SPACE))
+    words = pc.ascii_split_whitespace(pc.ascii_trim(pc.fill_null(texts.cast(pa.large_string()), ""), _SPACE))
     known = words.flatten().dictionary_encode()
-    hashes = np.array([xxhash.xxh64_intdigest(w) for w in known.dictionary.to_pylist()], dtype=np.uint64)
+    hashes = np.array([xxhash.xxh64_intdigest(w.encode().lower()) for w in known.dictionary.to_pylist()], dtype=np.uint64)
     own = hashes[known.indices.to_numpy()] if len(known) else np.zeros(0, np.uint64)
     rolled = np.zeros(max(0, len(own) - n + 1), np.uint64)
     for k in range(n):

@@ -91,5 +91,5 @@ def test_differing_bits_tell_similarities_apart():
 
 
 def test_shingles_ignore_only_the_case_of_ascii_letters():
-    a, b, c, none = sketch_dedup.shingles(pa.array(["É X y", " É x\tY\n", "é x y", " "]))
+    a, b, c, none = sketch_dedup.shingles(pa.array(["before the slice", "É X y", " É x\tY\n", "é x y", " "])[1:])
     assert a.tolist() == b.tolist() != c.tolist() and not len(none)
