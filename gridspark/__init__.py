@@ -9,7 +9,7 @@ Structured Streaming jobs.
 
 import sys
 
-__version__ = "0.1.1"
+__version__ = "0.2.0"
 
 
 def _ship_by_value() -> None:

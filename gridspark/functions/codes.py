@@ -20,6 +20,9 @@ TARIFF_LEVELS = {
     "vermelhapatamar2": 3,
 }
 
+# Known flag names and spellings, without accents, white space and hyphens.
+TARIFF_FLAGS = ("verde", "amarela", "vermelhapatamar1", "vermelhapatamar2", "vermelhap1", "vermelhap2", "escassez", "escassezhidrica")
+
 # Energy sources counted as renewable in the generation mix.
 RENEWABLE_SOURCES = ("hidraulica", "eolica", "solar")
 

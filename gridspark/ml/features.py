@@ -6,7 +6,7 @@ calendar span times the number of subsystems, not the volume of landed rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridspark.functions.codes import capacity_of, criticality, weekday_monday0
@@ -22,6 +22,12 @@ TRAINING_COLUMNS = ["subsystem", "h", "load", "hour", "day_of_week", "month", "q
                     "stress", "criticality", "efficiency"]
 
 
+def calendar_columns(at: str = "h") -> dict[str, Column]:
+    hour, weekday = F.hour(at), weekday_monday0(at)
+    return {"hour": hour.cast("int"), "day_of_week": weekday.cast("int"), "month": F.month(at).cast("int"),
+            "quarter": F.quarter(at).cast("int"), "is_weekend": weekday >= 5, "is_peak_hour": hour.between(18, 21)}
+
+
 def model_rows(sl: DataFrame, prices: DataFrame) -> DataFrame:
     """Every (subsystem, h) with calendar, weather, price, lag, rolling and domain features.
 
@@ -30,13 +36,9 @@ def model_rows(sl: DataFrame, prices: DataFrame) -> DataFrame:
     feats = lag_rolling_features(sl).join(sl.select("subsystem", "h", "temperature"),
                                           ["subsystem", "h"])
     j = feats.join(prices, ["subsystem", "h"], "left")
-    hour = F.hour("h")
-    dow = weekday_monday0("h")
     stress = F.col("load") / capacity_of("subsystem")
     return j.select(
-        "subsystem", "h", "load", hour.cast("int").alias("hour"), dow.cast("int").alias("day_of_week"),
-        F.month("h").cast("int").alias("month"), F.quarter("h").cast("int").alias("quarter"),
-        (dow >= 5).alias("is_weekend"), hour.between(18, 21).alias("is_peak_hour"),
+        "subsystem", "h", "load", *[c.alias(name) for name, c in calendar_columns().items()],
         "temperature", "price", *LAG_ROLLING, stress.alias("stress"),
         criticality(stress).alias("criticality"),
         F.try_divide(F.col("load"), F.col("price") + 1).alias("efficiency"))

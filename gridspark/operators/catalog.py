@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,7 +92,8 @@ def records_in_range(stored: DataFrame, datasets, start, end, regions=None, pata
     """Stored records of the datasets with start <= period_start <= end, newest first."""
     if not datasets:
         raise ValueError("datasets is required")
-    r = flt.time_range(flt.in_list(stored, "dataset_id", datasets), "period_start", start, end)
+    r = flt.in_months(flt.in_list(stored, "dataset_id", datasets), start, end)
+    r = flt.time_range(r, "period_start", start, end)
     r = flt.in_list(r, "region", regions)
     if patamar is not None:
         r = r.filter((F.col("dataset_id") != "cmo_pld") | (F.col("patamar") == patamar))
@@ -98,6 +101,31 @@ def records_in_range(stored: DataFrame, datasets, start, end, regions=None, pata
             .orderBy(F.desc("period_start"), "record_id"))
 
 
+def latest_records(stored: DataFrame, dataset: str | None = None, hours_back: int = 24, as_of=None, year: int | None = None) -> DataFrame:
+    """Records of ``dataset`` (or of every one) with as_of - hours_back < period_start <= as_of, or of one UTC year; newest first.
+
+    ``as_of`` is by default each dataset's latest period.  Those are looked up first, one value per dataset,
+    so that only the months asked for are read.
+    """
+    rows = flt.equals(stored, "dataset_id", dataset)
+    if year is not None:
+        found = flt.in_year(rows.filter(F.col("year") == year), "period_start", year)
+    else:
+        if as_of is not None:
+            latest = {dataset: as_of}
+        else:
+            latest = {r.dataset_id: r.latest for r in rows.groupBy("dataset_id").agg(F.max("period_start").alias("latest")).collect()}
+        parts = []
+        for name, at in latest.items():
+            end = F.lit(at).cast("timestamp")
+            start = end - F.make_interval(hours=F.lit(int(hours_back)))
+            parts.append(flt.in_months(flt.equals(rows, "dataset_id", name), start, end).filter(
+                (F.col("period_start") > start) & (F.col("period_start") <= end)))
+        found = reduce(DataFrame.unionByName, parts) if parts else rows
+    return found.select("dataset_id", "period_start", "subsystem", "metric_name", "value", "unit", "record_id").orderBy(
+        F.desc("period_start"), "record_id")
+
+
 def records_page(stored: DataFrame, dataset_id: str, page: int = 1, page_size: int = 20,
                  sort: str = "period_start", order: str = "desc") -> DataFrame:
     """One page of a dataset's records; ``offset``/``limit`` over a total order."""

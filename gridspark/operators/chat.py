@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridspark.functions import text as T
+from gridspark.operators.ranges import range_totals
 
 # Price per 1000 tokens by model; other or missing models cost 0.
 DEFAULT_MODEL_PRICES = {"modelo-a": 0.03, "modelo-b": 0.015, "modelo-c": 0.0015}
 SESSION_GAP_SECONDS = 3600
+# Dataset that answers questions on a topic; generation has several, named after it.
+TOPIC_DATASETS = {"carga_energia": "carga", "cmo_pld": "cmo", "bandeiras_tarifarias": "bandeira"}
+# Subsystem that each region of a question stands for.
+REGION_SUBSYSTEMS = {"Sudeste/CO": "SUDESTE", "Sul": "SUL", "Nordeste": "NORDESTE", "Norte": "NORTE"}
 
 
 def question_tags(chat: DataFrame) -> DataFrame:
@@ -28,6 +33,40 @@ def intent_rollup(chat: DataFrame) -> DataFrame:
     return tagged.groupBy("day", "intent", "region").agg(F.count("*").alias("questions"))
 
 
+def answer_questions(chat: DataFrame, records: DataFrame) -> DataFrame:
+    """Each user question answered from the stored records of its topic, for the period and regions it names.
+
+    A question without a period is about the last week; one without regions about all.  Tariff flags
+    are those from the period's start on, whatever region is named.  ``records`` counts the records
+    found; average, maximum and latest period are null when there are none, as for topics without records.
+    """
+    c, at = F.col("content"), F.col("created_at")
+    asked = chat.filter(F.col("role") == "user").select("message_id", T.intent(c).alias("intent"), T.period(c).alias("period"),
+                                                        F.array_distinct(T.regions(c)).alias("regions"), "created_at")
+    period, today = F.col("period"), F.date_trunc("DAY", at)
+    start = (F.when(period == "today", today).when(period == "yesterday", today - F.expr("INTERVAL 1 DAY"))
+             .otherwise(at - F.make_interval(days=F.when(period == "month", 30).when(period == "year", 365).otherwise(7))))
+    end = (F.when(F.col("intent") == "bandeira", F.greatest("created_at", records.agg(F.max("period_start")).scalar()))
+           .when(period == "yesterday", today - F.expr("INTERVAL 1 MICROSECOND")).otherwise(at))
+    names = F.create_map(*[F.lit(x) for pair in REGION_SUBSYSTEMS.items() for x in pair])
+    every = (F.size("regions") == 0) | (F.col("intent") == "bandeira")
+    places = F.when(every, F.array(F.lit("*"))).otherwise(F.transform("regions", lambda r: names[r]))
+    series = lambda topic, place: F.concat_ws("|", topic, place)
+    ranges = asked.filter(F.col("intent").isNotNull()).select(
+        F.col("message_id").alias("id"), "intent", start.alias("start"), end.alias("end"), F.explode(places).alias("place"))
+    dataset = F.col("dataset_id")
+    topic = F.when(dataset.contains("geracao"), "geracao")
+    for name, about in TOPIC_DATASETS.items():
+        topic = topic.when(dataset == name, about)
+    facts = records.select(topic.alias("topic"), F.explode(F.array(F.lit("*"), F.upper("subsystem"))).alias("place"),
+                           F.col("period_start").alias("at"), "value").filter("topic is not null and place is not null")
+    found = range_totals(ranges.withColumn("series", series(F.col("intent"), F.col("place"))),
+                         facts.withColumn("series", series(F.col("topic"), F.col("place"))))
+    return asked.join(found.withColumnRenamed("id", "message_id"), "message_id", "left").select(
+        "message_id", "intent", F.coalesce("n", F.lit(0)).alias("records"), (F.col("total") / F.col("n")).alias("avg_value"),
+        F.col("highest").alias("max_value"), F.col("latest").alias("latest_period"))
+
+
 def usage_hourly(chat: DataFrame) -> DataFrame:
     reply_len = F.when(F.col("role") == "assistant", F.char_length("content"))
     return (chat.groupBy(F.date_trunc("hour", "created_at").alias("hour"))

@@ -19,6 +19,15 @@ def time_range(df: DataFrame, column: str, start=None, end=None) -> DataFrame:
     return df
 
 
+def in_months(df: DataFrame, start=None, end=None) -> DataFrame:
+    """Rows of a table partitioned by year and month that may lie between two instants: only those partitions are read."""
+    month = F.col("year") * 12 + F.col("month")
+    of = lambda at: (lambda t: F.year(t) * 12 + F.month(t))(F.lit(at).cast("timestamp"))
+    if start is not None:
+        df = df.filter(month >= of(start))
+    return df if end is None else df.filter(month <= of(end))
+
+
 def in_list(df: DataFrame, column: str, values=None) -> DataFrame:
     """Rows whose column is one of ``values``; no list keeps every row."""
     return df if not values else df.filter(F.col(column).isin(list(values)))

@@ -19,6 +19,11 @@ INGEST_KEY = ["dataset_id", "period_start", "region", "metric_name"]
 RECORD_COLUMNS = ["dataset_id", "period_start", "period_end", "year", "month", "day", "hour",
                   "region", "subsystem", "metric_type", "metric_name", "value", "unit",
                   "quality_flag", "record_id", "batch_id"]
+#: Columns of the stored records table, which is partitioned by the last three.
+RECORD_SCHEMA = ("period_start timestamp, period_end timestamp, day int, hour int, region string, subsystem string, "
+                 "metric_type string, metric_name string, value double, unit string, quality_flag string, record_id long, "
+                 "batch_id long, fetched_at timestamp, patamar string, dataset_id string, year int, month int")
+RECORD_PARTITIONS = ["dataset_id", "year", "month"]
 MAPPED_DATASETS = ("carga_energia", "cmo_pld", "bandeiras_tarifarias")
 # Accepted time formats of source fields.
 TIME_FORMATS = ("yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd", "dd/MM/yyyy HH:mm")

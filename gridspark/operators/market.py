@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridspark.functions.codes import RENEWABLE_SOURCES, canonical_source, tariff_level
+from gridspark.functions.codes import (ACCENTED, PLAIN, RENEWABLE_SOURCES, TARIFF_FLAGS, canonical_source, rule_list,
+                                       tariff_level)
 
 PRICE_COLUMNS = {
     "price_light": "val_cmoleve",
@@ -61,7 +62,6 @@ def price_history(cmo: DataFrame, days: int = 30) -> DataFrame:
 
 
 def quality_split_prices(cmo: DataFrame) -> DataFrame:
-    from gridspark.functions.codes import rule_list
     any_out = None
     for c in PRICE_SOURCE_COLUMNS:
         cond = (F.col(c) < 0) | (F.col(c) > 10000)
@@ -76,6 +76,16 @@ def quality_split_prices(cmo: DataFrame) -> DataFrame:
 
 # --- tariff flags -------------------------------------------------------------
 
+def quality_split_tariffs(flags: DataFrame) -> DataFrame:
+    """Every publication of a flag with the rules it breaks: unknown flag, surcharge missing or negative."""
+    key = F.regexp_replace(F.translate(F.lower("nom_bandeira_acionada"), ACCENTED, PLAIN), r"(?U)[\s-]", "")
+    value = F.col("vlr_adicional_bandeira")
+    missing = value.isNull() | F.isnan(value)
+    broken = rule_list(("flag_unknown", ~key.isin(*TARIFF_FLAGS)), ("surcharge_null", missing), ("surcharge_negative", ~missing & (value < 0)))
+    return flags.select("dat_competencia", "dat_geracao_conjunto_dados", "nom_bandeira_acionada", "vlr_adicional_bandeira",
+                        (F.size(broken) == 0).alias("passed"), broken.alias("broken"))
+
+
 def standardise_tariff(flags: DataFrame) -> DataFrame:
     """Latest publication per month with its level and surcharge."""
     latest = flags.groupBy("dat_competencia").agg(F.max_by(
@@ -206,6 +216,23 @@ def reservoir_status(res: DataFrame) -> DataFrame:
                       status.alias("status"))
 
 
+def reservoir_inflow_balance(res: DataFrame) -> DataFrame:
+    """Net inflow of each reservoir and day against the change of its stored energy since the day before.
+
+    Revised readings of a day are averaged.  ``inconsistent`` when one rises while the other falls.
+    """
+    key = ["codigo_reservatorio", "data_medicao"]
+    measures = ["vazao_afluente", "vazao_turbinada", "vazao_vertida", "energia_armazenada"]
+    daily = res.distinct().groupBy(*key).agg(*[F.avg(m).alias(m) for m in measures])
+    before = daily.select("codigo_reservatorio", F.date_add("data_medicao", 1).alias("data_medicao"), F.col("energia_armazenada").alias("energy_before"))
+    outflow = F.col("vazao_turbinada") + F.col("vazao_vertida")
+    out = daily.join(before, key, "left").select(
+        *key, F.col("vazao_afluente").alias("inflow"), outflow.alias("outflow"), (F.col("vazao_afluente") - outflow).alias("net_inflow"),
+        (F.col("energia_armazenada") - F.col("energy_before")).alias("energy_change"))
+    direction = lambda c: F.when(F.abs(c) < 1e-6, 0.0).otherwise(F.signum(c))
+    return out.withColumn("inconsistent", direction("net_inflow") * direction("energy_change") < 0)
+
+
 # --- exchange -----------------------------------------------------------------
 
 def exchange_balance(ex: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridspark.operators import chat
+from gridspark.plans import records
+from gridspark.session import table_path
 from gridspark.sources.tables import read_table
 
 CHAT_USAGE_HOURLY_SQL = """
@@ -91,6 +93,22 @@ FROM m WHERE length < 1 OR length > CASE WHEN role = 'user' THEN 2000 ELSE 5000
 """
 
 
+ANSWER_CHAT_QUESTIONS_SQL = records.LONG_RECORDS_CTE + ", tags AS (" + CHAT_QUESTION_TAGS_SQL + """),
+q AS (SELECT t.*, created_at AS c, date_trunc('day', created_at) AS d FROM tags t JOIN chat_mensagens USING (message_id)),
+span AS (SELECT *, CASE period WHEN 'today' THEN d WHEN 'yesterday' THEN d - INTERVAL 1 DAY WHEN 'month' THEN c - INTERVAL 30 DAY
+                     WHEN 'year' THEN c - INTERVAL 365 DAY ELSE c - INTERVAL 7 DAY END AS a,
+                CASE WHEN period = 'yesterday' THEN d - INTERVAL 1 MICROSECOND ELSE c END AS b FROM q),
+hit AS (SELECT message_id, value, period_start FROM span JOIN s
+        ON dataset_id = CASE intent WHEN 'carga' THEN 'carga_energia' WHEN 'cmo' THEN 'cmo_pld' WHEN 'bandeira' THEN 'bandeiras_tarifarias' END
+        AND period_start >= a AND (period_start <= b OR intent = 'bandeira')
+        AND (intent = 'bandeira' OR len(regions) = 0 OR list_contains(
+             list_transform(regions, lambda x: CASE x WHEN 'Sudeste/CO' THEN 'SUDESTE' ELSE upper(x) END), upper(subsystem))))
+SELECT q.message_id, any_value(intent) AS intent, count(value) AS records, avg(value) AS avg_value, max(value) AS max_value,
+       max(period_start) AS latest_period
+FROM q LEFT JOIN hit USING (message_id) GROUP BY q.message_id
+"""
+
+
 def messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "chat_mensagens")
 
@@ -121,3 +139,10 @@ def chat_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def quality_chat_length(spark: SparkSession, base_dir: str) -> DataFrame:
     return chat.length_problems(messages(spark, base_dir))
+
+
+def answer_chat_questions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Answer all questions from the stored records and keep the answers as a table."""
+    path = table_path(spark, "chat", base_dir, "answers")
+    chat.answer_questions(messages(spark, base_dir), records.stored(spark, base_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

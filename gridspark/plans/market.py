@@ -284,6 +284,28 @@ FROM s WHERE geracao_mw IS NOT NULL GROUP BY 1, 2, 3
 """
 
 
+QUALITY_SPLIT_TARIFFS_SQL = """
+WITH f AS (SELECT *, regexp_replace(strip_accents(lower(nom_bandeira_acionada)), '[\\s-]', '', 'g') AS flag,
+                  vlr_adicional_bandeira IS NULL OR isnan(vlr_adicional_bandeira) AS missing FROM bandeiras),
+b AS (SELECT *, list_filter([
+        CASE WHEN flag NOT IN ('verde', 'amarela', 'vermelhapatamar1', 'vermelhapatamar2', 'vermelhap1', 'vermelhap2', 'escassez',
+                               'escassezhidrica') THEN 'flag_unknown' END,
+        CASE WHEN missing THEN 'surcharge_null' END,
+        CASE WHEN NOT missing AND vlr_adicional_bandeira < 0 THEN 'surcharge_negative' END], lambda x: x IS NOT NULL) AS broken FROM f)
+SELECT dat_competencia, dat_geracao_conjunto_dados, nom_bandeira_acionada, vlr_adicional_bandeira, len(broken) = 0 AS passed, broken FROM b
+"""
+
+RESERVOIR_INFLOW_BALANCE_SQL = """
+WITH d AS (SELECT codigo_reservatorio AS c, data_medicao AS d, avg(vazao_afluente) AS i, avg(vazao_turbinada) + avg(vazao_vertida) AS o,
+                  avg(energia_armazenada) AS e FROM (SELECT DISTINCT * FROM reservatorios) GROUP BY 1, 2),
+n AS (SELECT a.c, a.d, a.i, a.o, a.i - a.o AS net, a.e - b.e AS change FROM d a LEFT JOIN d b ON b.c = a.c AND b.d = a.d - 1)
+SELECT c AS codigo_reservatorio, d AS data_medicao, i AS inflow, o AS outflow, net AS net_inflow, change AS energy_change,
+       CASE WHEN net IS NOT NULL AND change IS NOT NULL
+            THEN (net >= 1e-6 AND change <= -1e-6) OR (net <= -1e-6 AND change >= 1e-6) END AS inconsistent
+FROM n
+"""
+
+
 def prices(spark, base_dir):
     return read_table(spark, base_dir, "cmo_horario")
 
@@ -318,6 +340,11 @@ def quality_split_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     return _write_split(spark, base_dir, "price_quality", checked)
 
 
+def quality_split_tariffs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every flag publication with its broken rules; passing and rejected rows written apart."""
+    return _write_split(spark, base_dir, "tariff_quality", M.quality_split_tariffs(read_table(spark, base_dir, "bandeiras")))
+
+
 def standardise_tariff(spark: SparkSession, base_dir: str) -> DataFrame:
     return tariffs(spark, base_dir)
 
@@ -360,6 +387,10 @@ def reservoir_status(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.reservoir_status(read_table(spark, base_dir, "reservatorios"))
 
 
+def reservoir_inflow_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    return M.reservoir_inflow_balance(read_table(spark, base_dir, "reservatorios"))
+
+
 def exchange_balance(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.exchange_balance(read_table(spark, base_dir, "intercambio"))
 

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import statistics
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspark.functions.codes import day_period
+from gridspark.ml import ahead
 from gridspark.ml import features as MF
 from gridspark.ml import models as MM
 from gridspark.operators.forecast import baseline_predictions
@@ -122,6 +124,17 @@ def trained(spark: SparkSession, base_dir: str) -> str:
     return store
 
 
+def forecast_next_day_model(spark: SparkSession, base_dir: str, hours: int = 24) -> DataFrame:
+    """The next hours of each subsystem's load by the model with the lowest test error."""
+    store = trained(spark, base_dir)
+    best = spark.read.parquet(f"{store}/scores").filter("best").first().model
+    estimate = ahead.by_previous_day if best == "baseline" else ahead.by_model(spark, PipelineModel.load(f"{store}/models/{best}"))
+    rows = series(spark, base_dir).join(hourly_prices(spark, base_dir), ["subsystem", "h"], "left")
+    known = rows.join(spark.read.parquet(f"{store}/features").select("subsystem").distinct(), "subsystem", "left_semi")
+    found = ahead.forecast_ahead(ahead.latest_hours(known), estimate, hours)
+    return spark.createDataFrame([(*row, best) for row in found], "subsystem string, k int, ts timestamp, forecast double, model string")
+
+
 def load_model_training(spark: SparkSession, base_dir: str) -> DataFrame:
     store = trained(spark, base_dir)
     return spark.read.parquet(f"{store}/scores").select(

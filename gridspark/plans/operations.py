@@ -155,6 +155,13 @@ FROM d GROUP BY 1 HAVING count(*) FILTER (WHERE delay > 600) > 0
 
 SERVICE_SUMMARY_SQL = R.SERVICE_SUMMARY_SQL
 
+SYSTEM_HEALTH_SQL = """
+WITH t AS (SELECT max(recorded_at) AS e FROM metricas_sistema)
+SELECT metric_name, source, avg(value) AS avg_value, min(value) AS min_value, max(value) AS max_value, count(*) AS measurements,
+       max(recorded_at) AS last_measurement
+FROM metricas_sistema, t WHERE recorded_at > e - INTERVAL 24 HOUR GROUP BY 1, 2
+"""
+
 CHECK_STATUS_COUNTS_SQL = _EVALUATED + """
 SELECT metric_name, count(*) AS readings, count(*) FILTER (WHERE status = 'ok') AS ok,
        count(*) FILTER (WHERE status = 'warning') AS warning, count(*) FILTER (WHERE status = 'error') AS error,
@@ -203,6 +210,16 @@ def monitoring_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     return monitoring.recommendations(readings(spark, base_dir))
 
 
+def system_health(spark: SparkSession, base_dir: str, as_of=None, hours: int = 24) -> DataFrame:
+    """Readings of the last hours per metric and source, with the time of the last one."""
+    rows = readings(spark, base_dir)
+    at, recorded = as_of_column(as_of, rows, "recorded_at"), F.col("recorded_at")
+    recent = rows.filter((recorded > at - F.make_interval(hours=F.lit(int(hours)))) & (recorded <= at))
+    return recent.groupBy("metric_name", "source").agg(
+        F.avg("value").alias("avg_value"), F.min("value").alias("min_value"), F.max("value").alias("max_value"),
+        F.count("*").alias("measurements"), F.max("recorded_at").alias("last_measurement"))
+
+
 def check_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per check name: readings by evaluated status and the mean reading."""
     ev = evaluated(spark, base_dir)
@@ -252,12 +269,9 @@ def service_summary(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame
     Each part is a small aggregate emitted as (name, value) rows; one final
     aggregate turns them into the single summary row.
     """
-    from gridspark.operators import ingest
     landed = R.landed(spark, base_dir)
     anchor = as_of_column(as_of, landed, "fetched_at")
-    parsed = R.parsed(spark, base_dir)
-    stored = ingest.stored_records(parsed)
-    batches = ingest.batch_metrics(parsed, stored)
+    stored, batches = R.stored(spark, base_dir), R.ingest_batch_metrics(spark, base_dir)
     hour_ago = anchor - F.expr("INTERVAL 1 HOUR")
     recent = (F.col("last_fetch") > hour_ago) & (F.col("last_fetch") <= anchor)
     day = (F.col("fetched_at") > anchor - F.expr("INTERVAL 24 HOURS")) & (F.col("fetched_at") <= anchor)

@@ -12,8 +12,8 @@ from gridspark.functions.params import as_of_column
 from gridspark.operators import catalog as C
 from gridspark.operators import ingest
 from gridspark.session import table_path
-from gridspark.sinks import append_new_keys, write_bundle
-from gridspark.sources.tables import read_table
+from gridspark.sinks import append_new_keys, path_exists, write_bundle
+from gridspark.sources.tables import input_state, read_table
 
 EXPORT_VERSION = "1.0"
 
@@ -80,6 +80,13 @@ SELECT dataset_id, period_start, period_start AS period_end, year(period_start)
 FROM w
 """
 
+#: ``s``: the stored records with their subsystem.
+LONG_RECORDS_CTE = _STORED_CTE + """,
+s AS (SELECT dataset_id, period_start, metric_name, r.value AS value, r.record_id AS record_id,
+             CASE WHEN dataset_id = 'bandeiras_tarifarias' THEN 'Nacional' ELSE r.j->>'nom_subsistema' END AS subsystem,
+             CASE dataset_id WHEN 'carga_energia' THEN 'MWmed' WHEN 'cmo_pld' THEN 'R$/MWh' ELSE 'R$/100kWh' END AS unit
+      FROM w)"""
+
 DATASET_STATUS_SQL = _STORED_CTE + """,
 per AS (SELECT dataset_id, count(*) AS n, max(period_start) AS lp FROM w GROUP BY 1),
 t AS (SELECT max(fetched_at) AS as_of FROM registros_fonte)
@@ -231,6 +238,11 @@ SELECT dataset_id, 'csv' AS format, count(*) AS rows FROM rec GROUP BY 1
 UNION ALL SELECT dataset_id, 'json', count(*) FROM rec GROUP BY 1
 """
 
+LATEST_DATASET_RECORDS_SQL = LONG_RECORDS_CTE + """,
+d AS (SELECT *, max(period_start) OVER (PARTITION BY dataset_id) AS latest FROM s)
+SELECT dataset_id, period_start, subsystem, metric_name, value, unit, record_id FROM d WHERE period_start > latest - INTERVAL 24 HOUR
+"""
+
 SERVICE_SUMMARY_SQL = _RECORDS + """,
 won AS (SELECT r.record_id AS record_id FROM w),
 b AS (SELECT p.batch_id, count(won.record_id) AS stored, count(*) FILTER (WHERE reason IS NOT NULL) AS rejected,
@@ -249,11 +261,6 @@ SELECT (SELECT count(*) FROM bs) AS total, (SELECT count(*) FILTER (WHERE st = '
 """
 
 
-def stored_records_view(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The stored long records, in the record table's columns, without writing."""
-    return stored(spark, base_dir).select(*ingest.RECORD_COLUMNS)
-
-
 def landed(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "registros_fonte")
 
@@ -262,58 +269,79 @@ def catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "catalogo")
 
 
-def parsed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ingest.parse_landed(landed(spark, base_dir))
+def _ingested(spark: SparkSession, base_dir: str, name: str) -> str:
+    return table_path(spark, "ingest", base_dir, name)
+
+
+def _records(spark: SparkSession, base_dir: str) -> DataFrame:
+    return spark.read.schema(ingest.RECORD_SCHEMA).parquet(_ingested(spark, base_dir, "records"))
+
+
+def _ingest(spark: SparkSession, base_dir: str) -> None:
+    """Parse the landed records once and bring every table that follows from them up to date."""
+    p = ingest.parse_landed(landed(spark, base_dir)).drop("payload").cache()
+    try:
+        append_new_keys(spark, ingest.stored_records(p), _ingested(spark, base_dir, "records"), ingest.INGEST_KEY,
+                        partition_by=ingest.RECORD_PARTITIONS)
+        ingest.quarantine(p).write.mode("overwrite").parquet(_ingested(spark, base_dir, "quarantine"))
+        ingest.batch_metrics(p, _records(spark, base_dir)).write.mode("overwrite").parquet(_ingested(spark, base_dir, "batch_metrics"))
+    finally:
+        p.unpersist()
+
+
+def _up_to_date(spark: SparkSession, base_dir: str) -> None:
+    """Ingest what has landed, unless that was done for these very files."""
+    marker = _ingested(spark, base_dir, f"done/{input_state(spark, base_dir, ['registros_fonte'])}")
+    if not path_exists(spark, marker):
+        _ingest(spark, base_dir)
+        spark.range(1).write.mode("overwrite").parquet(marker)
 
 
 def stored(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The stored long records (one per ingest key) derived from the landed records."""
-    return ingest.stored_records(parsed(spark, base_dir))
+    """The records table that all lookups share: one row per ingest key, in partitions of dataset, year and month."""
+    _up_to_date(spark, base_dir)
+    return _records(spark, base_dir)
+
+
+def stored_records_view(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored long records, in the record table's columns."""
+    return stored(spark, base_dir).select(*ingest.RECORD_COLUMNS)
 
 
 def _as_of(spark, base_dir, as_of):
     return as_of_column(as_of, landed(spark, base_dir), "fetched_at")
 
 
+def _write_catalogue(spark: SparkSession, base_dir: str, updated: DataFrame) -> DataFrame:
+    """Rewrite the stored catalogue: the delivered one with the values that follow from the stored records."""
+    path = _ingested(spark, base_dir, "catalogue")
+    rows = catalogue(spark, base_dir).drop("row_count", "last_updated").join(updated, "external_id")
+    last = F.to_json(F.struct(F.col("recent_rows").alias("records"), "first_period", "last_period"))
+    rows.withColumn("last_ingestion", last).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def ingest_source_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole ingestion run over the landed records.
 
-    Writes the quarantine, upserts the records table (append only the keys
-    not stored yet, so a rerun or a restart after a stop appends nothing
-    twice), rewrites the catalogue with fresh counts and appends per-batch
-    run metrics.  Returns the stored records.
+    Upserts the records table (appends only the keys not stored yet, so a rerun or a restart
+    after a stop appends nothing twice), and rewrites the quarantine, the metrics of the landing
+    batches and the catalogue.  Returns the stored records.
     """
-    p = parsed(spark, base_dir).cache()
-    try:
-        records_path = table_path(spark, "ingest", base_dir, "records")
-        quarantine_path = table_path(spark, "ingest", base_dir, "quarantine")
-        ingest.quarantine(p).write.mode("overwrite").parquet(quarantine_path)
-        winners = ingest.stored_records(p)
-        append_new_keys(spark, winners, records_path, ingest.INGEST_KEY,
-                        partition_by=["dataset_id"])
-        table = spark.read.parquet(records_path)
-        as_of = _as_of(spark, base_dir, None)
-        updated = ingest.update_catalog(catalogue(spark, base_dir), table, as_of)
-        cat = catalogue(spark, base_dir).drop("row_count", "last_updated").join(
-            updated, "external_id")
-        cat = cat.withColumn("last_ingestion", F.to_json(F.struct(
-            F.col("recent_rows").alias("records"), F.col("first_period"),
-            F.col("last_period"))))
-        cat.write.mode("overwrite").parquet(table_path(spark, "ingest", base_dir, "catalogue"))
-        (ingest.batch_metrics(p, winners).withColumn("run_at", F.current_timestamp())
-         .write.mode("append").parquet(table_path(spark, "ingest", base_dir, "batch_metrics")))
-    finally:
-        p.unpersist()
-    return spark.read.parquet(records_path).select(*ingest.RECORD_COLUMNS)
+    _ingest(spark, base_dir)
+    table = _records(spark, base_dir)
+    _write_catalogue(spark, base_dir, ingest.update_catalog(catalogue(spark, base_dir), table, _as_of(spark, base_dir, None)))
+    return table.select(*ingest.RECORD_COLUMNS)
 
 
 def ingest_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ingest.quarantine(parsed(spark, base_dir))
+    _up_to_date(spark, base_dir)
+    return spark.read.parquet(_ingested(spark, base_dir, "quarantine"))
 
 
 def ingest_batch_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    p = parsed(spark, base_dir)
-    return ingest.batch_metrics(p, ingest.stored_records(p))
+    _up_to_date(spark, base_dir)
+    return spark.read.parquet(_ingested(spark, base_dir, "batch_metrics"))
 
 
 def ingest_plan_updates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -321,12 +349,8 @@ def ingest_plan_updates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_update_catalog(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
-    out = ingest.update_catalog(catalogue(spark, base_dir), stored(spark, base_dir),
-                                _as_of(spark, base_dir, as_of))
-    path = table_path(spark, "catalogue_update", base_dir, "catalogue")
-    full = catalogue(spark, base_dir).drop("row_count", "last_updated").join(out, "external_id")
-    full.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(
+    out = ingest.update_catalog(catalogue(spark, base_dir), stored(spark, base_dir), _as_of(spark, base_dir, as_of))
+    return _write_catalogue(spark, base_dir, out).select(
         "external_id", "row_count", "first_period", "last_period", "last_updated", "recent_rows")
 
 
@@ -352,10 +376,8 @@ def due_updates(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
 
 def catalog_row_count_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     out = C.row_count_backfill(catalogue(spark, base_dir), stored(spark, base_dir))
-    path = table_path(spark, "catalogue_backfill", base_dir, "catalogue")
-    full = (catalogue(spark, base_dir).drop("row_count")
-            .join(out.select("external_id", "row_count"), "external_id"))
-    full.write.mode("overwrite").parquet(path)
+    updated = ingest.update_catalog(catalogue(spark, base_dir), stored(spark, base_dir), _as_of(spark, base_dir, None))
+    _write_catalogue(spark, base_dir, updated.drop("row_count").join(out.select("external_id", "row_count"), "external_id"))
     return out
 
 
@@ -375,14 +397,24 @@ def records_page(spark: SparkSession, base_dir: str, dataset_id: str = "carga_en
     return C.records_page(stored(spark, base_dir), dataset_id, page, page_size, sort, order)
 
 
+def latest_dataset_records(spark: SparkSession, base_dir: str, dataset: str | None = None, hours_back: int = 24, as_of=None,
+                           year: int | None = None) -> DataFrame:
+    """Stored records of the last hours of a dataset (default: of every one, up to its own latest period) or of a year."""
+    return C.latest_records(stored(spark, base_dir), dataset, hours_back, as_of, year)
+
+
 def retention_purge(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
-    """Rewrite the records table without expired records; report kept and removed per dataset."""
+    """Write the records table anew without expired records; report kept and removed per dataset.
+
+    The table without them lies beside the full one (``retention/records``): what has landed and not been
+    deleted at its source would come back with the next ingestion, and the lookups answer for all of it.
+    """
     flagged = C.retention(stored(spark, base_dir), catalogue(spark, base_dir),
                           _as_of(spark, base_dir, as_of)).cache()
     try:
         path = table_path(spark, "retention", base_dir, "records")
-        (flagged.filter(~F.col("expired")).select(*ingest.RECORD_COLUMNS, "fetched_at")
-         .write.mode("overwrite").partitionBy("dataset_id").parquet(path))
+        (flagged.filter(~F.col("expired")).select(*ingest.RECORD_COLUMNS, "fetched_at").hint("rebalance", *ingest.RECORD_PARTITIONS)
+         .write.mode("overwrite").partitionBy(*ingest.RECORD_PARTITIONS).parquet(path))
         report = C.retention_report(flagged)
         out_path = table_path(spark, "retention", base_dir, "report")
         report.write.mode("overwrite").parquet(out_path)

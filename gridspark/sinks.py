@@ -32,10 +32,10 @@ def append_new_keys(spark: SparkSession, rows: DataFrame, path: str, key: list[s
         stored = spark.read.parquet(path).select(*key).distinct()
         cond = [rows[k].eqNullSafe(stored[k]) for k in key]
         new = rows.join(stored, cond, "left_anti")
-    writer = new.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    if partition_by:  # few files per partition, and several tasks for a large one
+        new.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+    else:
+        new.write.mode("append").parquet(path)
     return new
 
 

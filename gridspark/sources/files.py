@@ -3,18 +3,22 @@
 Formats: delimited text (``;`` with header, the grid operator's layout),
 JSON (a list of records or a ``{"data": [...]}`` envelope), XML (children
 of the root as rows) and zip archives of CSV/JSON members.  Delimited files
-are decoded as UTF-8 unless they contain byte sequences that are not valid
-UTF-8; those are read as Latin-1 (the choice is made per file).
+may differ in the number and order of their columns: those with the same header
+line are read together, by column name.  They are decoded as UTF-8 unless they
+contain byte sequences that are not valid UTF-8; those are read as Latin-1.
 """
 
 from __future__ import annotations
 
 import io
 import zipfile
+from functools import reduce
+from urllib.parse import unquote
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 LOAD_FILE_SCHEMA = ("id_subsistema string, nom_subsistema string, din_instante string, "
                     "val_cargaenergiamwmed string")
@@ -36,37 +40,27 @@ def canonical(df: DataFrame, fmt: str) -> DataFrame:
         F.col("source_file"), F.lit(fmt).alias("format"))
 
 
-def latin1_files(spark: SparkSession, paths: list[str]) -> set[str]:
-    """Files holding bytes that are not valid UTF-8, as normalised paths."""
-    probe = (spark.read.text(paths).select(F.input_file_name().alias("f"), "value")
-             .filter(~F.is_valid_utf8("value")).select("f").distinct())
-    return {_norm(r.f) for r in probe.collect()}  # file names only: one per landed file
+def read_delimited(spark: SparkSession, paths: list[str], schema: str = LOAD_FILE_SCHEMA, sep: str = ";") -> DataFrame:
+    """Rows of delimited files and folders of them, with the columns of ``schema`` and ``source_file``.
 
-
-def read_delimited(spark: SparkSession, paths: list[str], sep: str = ";") -> DataFrame:
+    Columns are matched by the names in each file's header line; one that a file lacks is null, and others are
+    ignored.  What reaches the driver is the names of the files, by header line and encoding.
+    """
+    columns = StructType.fromDDL(schema)
     if not paths:
-        return spark.createDataFrame([], LOAD_FILE_SCHEMA + ", source_file string")
-    odd = latin1_files(spark, paths)
+        return spark.createDataFrame([], schema + ", source_file string")
+    lines = spark.read.option("recursiveFileLookup", True).text(paths).select(
+        "value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
+    first = F.when(F.col("file_block_start") == 0, F.col("line"))
+    files = lines.groupBy("file_path").agg(F.min_by("value", first).alias("header"), F.bool_or(~F.is_valid_utf8("value")).alias("latin1"))
     parts = []
-    for encoding, group in (("UTF-8", [p for p in paths if _norm(p) not in odd]),
-                            ("ISO-8859-1", [p for p in paths if _norm(p) in odd])):
-        if group:
-            parts.append(spark.read.schema(LOAD_FILE_SCHEMA).option("header", True)
-                         .option("sep", sep).option("encoding", encoding)
-                         .option("mode", "PERMISSIVE").csv(group)
-                         .withColumn("source_file", F.input_file_name()))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _norm(path: str) -> str:
-    """Path without a local-file scheme, so listings and task file names compare equal."""
-    from urllib.parse import unquote
-    if path.startswith("file:"):
-        path = "/" + path[len("file:"):].lstrip("/")
-    return unquote(path)
+    for group in files.groupBy("header", "latin1").agg(F.collect_list("file_path").alias("files")).collect():
+        rows = spark.read.option("header", True).option("sep", sep).option("escape", '"').option(
+            "encoding", "ISO-8859-1" if group.latin1 else "UTF-8").csv([unquote(f) for f in group.files])
+        own = {c.strip("\ufeff ").lower(): F.col(f"`{c}`") for c in rows.columns}
+        parts.append(rows.select(*[own.get(c.name.lower(), F.lit(None)).cast(c.dataType).alias(c.name) for c in columns],
+                                 F.input_file_name().alias("source_file")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def read_json(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -113,12 +107,14 @@ def read_archives(archives: DataFrame, sep: str = ";") -> DataFrame:
     """Rows of every CSV and JSON member of zip archives given as (path, content)."""
     members = (archives.select("path", "content").mapInPandas(
         _zip_members, "path string, member string, kind string, text string"))
+    lines = F.split("text", r"\r?\n")
     csv_lines = (members.filter(F.col("kind") == "csv")
-                 .select("path", "member", F.posexplode(F.split("text", r"\r?\n")).alias("i", "line"))
+                 .select("path", "member", F.split(lines[0], sep, -1).alias("names"), F.posexplode(lines).alias("i", "line"))
                  .filter((F.col("i") > 0) & (F.length("line") > 0)))
-    parsed_csv = csv_lines.select(
-        F.from_csv("line", LOAD_FILE_SCHEMA, {"sep": sep}).alias("r"),
-        F.concat_ws("!", "path", "member").alias("source_file")).select("r.*", "source_file")
+    named = F.map_from_arrays("names", F.slice(F.split("line", sep, -1), 1, F.size("names")))
+    parsed_csv = csv_lines.filter(F.size(F.split("line", sep, -1)) >= F.size("names")).select(
+        *[named[c.name].alias(c.name) for c in StructType.fromDDL(LOAD_FILE_SCHEMA)],
+        F.concat_ws("!", "path", "member").alias("source_file"))
     json_rows = (members.filter(F.col("kind") == "json")
                  .select(F.from_json("text", f"array<struct<{LOAD_FILE_SCHEMA.replace(' string', ':string')}>>")
                          .alias("a"), F.concat_ws("!", "path", "member").alias("source_file"))

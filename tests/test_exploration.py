@@ -77,7 +77,9 @@ def test_metric_means_template(spark, sf001):
 
 
 def test_template_choice_and_unknown_intent():
-    assert "carga_energia" in templates.choose("carga")
+    assert templates.choose("carga").name == "carga_energia"
+    retired = [t._replace(active=t.name != "carga_energia") for t in templates.TEMPLATES]
+    assert templates.choose("carga", retired).name == "carga_por_regiao"
     with pytest.raises(KeyError):
         templates.choose("unknown")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from gridspark.plans import chat, load, market, models, operations, records, streams
+from gridspark.plans import chat, load, market, models, operations, overview, records, streams, templates
 from tests.conftest import compare_with_sql, data_dir
 
 CASES = [
@@ -101,6 +101,16 @@ CASES += [(getattr(m, name), getattr(m, const)) for m, name, const in [
     (records, "ingest_update_catalog", "INGEST_UPDATE_CATALOG_SQL"),
     (records, "stored_records_view", "STORED_RECORDS_SQL"),
     (records, "dataset_status", "DATASET_STATUS_SQL"),
+    (operations, "system_health", "SYSTEM_HEALTH_SQL"),
+    (market, "quality_split_tariffs", "QUALITY_SPLIT_TARIFFS_SQL"),
+    (market, "reservoir_inflow_balance", "RESERVOIR_INFLOW_BALANCE_SQL"),
+    (overview, "energy_balance_hourly", "ENERGY_BALANCE_HOURLY_SQL"),
+    (overview, "critical_limit_episodes", "CRITICAL_LIMIT_EPISODES_SQL"),
+    (overview, "stored_energy_by_subsystem", "STORED_ENERGY_BY_SUBSYSTEM_SQL"),
+    (overview, "daily_grid_report", "DAILY_GRID_REPORT_SQL"),
+    (templates, "run_query_templates", "RUN_QUERY_TEMPLATES_SQL"),
+    (chat, "answer_chat_questions", "ANSWER_CHAT_QUESTIONS_SQL"),
+    (records, "latest_dataset_records", "LATEST_DATASET_RECORDS_SQL"),
     (records, "ingest_batch_metrics", "INGEST_BATCH_METRICS_SQL"),
 ] if hasattr(m, const)]
 

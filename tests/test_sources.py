@@ -7,7 +7,7 @@ import os
 import tempfile
 import zipfile
 
-from gridspark.sources.files import read_landed
+from gridspark.sources.files import read_delimited, read_landed
 
 HEADER = "id_subsistema;nom_subsistema;din_instante;val_cargaenergiamwmed\n"
 
@@ -30,7 +30,7 @@ def test_every_format_and_encoding(spark):
                 "<din_instante>2024-01-06</din_instante><val_cargaenergiamwmed>12,5</val_cargaenergiamwmed>"
                 "</record></records>")
     with zipfile.ZipFile(os.path.join(folder, "pacote.zip"), "w") as zf:
-        zf.writestr("a.csv", HEADER + "SE;SUDESTE;2024-01-07;13\n")
+        zf.writestr("a.csv", "din_instante;val_cargaenergiamwmed;id_subsistema;nom_subsistema\n2024-01-07;13;SE;SUDESTE\n")
         zf.writestr("b.json", json.dumps([{"id_subsistema": "NE", "nom_subsistema": "NORDESTE",
                                            "din_instante": "2024-01-08", "val_cargaenergiamwmed": "14"}]))
         zf.writestr("leia.txt", "not data")
@@ -44,6 +44,7 @@ def test_every_format_and_encoding(spark):
     assert bad.din_instante is None and bad.val_cargaenergiamwmed is None
     assert by[("json", "S", "SUL")].val_cargaenergiamwmed == 11.0
     assert by[("xml", "SE", "SUDESTE")].val_cargaenergiamwmed == 12.5
+    assert by[("zip", "SE", "SUDESTE")].val_cargaenergiamwmed == 13.0
     assert {r.format for r in rows if r.format == "zip"} == {"zip"} and len([r for r in rows if r.format == "zip"]) == 2
 
 
@@ -53,3 +54,15 @@ def test_latin1_accents_survive(spark):
         f.write((HEADER + "SE;SÃO PAULO;2024-01-01;1\n").encode("latin-1"))
     row = read_landed(spark, folder).first()
     assert row.nom_subsistema == "SÃO PAULO"
+
+
+def test_columns_are_matched_by_name(spark):
+    """Made-up files with columns reordered, missing and added, in folders whose names need escaping."""
+    folder = tempfile.mkdtemp(prefix="landed files-")
+    texts = {"a.csv": "x;y;z\n1; two ;3.5\n;\"a;b\";\n", "b.csv": "z;other;X\n4.25;?;7\n", "c.csv": "\ufeffy\nçé\n", "d.csv": "x;y;z\n9;9;9\n", "e.csv": "x;y;z\n"}
+    for name, text in texts.items():
+        with open(os.path.join(folder, name), "w", encoding="latin-1" if name == "d.csv" else "utf-8") as f:
+            f.write(text + ("8;ÁÉ;8\n" if name == "d.csv" else ""))
+    rows = read_delimited(spark, [folder], "x int, y string, z double").collect()
+    assert sorted((tuple(r)[:3] for r in rows), key=repr) == sorted([
+        (1, " two ", 3.5), (None, "a;b", None), (7, None, 4.25), (None, "çé", None), (9, "9", 9.0), (8, "ÁÉ", 8.0)], key=repr)
