@@ -21,6 +21,8 @@ CHECK_CATEGORIES = {
     "cache_hit_rate": "application",
     "chat_request": "usage",
 }
+#: What tells the readings of one check from those of others.
+CHECK = ["metric_name", "source"]
 SLOW_RESPONSE_MS = 3000.0
 FRESHNESS_LIMIT_HOURS = 24.0
 RUN_SECONDS = 300
@@ -112,6 +114,29 @@ def status_changes(evaluated: DataFrame) -> DataFrame:
             .filter(F.col("change").isNotNull()))
 
 
+def status_days(evaluated: DataFrame) -> DataFrame:
+    """Per check and day: its first reading, its last status and the changes between its readings."""
+    day = Window.partitionBy(*CHECK, "day").orderBy("recorded_at", "metric_id")
+    before = F.lag("status").over(day)
+    changed = (before == "ok") != (F.col("status") == "ok")
+    rows = evaluated.select(*CHECK, F.to_date("recorded_at").alias("day"), F.struct("recorded_at", "metric_id", "status").alias("reading"), "status",
+                            "recorded_at", "metric_id").withColumn(
+        "change", F.when(changed, F.struct("metric_id", "recorded_at", before.alias("previous_status"), "status")))
+    return rows.groupBy(*CHECK, "day").agg(F.min("reading").alias("first"), F.max_by("status", "reading").alias("last_status"),
+                                           F.collect_list("change").alias("changes"))
+
+
+def changes_over_days(days: DataFrame) -> DataFrame:
+    """The changes within the days of ``status_days`` and those from one day to the next."""
+    before = F.lag("last_status").over(Window.partitionBy(*CHECK).orderBy("day"))
+    days = days.withColumn("before", before)
+    first = F.when((F.col("before") == "ok") != (F.col("first.status") == "ok"), F.struct(
+        "first.metric_id", "first.recorded_at", F.col("before").alias("previous_status"), "first.status"))
+    changes = days.select(*CHECK, F.explode(F.concat("changes", F.filter(F.array(first), lambda c: c.isNotNull()))).alias("c"))
+    return changes.select("c.metric_id", *CHECK, "c.recorded_at", "c.previous_status", "c.status",
+                          F.when(F.col("c.previous_status") == "ok", "degraded").otherwise("recovered").alias("change"))
+
+
 def alert_groups(evaluated: DataFrame) -> DataFrame:
     """Failing readings per (run, severity) with the sorted distinct checks and the run's worst severity."""
     failing = evaluated.filter(F.col("status") != "ok").withColumn("run", run_of("recorded_at"))

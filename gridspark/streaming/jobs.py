@@ -8,10 +8,8 @@ sink maintains.
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from gridspark.functions.codes import canonical_source, trimmed_lower
 from gridspark.operators import corrections, ingest, monitoring
@@ -20,9 +18,6 @@ from gridspark.sources.tables import TABLE_SCHEMAS
 from gridspark.streaming.sinks import ChangeLog, append_unseen
 from gridspark.streaming.source import run_available, table_stream
 
-LATE_AFTER = "10 minutes"
-
-
 def _paths(spark, job, base_dir):
     return (lambda name: table_path(spark, f"stream_{job}", base_dir, name))
 
@@ -72,165 +67,125 @@ def load_current_state(spark: SparkSession, base_dir: str) -> DataFrame:
     return current
 
 
-# --- monitoring aggregates --------------------------------------------------------
+# --- monitoring ---------------------------------------------------------------------
+#
+# Files may land in any order, so no job waits for a watermark or walks rows in order of arrival.
+# A micro-batch logs totals per stretch of time that can be added to those of other batches; what
+# needs an order is put together from these when the result is read.
+
+def _timely(batch: DataFrame) -> DataFrame:
+    return monitoring.evaluate(batch.filter(~monitoring.is_late()))
+
 
-def _timely_readings(spark, base_dir):
-    s = table_stream(spark, base_dir, "metricas_sistema")
-    return (s.filter(~monitoring.is_late()).withWatermark("recorded_at", LATE_AFTER))
+def _log_totals(spark: SparkSession, base_dir: str, job: str, table: str, totals) -> ChangeLog:
+    """Run ``totals`` over each micro-batch of ``table`` and log what it returns."""
+    p = _paths(spark, job, base_dir)
+    log = ChangeLog(spark, p("totals"))
+    run_available(table_stream(spark, base_dir, table), p("checkpoint"), lambda batch, i: log.append(totals(batch), i))
+    return log
 
 
-def _aggregate_to_table(spark, agg: DataFrame, path: str, checkpoint: str, key: list[str]) -> DataFrame:
-    """Run an update-mode aggregation; the sink logs changed keys, the result is the newest per key."""
-    log = ChangeLog(spark, path)
-    run_available(agg, checkpoint, log.append, output_mode="update")
-    return log.latest(key)
+def _sums(*names: str) -> list:
+    return [F.sum(n).alias(n) for n in names]
 
 
 def minute_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    p = _paths(spark, "minute_metrics", base_dir)
-    ev = monitoring.evaluate(_timely_readings(spark, base_dir))
-    name = F.col("metric_name")
-    agg = ev.groupBy(F.window("recorded_at", "1 minute").alias("w")).agg(
-        F.sum(F.when(name == "api_response_time", F.col("value"))).alias("api_sum"),
-        F.count(F.when(name == "api_response_time", F.col("value"))).alias("api_n"),
-        F.sum(F.when(name == "chat_request", F.col("value"))).alias("chat_sum"),
-        F.count(F.when(name == "chat_request", F.col("value"))).alias("chat_n"),
-        F.count_if(F.col("status") == "error").alias("errors"),
-        F.count("*").alias("readings")).select(F.col("w.start").alias("minute"), "*").drop("w")
-    t = _aggregate_to_table(spark, agg, p("minutes"), p("checkpoint"), ["minute"])
-    return t.select("minute", F.try_divide(F.col("api_sum"), F.col("api_n")).alias("api_ms"),
-                    F.try_divide(F.col("chat_sum"), F.col("chat_n")).alias("chat_ms"), "errors", "readings")
+    value = lambda metric: F.when(F.col("metric_name") == metric, F.col("value"))
+
+    def totals(batch):
+        return _timely(batch).groupBy(F.date_trunc("minute", "recorded_at").alias("minute")).agg(
+            F.sum(value("api_response_time")).alias("api_sum"), F.count(value("api_response_time")).alias("api_n"),
+            F.sum(value("chat_request")).alias("chat_sum"), F.count(value("chat_request")).alias("chat_n"),
+            F.count_if(F.col("status") == "error").alias("errors"), F.count("*").alias("readings"))
+
+    t = _log_totals(spark, base_dir, "minute_metrics", "metricas_sistema", totals).merged(
+        ["minute"], _sums("api_sum", "api_n", "chat_sum", "chat_n", "errors", "readings"))
+    return t.select("minute", F.try_divide("api_sum", "api_n").alias("api_ms"), F.try_divide("chat_sum", "chat_n").alias("chat_ms"), "errors", "readings")
 
 
 def health_runs(spark: SparkSession, base_dir: str) -> DataFrame:
-    p = _paths(spark, "health_runs", base_dir)
-    ev = monitoring.evaluate(_timely_readings(spark, base_dir))
-    agg = ev.groupBy(F.window("recorded_at", "5 minutes").alias("w")).agg(
-        F.count("*").alias("checks"),
-        F.count_if(F.col("status") == "error").alias("errors"),
-        F.count_if(F.col("status") == "warning").alias("warnings"),
-        F.count_if(F.col("severity") == "critical").alias("criticals")
-    ).select(F.col("w.start").alias("run"), "checks", "errors", "warnings", "criticals")
-    t = _aggregate_to_table(spark, agg, p("runs"), p("checkpoint"), ["run"])
-    return monitoring.score_runs(t)
+    def totals(batch):
+        return monitoring.health(_timely(batch)).select("run", "checks", "errors", "warnings", "criticals")
+
+    return monitoring.score_runs(_log_totals(spark, base_dir, "health_runs", "metricas_sistema", totals).merged(
+        ["run"], _sums("checks", "errors", "warnings", "criticals")))
 
 
 def error_rate_sliding(spark: SparkSession, base_dir: str) -> DataFrame:
-    p = _paths(spark, "error_rate", base_dir)
-    e = table_stream(spark, base_dir, "logs_erro").withColumn("severity", trimmed_lower("severity"))
-    e = e.withWatermark("created_at", "24 hours")
-    w = e.select(F.window("created_at", "24 hours", "1 hour").alias("w"), "created_at", "severity")
-    last_hour = F.col("created_at") >= F.col("w.end") - F.expr("INTERVAL 1 HOUR")
-    agg = w.groupBy("w").agg(F.count("*").alias("errors"),
-                             F.count_if(F.col("severity") == "critical").alias("critical"),
-                             F.count_if(last_hour).alias("last_hour")).select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-        "errors", "critical", "last_hour")
-    return _aggregate_to_table(spark, agg, p("windows"), p("checkpoint"), ["window_start"])
-
-
-# --- keyed state ------------------------------------------------------------------
-
-CHANGE_SCHEMA = ("metric_id long, metric_name string, source string, recorded_at timestamp, "
-                 "previous_status string, status string, change string")
-
-
-def _status_changes(key, batches, state):
-    """Compare each reading of a check with the one before it (kept as state)."""
-    pdf = pd.concat(list(batches)).sort_values(["recorded_at", "metric_id"])
-    prev = state.get[0] if state.exists else None
-    out = []
-    for row in pdf.itertuples(index=False):
-        if prev is not None:
-            change = ("degraded" if prev == "ok" and row.status != "ok"
-                      else "recovered" if prev != "ok" and row.status == "ok" else None)
-            if change:
-                out.append((row.metric_id, key[0], key[1], row.recorded_at, prev, row.status, change))
-        prev = row.status
-    state.update((prev,))
-    yield pd.DataFrame(out, columns=["metric_id", "metric_name", "source", "recorded_at",
-                                     "previous_status", "status", "change"])
+    """Errors per hour are logged; a window of 24 hours adds up those of its hours."""
+    def totals(batch):
+        return batch.groupBy(F.date_trunc("hour", "created_at").alias("hour")).agg(
+            F.count("*").alias("errors"), F.count_if(trimmed_lower("severity") == "critical").alias("critical"))
+
+    hours = _log_totals(spark, base_dir, "error_rate", "logs_erro", totals).merged(["hour"], _sums("errors", "critical"))
+    windows = hours.select("*", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("back"))
+    start = F.col("hour") - F.make_interval(hours=F.col("back"))
+    return windows.groupBy(start.alias("window_start"), (start + F.expr("INTERVAL 24 HOURS")).alias("window_end")).agg(
+        F.sum("errors").alias("errors"), F.sum("critical").alias("critical"),
+        F.coalesce(F.sum(F.when(F.col("back") == 23, F.col("errors"))), F.lit(0)).alias("last_hour"))
 
 
 def status_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Changes of each check between ok and not ok; a reading that lands later corrects its day."""
     p = _paths(spark, "status_changes", base_dir)
-    ev = monitoring.evaluate(_timely_readings(spark, base_dir)).select(
-        "metric_id", "metric_name", "source", "recorded_at", "status")
-    changes = ev.groupBy("metric_name", "source").applyInPandasWithState(
-        _status_changes, CHANGE_SCHEMA, "status string", "append", GroupStateTimeout.NoTimeout)
-    run_available(changes, p("checkpoint"),
-                  lambda b, i: append_unseen(spark, b, p("changes"), ["metric_id"], i))
-    return spark.read.parquet(p("changes")).drop("batch")
+    readings, days = ChangeLog(spark, p("readings")), ChangeLog(spark, p("days"))
+    key = [*monitoring.CHECK, "day"]
 
+    def on_batch(batch, batch_id):
+        rows = _timely(batch).select("metric_id", *monitoring.CHECK, "recorded_at", "status", F.to_date("recorded_at").alias("day"))
+        readings.append(rows, batch_id)
+        touched = readings.rows(rows.schema, batch_id).join(rows.select(*key).distinct(), key, "left_semi")
+        days.append(monitoring.status_days(touched), batch_id)
+
+    run_available(table_stream(spark, base_dir, "metricas_sistema"), p("checkpoint"), on_batch)
+    return monitoring.changes_over_days(days.latest(key))
+
+
+# --- silences and sessions ------------------------------------------------------------
 
-SILENCE_SCHEMA = "dataset_id string, silent_since timestamp, alert_at timestamp, resumed_at timestamp"
+def _gaps(rows: DataFrame, key: str, gap_seconds: int) -> DataFrame:
+    """Logged stretches (first, last) of each key with the end of the one before and whether it lies over a gap back."""
+    before = F.lag("last").over(Window.partitionBy(key).orderBy("stretch"))
+    return rows.withColumn("before", before).withColumn(
+        "gap", F.unix_micros("first") - F.unix_micros("before") > gap_seconds * 1_000_000)
 
 
-def _silences(limit):
-    def fn(key, batches, state):
-        pdf = pd.concat(list(batches)).sort_values("fetched_at")
-        last = state.get[0] if state.exists else None
-        out = []
-        for t in pdf["fetched_at"]:
-            if last is not None and t - last > limit:
-                out.append((key[0], last, last + limit, t))
-            last = t if last is None or t > last else last
-        state.update((last,))
-        yield pd.DataFrame(out, columns=["dataset_id", "silent_since", "alert_at", "resumed_at"])
-    return fn
+def _stretch(at: str, gap_seconds: int):
+    """Number of the stretch of time that holds an instant: within one, nothing lies more than a gap apart."""
+    return F.floor(F.unix_micros(at) / (gap_seconds * 1_000_000)).alias("stretch")
 
 
 def freshness_alerts(spark: SparkSession, base_dir: str, silent_hours: int = 24) -> DataFrame:
-    p = _paths(spark, "freshness", base_dir)
-    s = table_stream(spark, base_dir, "registros_fonte").select("dataset_id", "fetched_at")
-    alerts = s.groupBy("dataset_id").applyInPandasWithState(
-        _silences(pd.Timedelta(hours=silent_hours)), SILENCE_SCHEMA, "last timestamp", "append",
-        GroupStateTimeout.NoTimeout)
-    run_available(alerts, p("checkpoint"),
-                  lambda b, i: append_unseen(spark, b, p("alerts"), ["dataset_id", "silent_since"], i))
-    return spark.read.parquet(p("alerts")).drop("batch")
-
-
-SESSION_SCHEMA = ("user_id long, session_start timestamp, session_end timestamp, messages long, "
-                  "questions long")
-
-
-def _sessions(gap):
-    def fn(key, batches, state):
-        pdf = pd.concat(list(batches)).sort_values("created_at")
-        cur = list(state.get) if state.exists else None
-        out = []
-        for row in pdf.itertuples(index=False):
-            q = 1 if row.role == "user" else 0
-            if cur is None or row.created_at - cur[1] > gap:
-                if cur is not None:
-                    out.append((key[0], *cur))
-                cur = [row.created_at, row.created_at, 1, q]
-            else:
-                cur = [cur[0], max(cur[1], row.created_at), cur[2] + 1, cur[3] + q]
-        if cur is not None:
-            out.append((key[0], *cur))
-            state.update(tuple(cur))
-        yield pd.DataFrame(out, columns=["user_id", "session_start", "session_end", "messages",
-                                         "questions"])
-    return fn
+    """Silences of each dataset; a record that lands later splits or shortens the silence it falls in."""
+    seconds = silent_hours * 3600
+
+    def totals(batch):
+        return batch.groupBy("dataset_id", _stretch("fetched_at", seconds)).agg(F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))
+
+    log = _log_totals(spark, base_dir, f"freshness_{silent_hours}h", "registros_fonte", totals)
+    stretches = log.merged(["dataset_id", "stretch"], [F.min("first").alias("first"), F.max("last").alias("last")])
+    return _gaps(stretches, "dataset_id", seconds).filter("gap").select(
+        "dataset_id", F.col("before").alias("silent_since"), (F.col("before") + F.make_interval(hours=F.lit(silent_hours))).alias("alert_at"),
+        F.col("first").alias("resumed_at"))
 
 
 def chat_sessions(spark: SparkSession, base_dir: str, gap_seconds: int = 3600) -> DataFrame:
     """Sessions per user closed by more than ``gap_seconds`` of inactivity.
 
-    The open session of each user is kept as state and re-emitted as it
-    grows; the sink keeps the latest row per (user, session start).
+    Messages of a user within one stretch of that length belong together, so only a row per user and
+    stretch is kept, however many messages an account has; a message that lands later may join two sessions.
     """
-    p = _paths(spark, "chat_sessions", base_dir)
-    table = ChangeLog(spark, p("sessions"))
-    s = table_stream(spark, base_dir, "chat_mensagens").select("user_id", "created_at", "role")
-    sessions = s.groupBy("user_id").applyInPandasWithState(
-        _sessions(pd.Timedelta(seconds=gap_seconds)), SESSION_SCHEMA,
-        "start timestamp, last timestamp, messages long, questions long", "update",
-        GroupStateTimeout.NoTimeout)
-    run_available(sessions, p("checkpoint"), table.append, output_mode="update")
-    return table.latest(["user_id", "session_start"])
+    def totals(batch):
+        return batch.groupBy("user_id", _stretch("created_at", gap_seconds)).agg(
+            F.min("created_at").alias("first"), F.max("created_at").alias("last"), F.count("*").alias("messages"),
+            F.count_if(F.col("role") == "user").alias("questions"))
+
+    log = _log_totals(spark, base_dir, f"chat_sessions_{gap_seconds}s", "chat_mensagens", totals)
+    stretches = log.merged(["user_id", "stretch"], [F.min("first").alias("first"), F.max("last").alias("last"), *_sums("messages", "questions")])
+    start = F.when(F.coalesce("gap", F.lit(True)), F.col("first"))
+    of_user = Window.partitionBy("user_id").orderBy("stretch")
+    parts = _gaps(stretches, "user_id", gap_seconds).withColumn("session_start", F.last(start, ignorenulls=True).over(of_user))
+    return parts.groupBy("user_id", "session_start").agg(F.max("last").alias("session_end"), *_sums("messages", "questions"))
 
 
 # --- generation -------------------------------------------------------------------
@@ -258,6 +213,6 @@ def generation_hourly(spark: SparkSession, base_dir: str, late_hours: int = 24)
         units.append(partial, batch_id)
 
     run_available(gen, p("checkpoint"), on_batch)
-    t = units.summed(UNIT_HOUR, "mw")
+    t = units.merged(UNIT_HOUR, _sums("mw"))
     return t.groupBy("subsistema", "source", "data_hora").agg(
         F.count("*").alias("units"), F.sum("mw").alias("generation"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -95,12 +95,19 @@ class ChangeLog:
         first = log.groupBy(*key).agg(F.min_by(F.struct(*values), F.struct(*order)).alias("r"))
         return first.select(*key, *[F.col(f"r.{c}").alias(c) for c in values])
 
+    def merged(self, key: list[str], aggregates: list[Column]) -> DataFrame | None:
+        """Each key with its partial values of all batches put together by ``aggregates``."""
+        log = self._log()
+        return None if log is None else log.groupBy(*key).agg(*aggregates)
+
     def summed(self, key: list[str], value: str) -> DataFrame | None:
         """Each key with the sum of its partial values (null when all are null)."""
-        log = self._log()
-        if log is None:
-            return None
-        return log.groupBy(*key).agg(F.sum(value).alias(value))
+        return self.merged(key, [F.sum(value).alias(value)])
+
+    def rows(self, schema: StructType, batch_id: int) -> DataFrame:
+        """All logged rows up to a batch, as they were written."""
+        logged = StructType([*schema.fields, StructField("batch", LongType())])
+        return self.spark.read.schema(logged).parquet(self.path).filter(F.col("batch") <= batch_id).drop("batch")
 
     def compact(self, key: list[str], summed_value: str | None = None) -> int | None:
         """Write the current view as a snapshot cut at the newest batch; later reads start there.

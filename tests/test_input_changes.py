@@ -6,27 +6,33 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from gridspark.operators import catalog, forecast
+from gridspark.operators import catalog, forecast, monitoring
 from gridspark.operators.sequence import global_row_index
-from gridspark.plans import models, operations, records, streams
+from gridspark.plans import chat, models, operations, records, streams
 from gridspark.sources.tables import input_state, read_table
+from tests.conftest import assert_same_rows, compare_with_sql
 
 
 def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-def test_streams_read_folder_tables(spark, sf001):
+def test_streams_of_many_shuffled_files_equal_their_batch_jobs(spark, sf001):
+    """130 files in no order of time, taken in three micro-batches."""
     base = tempfile.mkdtemp(prefix="folders-")
     spark.conf.set("gridspark.storage.dir", tempfile.mkdtemp(prefix="store-"))
-    for name in ("metricas_sistema", "registros_fonte"):
-        read_table(spark, sf001, name).repartition(3).write.parquet(f"{base}/{name}.parquet")
-    batch = operations.minute_metrics(spark, sf001)
-    streamed = streams.stream_minute_metrics(spark, base)
-    assert streamed.count() > 0 and set(streamed.columns) <= set(batch.columns)
-    columns = ["dataset_id", "period_start", "region", "metric_name", "value", "record_id"]
-    assert _rows(streams.stream_ingest_source_records(spark, base).select(columns)) == \
-        _rows(records.stored_records_view(spark, sf001).select(columns))
+    for name in ("metricas_sistema", "registros_fonte", "chat_mensagens", "logs_erro"):
+        read_table(spark, sf001, name).repartition(130).write.parquet(f"{base}/{name}.parquet")
+    timely = operations.evaluated(spark, sf001).filter(~monitoring.is_late())
+    pairs = [(streams.stream_minute_metrics, monitoring.minute_metrics(timely)), (streams.stream_health_runs, monitoring.health(timely)),
+             (streams.stream_status_changes, monitoring.status_changes(timely)), (streams.stream_chat_sessions, chat.chat_sessions(spark, sf001)),
+             (streams.stream_error_rate_sliding, operations.error_rate_sliding(spark, sf001)),
+             (streams.stream_ingest_source_records, records.stored_records_view(spark, sf001))]
+    for stream, batch in pairs:
+        found = stream(spark, base)
+        assert found.count() > 0
+        assert_same_rows(found.collect(), batch.select(found.columns).collect())
+    compare_with_sql(streams.stream_freshness_alerts(spark, base), streams.STREAM_FRESHNESS_ALERTS_SQL, sf001)
 
 
 def test_ingestion_does_not_depend_on_arrival(spark, sf001):
