@@ -93,15 +93,13 @@ def piece_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Quality of every document, learned from documents labelled good and from unlabelled ones,
-    with a quarter of the labels held out of the fit."""
+    """Quality of every document, learned from documents labelled good and from unlabelled ones (where these are
+    few, from those labelled bad), with a quarter of the labels held out of the fit."""
     documents, labels = _table(spark, base_dir, "documents"), _table(spark, base_dir, "labels")
-    good = labels.where(~_held_out(4, 2) & (F.col("quality") == 1)).select("doc_id")
+    good, bad = (labels.where(~_held_out(4, 2) & (F.col("quality") == label)).select("doc_id") for label in (1, 0))
     unlabelled = documents.select("doc_id").join(labels.select("doc_id"), "doc_id", "left_anti")
-    if unlabelled.isEmpty():
-        unlabelled = documents.select("doc_id").where(~_held_out(4, 2))
-    known, unknown = (quality_model.feature_rows(_texts(documents, ids, QUALITY_SAMPLE)) for ids in (good, unlabelled))
-    score = quality_model.score_column(quality_model.fit(known, unknown), F.col("text"))
+    samples = [quality_model.feature_rows(_texts(documents, ids, QUALITY_SAMPLE)) for ids in (good, bad, unlabelled)]
+    score = quality_model.score_column(quality_model.fit_samples(*samples), F.col("text"))
     return documents.select("doc_id", _held_out(4, 2).alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.7).cast("int"))
 

@@ -101,19 +101,30 @@ def estimate_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
     return float(np.clip(((of_all + margin / 2) / np.maximum(of_good, 1e-9)).min(), 0.05, 0.95))
 
 
-def fit(good: np.ndarray, unlabelled: np.ndarray, steps: int = 3000, seed: int = 7) -> QualityModel:
-    """Learn from feature rows.  Without good or unlabelled texts every score is 0.5."""
+def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float | None = None, steps: int = 3000, seed: int = 7) -> QualityModel:
+    """Learn from feature rows.  ``prior``, the share of good texts among the unlabelled, is estimated unless known.
+    Without good or unlabelled texts every score is 0.5."""
     width = FEATURES
     if not len(good) or not len(unlabelled):
         return QualityModel(np.zeros(width), np.ones(width), (np.zeros((width, 1)), np.zeros(1), np.zeros(1), np.zeros(1)), 0.5)
     both = np.r_[good, unlabelled]
     mean, scale = both.mean(0), both.std(0) + 1e-3
     good, unlabelled = (good - mean) / scale, (unlabelled - mean) / scale
-    apart = _descend(good[::2], unlabelled[::2], None, steps // 3, seed)
-    prior = estimate_prior(_forward(apart, good[1::2])[0], _forward(apart, unlabelled[1::2])[0]) if len(good) > 1 < len(unlabelled) else 0.5
+    if prior is None:
+        apart = _descend(good[::2], unlabelled[::2], None, steps // 3, seed)
+        prior = estimate_prior(_forward(apart, good[1::2])[0], _forward(apart, unlabelled[1::2])[0]) if len(good) > 1 < len(unlabelled) else 0.5
     return QualityModel(mean, scale, _descend(good, unlabelled, prior, steps, seed), prior)
 
 
+def fit_samples(good: np.ndarray, bad: np.ndarray, unlabelled: np.ndarray, least: int = 200) -> QualityModel:
+    """Fit on good and unlabelled texts.  With fewer than ``least`` unlabelled ones, known bad texts and as many good
+    ones take their place, half of which are then good."""
+    if len(unlabelled) >= least or not len(bad) or not len(good):
+        return fit(good, unlabelled)
+    mixed = good[np.random.default_rng(3).integers(0, len(good), len(bad))]
+    return fit(good, np.r_[bad, mixed], prior=0.5)
+
+
 def feature_rows(texts: DataFrame) -> np.ndarray:
     """Features of the column ``text`` of a bounded sample, computed by the executors."""
     measured = F.pandas_udf(lambda s: pd.Series(list(features(s))), "array<double>")

@@ -54,28 +54,19 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 def _repeat_words(words: Column) -> Column:
     """Words that lie in a window of three words found twice or more in the text.
 
-    A window's number carries the upper bits of its hash and, below them, its place, so
-    that sorting puts equal windows side by side.  A text of 20,000 words keeps 49 bits.
+    Windows are sorted by their hashes, with their places, so that equal ones lie side by side.
     """
     def hashed(ws: Column) -> Column:
         return F.transform(F.slice(ws, 1, F.greatest(F.size(ws) - 2, F.lit(0))),
                            lambda w, i: F.xxhash64(w, F.get(ws, i + 1), F.get(ws, i + 2)))
 
-    def numbered(v: Column) -> Column:
-        return F.sort_array(F.transform(v["hashes"], lambda h, i: F.coalesce(
-            h.bitwiseAND(-v["room"]).bitwiseOR(i.cast("long")), F.lit(0).cast("long"))))
-
-    def repeated(v: Column) -> Column:
-        same = lambda x, y: F.coalesce(x.bitwiseXOR(y) < v["room"], F.lit(False)) & (x.bitwiseXOR(y) >= 0)
-        return F.sort_array(F.transform(
-            F.filter(v["sorted"], lambda x, j: same(x, F.get(v["sorted"], j + 1)) | same(x, F.get(v["sorted"], j - 1))),
-            lambda x: F.coalesce(x.bitwiseAND(v["room"] - 1), F.lit(0).cast("long"))))
+    def repeated(windows: Column) -> Column:
+        same = lambda x, j: F.coalesce(x["hash"] == F.get(windows, j)["hash"], F.lit(False))
+        return F.sort_array(F.transform(F.filter(windows, lambda x, j: same(x, j + 1) | same(x, j - 1)), lambda x: x["place"].cast("long")))
 
     def found(hashes: Column) -> Column:
-        room = F.pow(F.lit(2.0), F.length(F.bin(F.size(hashes)))).cast("long")
-        places = _let(F.struct(hashes.alias("hashes"), room.alias("room")), lambda v: _let(
-            F.struct(numbered(v).alias("sorted"), v["room"].alias("room")), repeated))
-        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), places).otherwise(F.array().cast("array<long>"))
+        windows = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("place"))))
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), _let(windows, repeated)).otherwise(F.array().cast("array<long>"))
 
     places = _let(hashed(words), found)
     return _let(places, lambda at: F.aggregate(

@@ -2,8 +2,9 @@
 
 Insults recur as whole words in some languages; in those that inflect or compound only
 their beginnings do.  Training finds the beginnings that are surely likelier in toxic texts,
-in all languages at once, without being told which text is in which.  The share of toxic
-training texts among those whose words of such a beginning weigh as much is the score.
+in all languages at once, without being told which text is in which.  Texts are weighed in
+overlapping stretches, and the heaviest counts, so an insult is found however long the text
+around it.  The share of toxic training texts among those of that weight is the score.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from gridspark.llm.frames import free_name
 REMEMBERED = 400_000
 #: Weight of telling words from which texts are treated alike.
 MOST_WEIGHT = 12
+#: Words of a stretch; the next one begins half of them later.
+STRETCH = 200
 #: Letters of the word beginnings that are looked at.
 _LENGTHS = range(4, 9)
 #: Parts for cross-validation, and the bounds of certainty that are tried.
@@ -109,7 +112,7 @@ def fit(texts: list[str], toxic: list[int], support: int = 4) -> ToxicityModel:
     best = None
     for bound in _BOUNDS:
         chance = float(usual_ones[usual_ones >= bound].sum() / max(1, len(usual_ones)))
-        weights = np.array([_weight(d[d >= bound].sum(), len(d), chance) for d in left_out])
+        weights = np.array([_weight(np.where(d >= bound, d, 0.0), chance) for d in left_out])
         scores = _scores(weights, labels, base)
         p = np.clip(np.array(scores)[weights], 1e-6, 1 - 1e-6)
         loss = -np.mean(np.where(labels == 1, np.log(p), np.log(1 - p)))
@@ -121,9 +124,12 @@ def fit(texts: list[str], toxic: list[int], support: int = 4) -> ToxicityModel:
     return ToxicityModel({x: g for x, g in strengths.items() if g >= bound}, chance, scores)
 
 
-def _weight(telling: float, words: int, chance: float) -> int:
-    """Weight of the telling words beyond three times what chance gives a text of so many words."""
-    return min(MOST_WEIGHT, max(0, math.ceil(telling - 3 * chance * words)))
+def _weight(telling: np.ndarray, chance: float) -> int:
+    """Weight of the telling words in the heaviest stretch, beyond three times what chance gives so many words."""
+    sums = np.concatenate([[0.0], np.cumsum(telling)])
+    starts = np.arange(0, max(1, len(telling) - STRETCH // 2), STRETCH // 2)
+    ends = np.minimum(starts + STRETCH, len(telling))
+    return min(MOST_WEIGHT, max(0, math.ceil((sums[ends] - sums[starts] - 3 * chance * (ends - starts)).max() - 1e-9)))
 
 
 def _scores(weights: np.ndarray, labels: np.ndarray, base: float) -> tuple[float, ...]:
@@ -142,7 +148,7 @@ def score_column(model: ToxicityModel, text: Column) -> Column:
         for texts in batches:
             scores = []
             for words in map(words_of, texts):
-                weight = _weight(sum(telling[w] for w in words), len(words), model.chance)
+                weight = _weight(np.fromiter((telling[w] for w in words), float, len(words)), model.chance)
                 scores.append(model.scores[weight])
             yield pd.Series(scores, dtype="float64")
 

@@ -54,10 +54,10 @@ def path_of(url: Column) -> Column:
 
 
 def tokens_of(url: Column) -> Column:
-    """Distinct labels of the host and parts of the path, told apart by a prefix."""
+    """Distinct parts of the host and of the path, told apart by a prefix."""
     part = lambda text, marks, prefix: F.transform(
         F.filter(F.split(text, marks), lambda t: t != ""), lambda t: F.concat(F.lit(prefix), t))
-    return F.array_distinct(F.concat(part(host_of(url), r"\.", "host="), part(path_of(url), r"[/._-]", "path=")))
+    return F.array_distinct(F.concat(part(host_of(url), r"[.-]", "host="), part(path_of(url), r"[/._-]", "path=")))
 
 
 def has_spam_word(url: Column) -> Column:
@@ -72,25 +72,40 @@ def mine(labelled: DataFrame, least: int = 10, confidence: float = 0.6, certaint
     ``labelled`` has url and blocked (boolean; null counts as not blocked).  At least ``least`` blocked
     urls must have the combination, however many urls there are, and its blocked share must lie
     ``certainty`` standard errors above that of all urls.  Combinations that hold a smaller one are
-    dropped before the rest, all of them, come to the driver.
+    dropped before the rest, all of them, come to the driver; of combinations that differ only in tokens which
+    always occur together, one stands for the others.
     """
-    rows = labelled.select(F.concat(tokens_of(F.col("url")), F.when(F.col("blocked"), F.array(F.lit(_BLOCKED)))
-                                    .otherwise(F.array().cast("array<string>"))).alias("items"))
-    total = rows.count()
-    if not total:
+    urls = labelled.select(F.monotonically_increasing_id().alias("row"), "url", tokens_of(F.col("url")).alias("tokens"),
+                           F.coalesce("blocked", F.lit(False)).alias("blocked")).persist()
+    total, bad = urls.agg(F.count("*"), F.count_if("blocked")).first()
+    if bad < least:
+        urls.unpersist()
         return []
-    model = FPGrowth(itemsCol="items", minSupport=min(1.0, (least - 0.5) / total), minConfidence=confidence).fit(rows)
-    usual, urls = F.col("confidence") / F.col("lift"), F.col("support") * total / F.col("confidence")
-    sure = F.col("confidence") - usual >= certainty * F.sqrt(usual * (1 - usual) / urls)
-    found = (model.associationRules.where((F.col("consequent")[0] == _BLOCKED) & (F.size("antecedent") <= most_tokens)
-                                          & (F.col("support") * total > least - 0.5) & sure & (F.col("lift") > 1))
-             .select(F.array_sort("antecedent").alias("tokens"))).persist()
+    usual = bad / total
+    sure = lambda share, n: (share >= confidence) & (share > usual) & (share - usual >= certainty * F.sqrt(usual * (1 - usual) / n))
+
+    single = urls.select("row", "url", "blocked", F.explode("tokens").alias("token"))
+    seen = single.groupBy("token").agg(F.count("*").alias("n"), F.count_if("blocked").alias("bad"),
+                                       F.sum(F.xxhash64("url").cast("decimal(38,0)")).alias("urls")).where(F.col("bad") >= least)
+    seen = seen.withColumn("alone", sure(F.col("bad") / F.col("n"), F.col("n"))).persist()
+    # A token that is a rule by itself needs no company, and of tokens that always occur together one is enough:
+    # what is left to combine stays short, however many parts a url has.
+    open_ = seen.where("not alone").groupBy("n", "bad", "urls").agg(F.min("token").alias("token")).select("token")
+    items = F.concat(F.collect_set("token"), F.when(F.first("blocked"), F.array(F.lit(_BLOCKED))).otherwise(F.array().cast("array<string>")))
+    rows = single.join(open_, "token").groupBy("row").agg(items.alias("items"))
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, (least - 0.5) / max(1, rows.count())), minConfidence=confidence).fit(rows)
+    both = model.freqItemsets.where(F.array_contains("items", _BLOCKED)).select(
+        F.array_sort(F.array_remove("items", _BLOCKED)).alias("tokens"), F.col("freq").alias("bad"))
+    every = model.freqItemsets.select(F.array_sort("items").alias("tokens"), F.col("freq").alias("n"))
+    joint = both.where(F.size("tokens").between(2, most_tokens)).join(every, "tokens").where(sure(F.col("bad") / F.col("n"), F.col("n"))).select("tokens")
+    found = joint.unionByName(seen.where("alone").select(F.array("token").alias("tokens"))).persist()
     parts = F.aggregate("tokens", F.array(F.array().cast("array<string>")),
                         lambda done, token: F.concat(done, F.transform(done, lambda part: F.concat(part, F.array(token)))))
     smaller = found.select("tokens", F.explode(parts).alias("part")).where(F.size("part") < F.size("tokens"))
     redundant = smaller.join(found.select(F.col("tokens").alias("part")), "part", "left_semi").select("tokens")
     kept = found.join(redundant, "tokens", "left_anti").collect()
-    found.unpersist()
+    for frame in (found, seen, urls):
+        frame.unpersist()
     return sorted((tuple(row.tokens) for row in kept), key=lambda rule: (len(rule), rule))
 
 
