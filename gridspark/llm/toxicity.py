@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from gridspark.llm.frames import free_name
 
 #: Words remembered per worker with their weight; a full memory starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 #: Weight of telling words from which texts are treated alike.
 MOST_WEIGHT = 12
 #: Words of a stretch; the next one begins half of them later.
