@@ -1,9 +1,9 @@
 """Near-duplicate documents: a self join on the Jaccard similarity of word n-grams.
 
-Texts with the same n-grams are one node.  Nodes that agree on a band of MinHash values become
-candidates, and the connected candidates are compared in blocks.  Within a block MinHash values
-are compared step by step: a pair is dropped once it is improbable, given the matches so far,
-that its similarity reaches the threshold.  The pairs left are verified on their n-grams.
+Texts with the same n-grams are one node.  Nodes that agree on a band of MinHash values are
+candidates, whose values are compared step by step: a pair is dropped once it is improbable, given
+the matches so far, that its similarity reaches the threshold.  Only the texts that pairs left
+connect are read again, and verified on their n-grams in blocks.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ WORDS, LEAST = 5, 0.8
 BANDS, ROWS = 28, 5
 #: Values compared between two looks at the posterior, and the probability below which a pair is dropped.
 STEP, TOLERANCE = 20, 1e-6
-#: Texts of a block; two blocks are held at a time.
-BLOCK = 1024
+#: Texts of a block, and nodes of a block of one band's candidates; two blocks are held at a time.
+BLOCK, BUCKET = 1024, 4096
 _FACTORS = np.array([xxhash.xxh64_intdigest(f"minhash {k}") | 1 for k in range(BANDS * ROWS)], dtype=np.uint64)
 _WEIGHT = np.uint64(0x9E3779B97F4A7C15)
 
@@ -99,6 +99,33 @@ def _least_matches(least: float) -> tuple[int, ...]:
     return tuple(needed)
 
 
+def _probable(own: np.ndarray, values: np.ndarray, at: np.ndarray, least: float) -> np.ndarray:
+    """Those of the places ``at`` in ``values`` whose pair with ``own`` is not dropped."""
+    matches = np.zeros(len(at), np.int64)
+    for step, needed in enumerate(_least_matches(least)):
+        part = slice(step * STEP, (step + 1) * STEP)
+        matches += (values[at, part] == own[part]).sum(1)
+        keep = matches >= needed
+        at, matches = at[keep], matches[keep]
+        if not len(at):
+            break
+    return at
+
+
+def probable_classes(values: np.ndarray, least: float) -> Iterator[tuple[int, np.ndarray]]:
+    """Rows that pairs left connect: the first row of each class, with others of it at a time."""
+    waiting = np.arange(len(values))
+    while len(waiting) > 1:
+        first, waiting = int(waiting[0]), waiting[1:]
+        front = [first]
+        while front and len(waiting):
+            near = _probable(values[front.pop()], values, waiting, least)
+            if len(near):
+                yield first, near
+                waiting = np.setdiff1d(waiting, near, assume_unique=True)
+                front.extend(near.tolist())
+
+
 def similar_pairs(sets: list[np.ndarray], others: list[np.ndarray] | None, least: float) -> Iterator[tuple[int, np.ndarray]]:
     """For each set the places of those in ``others`` (or after it, without others) that are similar enough."""
     own = minhashes(sets).astype(np.uint8)
@@ -106,15 +133,7 @@ def similar_pairs(sets: list[np.ndarray], others: list[np.ndarray] | None, least
     targets = sets if others is None else others
     sizes = np.array([len(s) for s in targets])
     for i, mine in enumerate(sets):
-        alive = np.arange(i + 1 if others is None else 0, len(targets))
-        matches = np.zeros(len(alive), np.int64)
-        for step, needed in enumerate(_least_matches(least)):
-            part = slice(step * STEP, (step + 1) * STEP)
-            matches += (theirs[alive, part] == own[i, part]).sum(1)
-            keep = matches >= needed
-            alive, matches = alive[keep], matches[keep]
-            if not len(alive):
-                break
+        alive = _probable(own[i], theirs, np.arange(i + 1 if others is None else 0, len(targets)), least)
         if len(alive):
             joined = np.concatenate([targets[j] for j in alive])
             at = np.minimum(np.searchsorted(mine, joined), len(mine) - 1)
@@ -125,18 +144,46 @@ def similar_pairs(sets: list[np.ndarray], others: list[np.ndarray] | None, least
             yield i, alive
 
 
-def _signed(documents: DataFrame) -> DataFrame:
+def signed(documents: DataFrame) -> DataFrame:
+    """Each row's node, the keys of its bands and a byte of each of its MinHash values."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             sets = ngrams(batch.column("text"))
             full = [s for s in sets if len(s)]
-            bands = iter(minhashes(full).reshape(len(full), BANDS, ROWS) if full else ())
-            keys = [[xxhash.xxh64_intdigest(row.tobytes(), seed=k) - (1 << 63) for k, row in enumerate(next(bands))] if len(s) else []
-                    for s in sets]
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "node": pa.array(map(_node, sets), pa.binary()),
-                                              "bands": pa.array(keys, pa.list_(pa.int64()))})
+            hashes = minhashes(full) if full else []
+            bands, values = iter(hashes), iter(hashes)
+            keys = [[xxhash.xxh64_intdigest(row.tobytes(), seed=k) - (1 << 63) for k, row in enumerate(next(bands).reshape(BANDS, ROWS))]
+                    if len(s) else [] for s in sets]
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch.column("doc_id"), "node": pa.array(map(_node, sets), pa.binary()), "bands": pa.array(keys, pa.list_(pa.int64())),
+                "values": pa.array([next(values).astype(np.uint8).tobytes() if len(s) else b"" for s in sets], pa.binary())})
+
+    return documents.select("doc_id", "text").mapInArrow(sign, "doc_id long, node binary, bands array<long>, values binary")
+
+
+def probable_links(nodes: DataFrame, least: float = LEAST) -> DataFrame:
+    """Links (a, b) that connect the nodes which share a band and whose values leave ``least`` probable.
 
-    return documents.select("doc_id", "text").mapInArrow(sign, "doc_id long, node binary, bands array<long>")
+    Bands shared by the same nodes are compared once, and those of many nodes by two blocks at a time.
+    """
+    banded = nodes.select("node", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.count("*").alias("n"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("content")).where("n > 1")
+    shared = stored(shared.groupBy("n", "content").agg(F.min("band").alias("band")), "shared-bands")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in runs(batches, ["band", "low", "high"]):
+            own = rows.column("node").to_pylist()
+            values = np.frombuffer(b"".join(rows.column("values").to_pylist()), np.uint8).reshape(len(own), -1)
+            pairs = [(own[i], own[first]) for first, others in probable_classes(values, least) for i in others.tolist()]
+            yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.binary()) for k in (0, 1)], names=["a", "b"])
+
+    placed = banded.join(shared, "band").join(nodes.select("node", "values"), "node").withColumn(
+        "blocks", F.ceil(F.col("n") / BUCKET).cast("int")).withColumn("block", F.pmod(F.hash("node"), F.col("blocks")))
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: (b != F.col("block")) | (F.col("blocks") == 1))
+    rows = placed.withColumn("other", F.explode(others)).select(
+        "node", "values", "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    return rows.repartition(partitions(nodes.sparkSession), "band", "low", "high").sortWithinPartitions("band", "low", "high").mapInArrow(
+        compare, "a binary, b binary")
 
 
 def _compared(members: DataFrame, documents: DataFrame, least: float) -> DataFrame:
@@ -205,19 +252,17 @@ def near_duplicates(documents: DataFrame, least: float = LEAST) -> DataFrame:
     is at least ``least``; ``n_copies`` counts the rows with the same n-grams, this one included.
     Texts without words are copies of each other and linked to nothing.
     """
-    rows = stored(_signed(documents), "signatures")
+    rows = stored(signed(documents), "signatures")
     nodes = stored(rows.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies"),
-                                            F.first("bands").alias("bands")), "nodes")
-    banded = nodes.select("node", F.explode("bands").alias("band"))
-    hubs = banded.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
-    loose = components(banded.join(hubs, "band").where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")))
+                                            F.first("bands").alias("bands"), F.first("values").alias("values")), "nodes")
+    loose = components(probable_links(nodes, least))
     grouped = loose.unionByName(loose.select(F.col("root").alias("node"), "root").distinct())
     sizes = grouped.groupBy("root").agg(F.count("*").alias("size"))
     members = stored(grouped.join(sizes, "root").join(nodes, "node").select("doc_id", "node", F.col("root").alias("group"), "size"), "candidates")
     with _filtered_scans(documents.sparkSession):
         links = stored(_compared(members.where("size > 1"), documents, least), "verified-links")
     classes = components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
-    known = nodes.drop("bands").join(links.groupBy("node").agg(F.sum("links").alias("n_links")), "node", "left").join(classes, "node", "left").select(
+    known = nodes.drop("bands", "values").join(links.groupBy("node").agg(F.sum("links").alias("n_links")), "node", "left").join(classes, "node", "left").select(
         "node", "doc_id", "n_copies", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("root", "node").alias("root"))
     known = stored(known, "classes")
     first = known.groupBy("root").agg(F.min("doc_id").alias("class_id"))

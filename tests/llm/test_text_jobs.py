@@ -143,9 +143,23 @@ def test_near_duplicates(docs):
 def test_large_groups_are_compared_in_blocks(docs, monkeypatch):
     whole = sorted(map(tuple, ngram_join.near_duplicates(docs).collect()), key=repr)
     monkeypatch.setattr(ngram_join, "BLOCK", 3)
+    monkeypatch.setattr(ngram_join, "BUCKET", 3)
     assert sorted(map(tuple, ngram_join.near_duplicates(docs).collect()), key=repr) == whole
 
 
+def test_texts_that_share_a_passage_are_not_verified(spark):
+    passage = " ".join(f"shared{k}" for k in range(60))
+    texts = [f"{passage} " + " ".join(f"own{i}x{k}" for k in range(60)) for i in range(400)]
+    texts.append(texts[7] + " more")
+    nodes = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    signed = ngram_join.signed(nodes)
+    shared = signed.selectExpr("explode(bands) AS band").groupBy("band").count().where("count > 2")
+    assert shared.count() > 0  # many texts agree on a band
+    assert ngram_join.probable_links(signed).selectExpr("least(a, b)", "greatest(a, b)").distinct().count() == 1
+    linked = ngram_join.near_duplicates(nodes).where("n_links > 0").collect()
+    assert sorted((r.doc_id, r.class_id, r.n_links) for r in linked) == [(7, 7, 1), (400, 7, 1)]
+
+
 def test_fingerprints_of_edited_texts(docs):
     rows, want = _pairs(docs), []
     for (i, own), (_, following) in zip(rows, rows[1:] + rows[:1]):
