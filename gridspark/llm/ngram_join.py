@@ -145,20 +145,22 @@ def similar_pairs(sets: list[np.ndarray], others: list[np.ndarray] | None, least
 
 
 def signed(documents: DataFrame) -> DataFrame:
-    """Each row's node, the keys of its bands and a byte of each of its MinHash values."""
+    """Each row's node and a byte of each of its MinHash values; without words there are no values."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             sets = ngrams(batch.column("text"))
             full = [s for s in sets if len(s)]
-            hashes = minhashes(full) if full else []
-            bands, values = iter(hashes), iter(hashes)
-            keys = [[xxhash.xxh64_intdigest(row.tobytes(), seed=k) - (1 << 63) for k, row in enumerate(next(bands).reshape(BANDS, ROWS))]
-                    if len(s) else [] for s in sets]
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id"), "node": pa.array(map(_node, sets), pa.binary()), "bands": pa.array(keys, pa.list_(pa.int64())),
-                "values": pa.array([next(values).astype(np.uint8).tobytes() if len(s) else b"" for s in sets], pa.binary())})
+            values = iter(minhashes(full).astype(np.uint8) if full else ())
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "node": pa.array(map(_node, sets), pa.binary()),
+                                              "values": pa.array([next(values).tobytes() if len(s) else b"" for s in sets], pa.binary())})
 
-    return documents.select("doc_id", "text").mapInArrow(sign, "doc_id long, node binary, bands array<long>, values binary")
+    return documents.select("doc_id", "text").mapInArrow(sign, "doc_id long, node binary, values binary")
+
+
+def banded(nodes: DataFrame) -> DataFrame:
+    """A row for each band of each node with words: the node's hash and the band's."""
+    bands = [F.xxhash64(F.lit(k), F.substring("values", k * ROWS + 1, ROWS)) for k in range(BANDS)]
+    return nodes.where(F.length("values") > 0).select(F.xxhash64("node").alias("key"), F.explode(F.array(*bands)).alias("band"))
 
 
 def probable_links(nodes: DataFrame, least: float = LEAST) -> DataFrame:
@@ -166,9 +168,10 @@ def probable_links(nodes: DataFrame, least: float = LEAST) -> DataFrame:
 
     Bands shared by the same nodes are compared once, and those of many nodes by two blocks at a time.
     """
-    banded = nodes.select("node", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("n"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("content")).where("n > 1")
-    shared = stored(shared.groupBy("n", "content").agg(F.min("band").alias("band")), "shared-bands")
+    rows = banded(nodes)
+    shared = stored(rows.join(rows.groupBy("band").count().where("count > 1").select("band"), "band"), "shared-bands")
+    content = F.sum(F.xxhash64("key").cast("decimal(38,0)"))
+    distinct = shared.groupBy("band").agg(F.count("*").alias("n"), content.alias("content")).groupBy("n", "content").agg(F.min("band").alias("band"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in runs(batches, ["band", "low", "high"]):
@@ -177,7 +180,8 @@ def probable_links(nodes: DataFrame, least: float = LEAST) -> DataFrame:
             pairs = [(own[i], own[first]) for first, others in probable_classes(values, least) for i in others.tolist()]
             yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.binary()) for k in (0, 1)], names=["a", "b"])
 
-    placed = banded.join(shared, "band").join(nodes.select("node", "values"), "node").withColumn(
+    values = nodes.select(F.xxhash64("node").alias("key"), "node", "values")
+    placed = shared.join(distinct.select("band", "n"), "band").join(values, "key").withColumn(
         "blocks", F.ceil(F.col("n") / BUCKET).cast("int")).withColumn("block", F.pmod(F.hash("node"), F.col("blocks")))
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: (b != F.col("block")) | (F.col("blocks") == 1))
     rows = placed.withColumn("other", F.explode(others)).select(
@@ -254,15 +258,16 @@ def near_duplicates(documents: DataFrame, least: float = LEAST) -> DataFrame:
     """
     rows = stored(signed(documents), "signatures")
     nodes = stored(rows.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies"),
-                                            F.first("bands").alias("bands"), F.first("values").alias("values")), "nodes")
+                                            F.first("values").alias("values")), "nodes")
     loose = components(probable_links(nodes, least))
     grouped = loose.unionByName(loose.select(F.col("root").alias("node"), "root").distinct())
     sizes = grouped.groupBy("root").agg(F.count("*").alias("size"))
-    members = stored(grouped.join(sizes, "root").join(nodes, "node").select("doc_id", "node", F.col("root").alias("group"), "size"), "candidates")
+    members = stored(grouped.join(sizes, "root").join(nodes.select("node", "doc_id"), "node").select(
+        "doc_id", "node", F.col("root").alias("group"), "size"), "candidates")
     with _filtered_scans(documents.sparkSession):
         links = stored(_compared(members.where("size > 1"), documents, least), "verified-links")
     classes = components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
-    known = nodes.drop("bands", "values").join(links.groupBy("node").agg(F.sum("links").alias("n_links")), "node", "left").join(classes, "node", "left").select(
+    known = nodes.drop("values").join(links.groupBy("node").agg(F.sum("links").alias("n_links")), "node", "left").join(classes, "node", "left").select(
         "node", "doc_id", "n_copies", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("root", "node").alias("root"))
     known = stored(known, "classes")
     first = known.groupBy("root").agg(F.min("doc_id").alias("class_id"))

@@ -153,7 +153,7 @@ def test_texts_that_share_a_passage_are_not_verified(spark):
     texts.append(texts[7] + " more")
     nodes = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     signed = ngram_join.signed(nodes)
-    shared = signed.selectExpr("explode(bands) AS band").groupBy("band").count().where("count > 2")
+    shared = ngram_join.banded(signed).groupBy("band").count().where("count > 2")
     assert shared.count() > 0  # many texts agree on a band
     assert ngram_join.probable_links(signed).selectExpr("least(a, b)", "greatest(a, b)").distinct().count() == 1
     linked = ngram_join.near_duplicates(nodes).where("n_links > 0").collect()
