@@ -88,19 +88,27 @@ class Archive(InputPartition):
 
 
 def read_records(file: io.BufferedIOBase, wanted: dict[str, set], payload: bool) -> Iterator[tuple]:
-    """Records whose headers match; other records' blocks are passed over unread."""
+    """Records whose headers match; other records' blocks are passed over unread.
+
+    Archives of other writers are read too: what a record doesn't state is null, and a record that holds
+    no HTTP message (such as ``warcinfo``) has its whole block as payload.
+    """
     while line := file.readline():
         if not line.startswith(b"WARC/"):
             continue
         head = _headers(file)
-        size = int(head["content-length"])
-        after = file.tell() + size
-        own = {"record_type": head["warc-type"], "page_id": _id_of(head["warc-record-id"]), "url": head.get("warc-target-uri")}
+        after = file.tell() + int(head.get("content-length") or 0)
+        own = {"record_type": head.get("warc-type"), "page_id": _id_of(head.get("warc-record-id", "")), "url": head.get("warc-target-uri")}
         if all(own[name] in values for name, values in wanted.items()):
-            http = file.readline() and _headers(file)
-            length = int(http["content-length"])
-            has = payload and own["record_type"] == "response"
-            yield (*own.values(), head["warc-payload-digest"].removeprefix("sha1:"), length,
+            is_http = head.get("content-type", "").startswith("application/http") and file.tell() < after
+            http = _headers(file) if is_http and file.readline() else {}
+            length = max(0, after - file.tell())
+            has = payload and own["record_type"] != "revisit"
+            if own["record_type"] == "revisit":  # its payload is in the record it refers to
+                stated = http.get("content-length", "")
+                length = int(stated) if stated.isdecimal() else None
+            digest = head.get("warc-payload-digest")
+            yield (*own.values(), digest and digest.removeprefix("sha1:"), length,
                    _id_of(head.get("warc-refers-to", "")), file.read(length) if has else None)
         file.seek(after)
 
@@ -140,7 +148,8 @@ class WarcReader(DataSourceReader):
 
 
 class WarcSource(DataSource):
-    """``spark.read.format("warc").load(list)``, with the folder that ``write_archives`` returns."""
+    """``spark.read.format("warc").load(list)``, with the folder that ``write_archives`` returns or another
+    Parquet table whose column ``path`` names uncompressed archives."""
 
     @classmethod
     def name(cls) -> str:
