@@ -113,3 +113,22 @@ def random_split(df: DataFrame, key: list[str], train_share: float = TRAIN_SHARE
     """
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in key], F.lit(seed)), F.lit(100))
     return df.withColumn("split", F.when(bucket < int(round(train_share * 100)), "train").otherwise("test"))
+
+
+def drift(df: DataFrame, cols=("load", "temperature", "price", *LAG_ROLLING)) -> DataFrame:
+    """How far the test rows' values of each feature lie from those of the train rows, per subsystem.
+
+    ``distance`` is the largest gap between the two cumulative shares (0: same distribution, 1: no overlap), taken
+    over values rounded to 6 decimals.  Equal values are counted before they are put in order.
+    """
+    key = ["subsystem", "feature"]
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.round(c, 6).alias("value"), F.col(c).alias("exact")) for c in cols]))
+    long = df.select("subsystem", (F.col("split") == "train").alias("trained"), pairs.alias("f")).select("subsystem", "trained", "f.*")
+    counted = long.groupBy(*key, "value").agg(F.count_if("trained").alias("old"), F.count_if(~F.col("trained")).alias("new"),
+                                              F.sum(F.when(F.col("trained"), F.col("exact"))).alias("old_sum"),
+                                              F.sum(F.when(~F.col("trained"), F.col("exact"))).alias("new_sum"))
+    whole = Window.partitionBy(*key)
+    share = lambda c: F.try_divide(F.sum(c).over(whole.orderBy("value")), F.sum(c).over(whole))
+    return counted.withColumn("gap", F.abs(share("old") - share("new"))).groupBy(*key).agg(
+        F.sum("old").alias("trained_rows"), F.sum("new").alias("recent_rows"), F.try_divide(F.sum("old_sum"), F.sum("old")).alias("trained_mean"),
+        F.try_divide(F.sum("new_sum"), F.sum("new")).alias("recent_mean"), F.max("gap").alias("distance"))

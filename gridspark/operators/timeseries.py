@@ -208,3 +208,23 @@ def trend_and_stats(sl: DataFrame) -> DataFrame:
         slope.alias("slope"), F.when(ok, F.col("intercept0")).alias("intercept"),
         F.when(slope > 0, "up").otherwise("down").alias("direction"),
         F.least(F.col("n") / 100.0, F.lit(1.0)).alias("confidence"))
+
+
+def repaired(readings: DataFrame, series: str, limit: float = 3.5) -> DataFrame:
+    """Hourly ``readings`` (series, h, observed) without gaps and outliers, from each series' first hour to its last.
+
+    Values over ``limit`` population standard deviations from the series' mean are outliers.  They and missing
+    hours take the median of the other values.  Each reading brings the missing hours up to the next one with it,
+    so no calendar is joined; a window holds one series, at most as many rows as there are hours.
+    """
+    whole, value = Window.partitionBy(series), F.col("observed")
+    off = F.abs(value - F.avg(value).over(whole)), F.stddev_pop(value).over(whole)
+    rows = readings.withColumn("outlier", (off[1] > 0) & (off[0] > limit * off[1]))
+    rows = rows.withColumns({"usual": F.median(F.when(~F.col("outlier"), value)).over(whole),
+                             "next": F.lead("h").over(whole.orderBy("h"))})
+    last = F.greatest(F.col("h"), F.col("next") - F.expr("INTERVAL 1 HOUR"))
+    hours = rows.withColumn("at", F.explode(F.sequence("h", last, F.expr("INTERVAL 1 HOUR"))))
+    status = F.when(F.col("at") > F.col("h"), "missing").when(F.col("outlier"), "outlier").otherwise("observed")
+    return hours.withColumn("status", status).select(
+        series, F.col("at").alias("h"), F.when(F.col("status") != "missing", value).alias("observed"),
+        F.when(F.col("status") == "observed", value).otherwise(F.col("usual")).alias("load"), "status")

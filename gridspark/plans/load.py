@@ -174,6 +174,19 @@ SELECT subsystem, CAST(isodow(h) - 1 AS INTEGER) AS weekday, CAST(hour(h) AS INT
 FROM sl GROUP BY 1, 2, 3
 """
 
+CLEAN_LOAD_HISTORY_SQL = "WITH" + CLEAN_LOAD_CTE + """,
+o AS (SELECT cod_areacarga, date_trunc('hour', din_instante) AS h, avg(load_mw) AS observed FROM clean GROUP BY 1, 2),
+a AS (SELECT cod_areacarga, avg(observed) AS m, stddev_pop(observed) AS sd,
+             unnest(generate_series(min(h), max(h), INTERVAL 1 HOUR)) AS h FROM o GROUP BY 1),
+j AS (SELECT a.cod_areacarga, a.h, observed,
+             CASE WHEN observed IS NULL THEN 'missing' WHEN sd > 0 AND abs(observed - m) > 3.5 * sd THEN 'outlier'
+                  ELSE 'observed' END AS status
+      FROM a LEFT JOIN o USING (cod_areacarga, h))
+SELECT cod_areacarga, h, observed, CASE WHEN status = 'observed' THEN observed ELSE
+       median(observed) FILTER (WHERE status = 'observed') OVER (PARTITION BY cod_areacarga) END AS load, status
+FROM j
+"""
+
 DAILY_LOAD_PRICE_SQL = "WITH" + CLEAN_LOAD_CTE + """,
 d AS (SELECT CAST(h AS DATE) AS day, subsystem, avg(load) AS daily_load FROM sl GROUP BY 1, 2),
 p AS (SELECT CAST(din_instante AS DATE) AS day, id_subsistema AS subsystem, avg(val_cmoleve) AS price_light,
@@ -315,6 +328,16 @@ def standardise_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*load.CLEAN_LOAD_COLUMNS)
 
 
+def clean_load_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each load area's hourly history without gaps and outliers, written as a table partitioned by year."""
+    hour = F.date_trunc("HOUR", "din_instante").alias("h")
+    hourly = clean_load(spark, base_dir).groupBy("cod_areacarga", hour).agg(F.avg("load_mw").alias("observed"))
+    history = timeseries.repaired(hourly, "cod_areacarga")
+    path = table_path(spark, "clean_load_history", base_dir, "history")
+    history.withColumn("year", F.year("h")).hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(path)
+    return spark.read.parquet(path).select(history.columns)
+
+
 def daily_load_by_subsystem(spark: SparkSession, base_dir: str) -> DataFrame:
     return load.daily_load(series(spark, base_dir))
 

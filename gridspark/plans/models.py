@@ -78,6 +78,18 @@ SELECT subsystem, h, feature, split, value, CASE WHEN sd = 0 THEN 0.0 ELSE (valu
 FROM u JOIN st USING (feature)
 """
 
+FEATURE_DRIFT_SQL = _MODEL_ROWS_CTE + """,
+s AS (SELECT *, row_number() OVER (PARTITION BY subsystem ORDER BY h) <= floor(0.8 * count(*) OVER (PARTITION BY subsystem)) AS old FROM complete),
+u AS (UNPIVOT s ON load, temperature, price, lag_1, lag_24, lag_168, mean_24, std_24, mean_168, std_168 INTO NAME feature VALUE value),
+c AS (SELECT *, round(value, 6) AS v FROM u),
+g AS (SELECT *, count(*) FILTER (WHERE old) OVER w / count(*) FILTER (WHERE old) OVER (PARTITION BY subsystem, feature) AS a,
+             count(*) FILTER (WHERE NOT old) OVER w / count(*) FILTER (WHERE NOT old) OVER (PARTITION BY subsystem, feature) AS b
+      FROM c WINDOW w AS (PARTITION BY subsystem, feature ORDER BY v))
+SELECT subsystem, feature, count(*) FILTER (WHERE old) AS trained_rows, count(*) FILTER (WHERE NOT old) AS recent_rows,
+       avg(value) FILTER (WHERE old) AS trained_mean, avg(value) FILTER (WHERE NOT old) AS recent_mean, max(abs(a - b)) AS distance
+FROM g GROUP BY 1, 2
+"""
+
 
 def model_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return MF.model_rows(series(spark, base_dir), hourly_prices(spark, base_dir))
@@ -176,6 +188,11 @@ def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     return MM.ranked(spark, MM.feature_importances(forest), "importance")
 
 
+def feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far recent values of the load model's inputs lie from those it was trained on."""
+    return MF.drift(split_rows(spark, base_dir))
+
+
 def scale_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return MF.scale_long(split_rows(spark, base_dir))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspark.functions.params import as_of_column
-from gridspark.operators import errors, monitoring
+from gridspark.operators import errors, incidents, monitoring
 from gridspark.plans import records as R
 from gridspark.session import table_path
 from gridspark.sources.tables import read_table
@@ -162,6 +162,20 @@ SELECT metric_name, source, avg(value) AS avg_value, min(value) AS min_value, ma
 FROM metricas_sistema, t WHERE recorded_at > e - INTERVAL 24 HOUR GROUP BY 1, 2
 """
 
+SERVICE_INCIDENTS_SQL = _EVALUATED + """,
+o AS (SELECT *, count(*) FILTER (WHERE status = 'ok') OVER (PARTITION BY metric_name, source ORDER BY recorded_at, metric_id) AS run FROM ev),
+i AS (SELECT metric_name, source, run, arg_min(metric_id, (recorded_at, metric_id)) AS first_metric_id, min(recorded_at) AS started_at, count(*) AS readings,
+             max(CASE severity WHEN 'critical' THEN 3 WHEN 'high' THEN 2 ELSE 1 END) AS worst, list(metric_id) AS ids
+      FROM o WHERE status <> 'ok' GROUP BY 1, 2, 3),
+e AS (SELECT i.*, o.recorded_at AS ended_at FROM i LEFT JOIN o ON o.metric_name = i.metric_name AND o.source = i.source AND o.run = i.run + 1 AND o.status = 'ok')
+SELECT first_metric_id, metric_name, source, started_at, ended_at, readings, ['medium', 'high', 'critical'][worst] AS worst,
+       (SELECT count(*) FROM alertas a WHERE list_contains(ids, a.metric_id)) AS alerts,
+       (SELECT min(triggered_at) FROM alertas a WHERE list_contains(ids, a.metric_id)) AS first_alert_at,
+       (SELECT count(*) FROM logs_erro g WHERE lower(trim(severity)) IN ('error', 'critical') AND created_at >= started_at
+               AND (ended_at IS NULL OR created_at < ended_at)) AS errors
+FROM e
+"""
+
 CHECK_STATUS_COUNTS_SQL = _EVALUATED + """
 SELECT metric_name, count(*) AS readings, count(*) FILTER (WHERE status = 'ok') AS ok,
        count(*) FILTER (WHERE status = 'warning') AS warning, count(*) FILTER (WHERE status = 'error') AS error,
@@ -220,6 +234,12 @@ def system_health(spark: SparkSession, base_dir: str, as_of=None, hours: int = 2
         F.count("*").alias("measurements"), F.max("recorded_at").alias("last_measurement"))
 
 
+def service_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each spell in which a check kept failing, with its length, the alerts raised and the errors logged meanwhile."""
+    logged = read_table(spark, base_dir, "logs_erro").filter(F.col("severity").rlike(r"(?i)^\s*(error|critical)\s*$"))
+    return incidents.incidents(evaluated(spark, base_dir), read_table(spark, base_dir, "alertas"), logged.select(F.col("created_at").alias("at")))
+
+
 def check_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per check name: readings by evaluated status and the mean reading."""
     ev = evaluated(spark, base_dir)

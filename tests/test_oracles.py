@@ -112,6 +112,10 @@ CASES += [(getattr(m, name), getattr(m, const)) for m, name, const in [
     (chat, "answer_chat_questions", "ANSWER_CHAT_QUESTIONS_SQL"),
     (records, "latest_dataset_records", "LATEST_DATASET_RECORDS_SQL"),
     (records, "ingest_batch_metrics", "INGEST_BATCH_METRICS_SQL"),
+    (load, "clean_load_history", "CLEAN_LOAD_HISTORY_SQL"),
+    (overview, "energy_cost_monthly", "ENERGY_COST_MONTHLY_SQL"),
+    (operations, "service_incidents", "SERVICE_INCIDENTS_SQL"),
+    (models, "feature_drift", "FEATURE_DRIFT_SQL"),
 ] if hasattr(m, const)]
 
 
