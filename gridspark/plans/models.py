@@ -17,6 +17,7 @@ from gridspark.functions.codes import day_period
 from gridspark.ml import ahead
 from gridspark.ml import features as MF
 from gridspark.ml import models as MM
+from gridspark.ml import tuning
 from gridspark.operators.forecast import baseline_predictions
 from gridspark.plans import load
 from gridspark.plans.load import hourly_prices, series
@@ -153,6 +154,22 @@ def load_model_training(spark: SparkSession, base_dir: str) -> DataFrame:
         "model", "split", "n", "rmse", "mae", "r2", "mape", "best")
 
 
+def refine_load_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tuned load models and their mean, with the error on test rows before and after.
+
+    The chosen models are saved beside the scores; ``MM.load_models(folder, ["forest", "boost"])`` reads them again.
+    """
+    store = _store(spark, base_dir, "refined_models")
+    if not path_exists(spark, f"{store}/scores"):
+        first = trained(spark, base_dir)
+        scores, chosen = tuning.refine(spark.read.parquet(f"{first}/features"), tuning.candidates(),
+                                       MM.load_models(f"{first}/models", list(tuning.ALTERNATIVES)))
+        MM.save_models(chosen, f"{store}/models")
+        spark.createDataFrame(scores, "model string, setting string, original boolean, chosen boolean, validation_rmse double, "
+                                      "test_rmse double").write.mode("overwrite").parquet(f"{store}/scores")
+    return spark.read.parquet(f"{store}/scores")
+
+
 def model_error_slices(spark: SparkSession, base_dir: str) -> DataFrame:
     store = trained(spark, base_dir)
     scores = spark.read.parquet(f"{store}/scores")
