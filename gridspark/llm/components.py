@@ -17,13 +17,14 @@ def components(edges: DataFrame) -> DataFrame:
 
     Alternates two steps until nothing changes: larger neighbours of a node move to its smallest
     neighbour, then so do the smaller ones.  No step holds more than the edges it began with, and the
-    number of rounds grows with the logarithm of the longest path.
+    number of rounds grows with the logarithm of the longest path.  The smallest neighbours are written before
+    they are joined: Spark then broadcasts them if they are few, or else splits the edges of a node that has many.
     """
     edges = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "links")
     before = _state(edges)
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        least = stored(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")), "neighbours")
         larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         larger = larger.where("a != b").distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("m"))
