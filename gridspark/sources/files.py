@@ -11,6 +11,7 @@ contain byte sequences that are not valid UTF-8; those are read as Latin-1.
 from __future__ import annotations
 
 import io
+import re
 import zipfile
 from functools import reduce
 from urllib.parse import unquote
@@ -75,9 +76,10 @@ def read_json(spark: SparkSession, paths: list[str]) -> DataFrame:
     return raw
 
 
-def read_xml(spark: SparkSession, paths: list[str], row_tag: str = "record") -> DataFrame:
-    return (spark.read.format("xml").option("rowTag", row_tag).load(paths)
-            .withColumn("source_file", F.input_file_name()))
+def read_xml(spark: SparkSession, paths: list[str], row_tag: str = "record", schema: str | None = None) -> DataFrame:
+    """Rows of XML files; without a ``schema``, all files are read once more to find their columns."""
+    reader = spark.read.format("xml").option("rowTag", row_tag)
+    return (reader.schema(schema) if schema else reader).load(paths).withColumn("source_file", F.input_file_name())
 
 
 def _zip_members(batches):
@@ -94,8 +96,8 @@ def _zip_members(batches):
                         text = data.decode("utf-8")
                     except UnicodeDecodeError:
                         text = data.decode("latin-1")
-                    out.append((path, name, kind, text))
-        yield pd.DataFrame(out, columns=["path", "member", "kind", "text"])
+                    out.append((path, name, kind, re.split(r"\r?\n", text, maxsplit=1)[0] if kind == "csv" else None, text))
+        yield pd.DataFrame(out, columns=["path", "member", "kind", "header", "text"])
 
 
 def read_zip(spark: SparkSession, paths: list[str], sep: str = ";") -> DataFrame:
@@ -106,10 +108,10 @@ def read_zip(spark: SparkSession, paths: list[str], sep: str = ";") -> DataFrame
 def read_archives(archives: DataFrame, sep: str = ";") -> DataFrame:
     """Rows of every CSV and JSON member of zip archives given as (path, content)."""
     members = (archives.select("path", "content").mapInPandas(
-        _zip_members, "path string, member string, kind string, text string"))
-    lines = F.split("text", r"\r?\n")
+        _zip_members, "path string, member string, kind string, header string, text string"))
+    # The header comes as a column of its own: taken from the text here, it would be looked up again for every line.
     csv_lines = (members.filter(F.col("kind") == "csv")
-                 .select("path", "member", F.split(lines[0], sep, -1).alias("names"), F.posexplode(lines).alias("i", "line"))
+                 .select("path", "member", F.split("header", sep, -1).alias("names"), F.posexplode(F.split("text", r"\r?\n")).alias("i", "line"))
                  .filter((F.col("i") > 0) & (F.length("line") > 0)))
     named = F.map_from_arrays("names", F.slice(F.split("line", sep, -1), 1, F.size("names")))
     parsed_csv = csv_lines.filter(F.size(F.split("line", sep, -1)) >= F.size("names")).select(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import tempfile
+import time
 import zipfile
 
 from gridspark.sources.files import read_delimited, read_landed
@@ -66,3 +67,14 @@ def test_columns_are_matched_by_name(spark):
     rows = read_delimited(spark, [folder], "x int, y string, z double").collect()
     assert sorted((tuple(r)[:3] for r in rows), key=repr) == sorted([
         (1, " two ", 3.5), (None, "a;b", None), (7, None, 4.25), (None, "çé", None), (9, "9", 9.0), (8, "ÁÉ", 8.0)], key=repr)
+
+
+def test_long_archive_members_are_read_in_proportion_to_their_length(spark):
+    """A made-up member of 10,000 lines takes seconds; looking up its header again for each line took minutes."""
+    folder = tempfile.mkdtemp(prefix="landed-")
+    with zipfile.ZipFile(os.path.join(folder, "longo.zip"), "w") as zf:
+        zf.writestr("a.csv", HEADER + "".join(f"SE;SUDESTE;2024-01-07;{i},5\r\n" for i in range(10_000)))
+    began = time.monotonic()
+    values = sorted(r.val_cargaenergiamwmed for r in read_landed(spark, folder).collect())
+    assert values == [i + 0.5 for i in range(10_000)]
+    assert time.monotonic() - began < 45
