@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridspark.ml.features import numeric, time_split
-from gridspark.ml.models import MODELS, pipeline, predict
+from gridspark.ml.features import time_split
+from gridspark.ml.models import MODELS, fit_each, predict
 
 #: Settings tried for each model beside its own, which come first in every comparison.
 ALTERNATIVES = {
@@ -34,10 +32,8 @@ def _rmse(rows: DataFrame, predicted: str) -> float:
     return rows.agg(F.sqrt(F.avg((F.col(predicted) - F.col("load")) ** 2))).first()[0]
 
 
-def _fit(estimators: list, rows: DataFrame, threads: int = 4) -> list[PipelineModel]:
-    data = numeric(rows)
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        return list(pool.map(lambda e: pipeline(e).fit(data), estimators))
+def _fit(estimators: list, rows: DataFrame) -> list[PipelineModel]:
+    return fit_each(estimators, [rows] * len(estimators)) if estimators else []
 
 
 def refine(rows: DataFrame, options: dict[str, list], fitted: dict[str, PipelineModel] | None = None) -> tuple[list[tuple], dict[str, PipelineModel]]:
